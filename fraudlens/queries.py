@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import cleaning, geo, profile
+from fraudlens.operators import cleaning, geo, profile, sampling, training, users
 from fraudlens.session import use_utc
 from fraudlens.sources import read_table
 
@@ -103,3 +103,215 @@ def fraud_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
 def top_countries_by_fraud_rate(spark: SparkSession, root: str) -> DataFrame:
     """The ten countries with the highest fraud rate (ties by name)."""
     return profile.top_by_rate(profile.rate_by_group(_enriched(spark, root), "country"), "country", k=10)
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Label shares of the enriched purchases and of the card transactions."""
+    purchases = profile.class_balance(_enriched(spark, root), "class", "purchases")
+    cards = profile.class_balance(_read(spark, root, "card_transactions"), "Class", "cards")
+    return purchases.unionByName(cards)
+
+
+def median_signup_hours_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median hours from signup to purchase per class."""
+    return profile.median_by_class(_enriched(spark, root), "time_since_signup_hours")
+
+
+def approx_median_signup_hours_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median hours from signup to purchase per class, in bounded memory."""
+    return profile.approx_median_by_class(_enriched(spark, root), "time_since_signup_hours")
+
+
+def missing_signup_hours_share(spark: SparkSession, root: str) -> DataFrame:
+    """Fraction of enriched rows without hours since signup."""
+    return profile.missing_share(_enriched(spark, root), "time_since_signup_hours")
+
+
+def table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and columns of the three processed tables."""
+    enriched = _enriched(spark, root)
+    return profile.table_shapes(
+        {
+            "enriched_purchases": enriched,
+            "user_features": users.user_features(enriched),
+            "card_transactions": _read(spark, root, "card_transactions"),
+        }
+    )
+
+
+def density_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel density of hours since signup per class over all rows."""
+    return profile.density_by_class(_enriched(spark, root), "time_since_signup_hours")
+
+
+def sampled_density_by_class(spark: SparkSession, root: str, n: int = 50_000) -> DataFrame:
+    """Kernel density of hours since signup per class on a repeatable sample of n rows."""
+    sample = sampling.capped_sample(_enriched(spark, root), n, id_col="purchase_id", salt="density")
+    return profile.density_by_class(sample, "time_since_signup_hours")
+
+
+def box_stats_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Exact card-amount quartiles, whiskers and outlier counts per class."""
+    return profile.box_stats_by_class(_read(spark, root, "card_transactions"))
+
+
+def approx_box_stats_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Card-amount box statistics from approximate quartiles."""
+    return profile.approx_box_stats_by_class(_read(spark, root, "card_transactions"))
+
+
+# ---------------------------------------------------------------- users
+
+
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest signup, first and last purchase and timed purchase count per user."""
+    return users.user_activity(_clean(spark, root))
+
+
+def user_value_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, median and total value, mean signup lag and mean hour per user."""
+    return users.user_value_stats(_clean(spark, root))
+
+
+def user_source_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of mobile, ads and seo purchases per user."""
+    return users.user_source_shares(_clean(spark, root))
+
+
+def user_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct devices and browsers per user."""
+    return users.user_distinct_counts(_clean(spark, root))
+
+
+def approx_user_distinct_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of distinct devices and browsers per user."""
+    return users.approx_user_distinct_counts(_clean(spark, root))
+
+
+def user_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Active day span and purchases per active day per user."""
+    return users.user_purchase_rate(_clean(spark, root))
+
+
+def purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds since the same user's previous purchase, per clean row."""
+    return users.with_purchase_gaps(_clean(spark, root)).select("purchase_id", "user_id", "purchase_time", "gap_seconds")
+
+
+def velocity_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each user's rows that follow the previous purchase within 24 hours."""
+    return users.velocity_24h(_clean(spark, root))
+
+
+def user_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 18-column per-user feature table from the enriched purchases."""
+    return users.user_features(_enriched(spark, root))
+
+
+# Purchases before this instant (or without a time) form the stored table; the rest is
+# the batch merged into it.
+MERGE_SPLIT = "2025-07-01 00:00:00"
+
+
+def user_features_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Store user features of the purchases before July 2025, then merge the rest in."""
+    from fraudlens.functions import parse_utc
+    from fraudlens.session import scratch_path
+
+    raw = _read(spark, root, "purchases").select(*cleaning.PURCHASE_COLUMNS)
+    t = parse_utc(F.col("purchase_time"))
+    split = F.to_timestamp(F.lit(MERGE_SPLIT))
+    first = raw.filter(t.isNull() | (t < split))
+    second = raw.filter(t >= split)
+
+    store = scratch_path(spark, "user-features-merge")
+    history = cleaning.drop_duplicate_rows(cleaning.parse_purchase_times(first))
+    history.write.mode("overwrite").parquet(f"{store}/history/v1")
+    history = spark.read.parquet(f"{store}/history/v1")
+    features = users.user_features(
+        history.transform(cleaning.normalize_purchase_strings)
+        .transform(cleaning.add_time_since_signup)
+        .transform(cleaning.add_calendar_features)
+    )
+    features.write.mode("overwrite").parquet(f"{store}/features/v1")
+    features = spark.read.parquet(f"{store}/features/v1")
+
+    merged, new_history = users.merge_user_features(features, history, second)
+    new_history.write.mode("overwrite").parquet(f"{store}/history/v2")
+    merged.write.mode("overwrite").parquet(f"{store}/features/v2")
+    return spark.read.parquet(f"{store}/features/v2")
+
+
+# ---------------------------------------------------------------- sampling
+
+
+def capped_sample(spark: SparkSession, root: str, n: int = 50_000) -> DataFrame:
+    """Exactly min(n, rows) clean purchases, the same ones on every run."""
+    return sampling.capped_sample(_clean(spark, root), n, id_col="purchase_id")
+
+
+def _purchase_set(spark: SparkSession, root: str) -> DataFrame:
+    return training.purchase_training_set(_enriched(spark, root))
+
+
+def _card_set(spark: SparkSession, root: str) -> DataFrame:
+    return training.card_training_set(_read(spark, root, "card_transactions"))
+
+
+def _labelled(dataset: str, df: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    return df.select(F.lit(dataset).alias("dataset"), F.col(id_col).alias("row_id"), F.col(label_col).alias("label"))
+
+
+def _capped_sets(spark: SparkSession, root: str, max_rows: int = 60_000) -> dict[str, DataFrame]:
+    """Both training sets as (dataset, row_id, label), capped to the row budget."""
+    p = _labelled("purchases", _purchase_set(spark, root), "purchase_id", "class")
+    c = _labelled("cards", _card_set(spark, root), "card_tx_id", "Class")
+    return {
+        "purchases": sampling.stratified_downsample(p, "label", "row_id", max_rows),
+        "cards": sampling.stratified_downsample(c, "label", "row_id", max_rows),
+    }
+
+
+def stratified_downsample(spark: SparkSession, root: str) -> DataFrame:
+    """Both training sets capped to 60,000 rows with exact class proportions."""
+    sets = _capped_sets(spark, root)
+    return sets["purchases"].unionByName(sets["cards"])
+
+
+def _splits(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {k: sampling.stratified_split(v, "label", "row_id") for k, v in _capped_sets(spark, root).items()}
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """80/20 train/test split of both capped training sets with exact class counts."""
+    s = _splits(spark, root)
+    return s["purchases"].unionByName(s["cards"])
+
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five class-balanced folds over the train rows of both datasets."""
+    s = _splits(spark, root)
+    out = [
+        sampling.stratified_folds(df.filter(F.col("split") == "train").drop("split"), "label", "row_id")
+        for df in s.values()
+    ]
+    return out[0].unionByName(out[1])
+
+
+def background_sample(spark: SparkSession, root: str, size: int = 2_000) -> DataFrame:
+    """A fixed-size, repeatable background set of purchase train rows."""
+    train = _splits(spark, root)["purchases"].filter(F.col("split") == "train")
+    return sampling.capped_sample(train, size, id_col="row_id", salt="background").select("row_id", "label")
+
+
+# ---------------------------------------------------------------- training sets
+
+
+def purchase_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase modelling columns, complete rows only."""
+    return _purchase_set(spark, root)
+
+
+def card_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Card rows complete in every column, features as an array."""
+    return _card_set(spark, root)
