@@ -23,8 +23,8 @@ from fraudlens.functions.hashing import order_hash, top_bits
 BUCKET_BITS = 12
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], prefix: str):
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[f"{prefix}{c}"]) for c in cols])
 
 
 def _hashed(df: DataFrame, id_cols: list[str], salt: str, bits: int) -> DataFrame:
@@ -65,7 +65,7 @@ def first_in_hash_order(
     offsets = _bucket_offsets(hashed, strata)
     q = quotas.select(*[F.col(c).alias(f"_q_{c}") for c in strata], "_quota")
     wanted = (
-        offsets.join(F.broadcast(q), _null_safe_on(offsets, q, strata) if strata else F.lit(True))
+        offsets.join(F.broadcast(q), _null_safe_on(offsets, q, strata, "_q_") if strata else F.lit(True))
         .filter(F.col("_off") < F.col("_quota"))
         .drop(*[f"_q_{c}" for c in strata])
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import cleaning, geo, profile, sampling, training, users
+from fraudlens.operators import cleaning, geo, metrics, profile, sampling, training, users
 from fraudlens.session import use_utc
 from fraudlens.sources import read_table
 
@@ -315,3 +315,63 @@ def purchase_training_set(spark: SparkSession, root: str) -> DataFrame:
 def card_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Card rows complete in every column, features as an array."""
     return _card_set(spark, root)
+
+
+# ---------------------------------------------------------------- metrics of scored rows
+
+
+def _scores(spark: SparkSession, root: str) -> DataFrame:
+    """Model scores with identical repeated rows counted once."""
+    return _read(spark, root, "model_scores").dropDuplicates()
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and supports per model and fold (null fold = holdout)."""
+    s = _scores(spark, root).filter(F.col("prediction").isNotNull())
+    return metrics.confusion_counts(s, ["model", "fold"])
+
+
+def f1_score(spark: SparkSession, root: str) -> DataFrame:
+    """Positive-class F1 per model and fold."""
+    return confusion_matrix(spark, root).select("model", "fold", metrics.f1_column().alias("f1"))
+
+
+def average_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Average precision per model and fold, tied scores as one step."""
+    s = _scores(spark, root).filter(F.col("probability").isNotNull())
+    return metrics.average_precision(s, ["model", "fold"])
+
+
+def cv_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population std of F1 and average precision over the CV folds."""
+    f1 = f1_score(spark, root).filter(F.col("fold").isNotNull())
+    ap = average_precision(spark, root).filter(F.col("fold").isNotNull())
+    return metrics.cv_summary(f1.join(ap, ["model", "fold"]), ["model"])
+
+
+def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, supports, F1 and average precision on the holdout rows."""
+    s = _scores(spark, root).filter(F.col("fold").isNull())
+    cm = metrics.confusion_counts(s.filter(F.col("prediction").isNotNull()), ["model"]).withColumn(
+        "f1", metrics.f1_column()
+    )
+    ap = metrics.average_precision(s.filter(F.col("probability").isNotNull()), ["model"])
+    return cm.join(ap, "model", "full").select(
+        "model", "tn", "fp", "fn", "tp", "positive_support", "negative_support", "f1", "average_precision"
+    )
+
+
+def _holdout_scored(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(spark, root).filter(F.col("fold").isNull() & F.col("probability").isNotNull())
+
+
+def pick_examples(spark: SparkSession, root: str) -> DataFrame:
+    """One true positive, false positive and false negative holdout row per model."""
+    return metrics.pick_examples(_holdout_scored(spark, root), "model", "purchase_id")
+
+
+def explanation_sample(spark: SparkSession, root: str, size: int = 4_000) -> DataFrame:
+    """Up to 4,000 holdout purchases per model to explain, the picks always included."""
+    holdout = _scores(spark, root).filter(F.col("fold").isNull())
+    picks = metrics.pick_examples(_holdout_scored(spark, root), "model", "purchase_id")
+    return metrics.explanation_sample(holdout, picks, "model", "purchase_id", size)
