@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import cleaning, geo, metrics, profile, sampling, training, users
+from fraudlens.operators import cleaning, forest, geo, metrics, profile, sampling, training, users
 from fraudlens.session import use_utc
 from fraudlens.sources import read_table
 
@@ -375,3 +375,70 @@ def explanation_sample(spark: SparkSession, root: str, size: int = 4_000) -> Dat
     holdout = _scores(spark, root).filter(F.col("fold").isNull())
     picks = metrics.pick_examples(_holdout_scored(spark, root), "model", "purchase_id")
     return metrics.explanation_sample(holdout, picks, "model", "purchase_id", size)
+
+
+# ---------------------------------------------------------------- stored forest
+
+
+def _forest(spark: SparkSession, root: str) -> forest.Forest:
+    return forest.Forest.from_nodes(_read(spark, root, "forest_nodes"))
+
+
+def _forest_wide(spark: SparkSession, root: str) -> DataFrame:
+    rows = forest.scoring_rows(_clean(spark, root))
+    return forest.attributions_wide(rows, _forest(spark, root))
+
+
+def forest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Forest probability and label of every purchase with all four features."""
+    return forest.forest_scores(forest.scoring_rows(_clean(spark, root)), _forest(spark, root))
+
+
+def tree_attributions(spark: SparkSession, root: str) -> DataFrame:
+    """Per scored purchase and feature, its path contribution averaged over trees."""
+    long = forest.attributions_long(_forest_wide(spark, root))
+    return long.select("purchase_id", "feature", "contribution")
+
+
+def base_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean root value over the trees: where every explanation starts."""
+    roots = _read(spark, root, "forest_nodes").filter(F.col("node") == 0).dropDuplicates(["tree"])
+    return roots.agg(F.avg("value").alias("base_value"))
+
+
+def background_base_value(spark: SparkSession, root: str) -> DataFrame:
+    """Mean forest probability over all scored purchases."""
+    scores = forest.forest_scores(forest.scoring_rows(_clean(spark, root)), _forest(spark, root))
+    return scores.agg(F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("base_value"))
+
+
+def mean_abs_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Features ranked by mean absolute contribution."""
+    return forest.mean_abs_attribution(forest.attributions_long(_forest_wide(spark, root)))
+
+
+def top_contributors(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase's five largest contributions with the feature values."""
+    return forest.ranked_contributions(_forest_wide(spark, root), top_k=5)
+
+
+def attribution_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Contributions and values of the top-20 features, one row per purchase."""
+    long = forest.attributions_long(_forest_wide(spark, root))
+    ranking = forest.mean_abs_attribution(long, top_k=20).select("feature", F.col("rank").alias("feature_rank"))
+    # At most 20 rows.
+    return long.join(F.broadcast(ranking), "feature").select(
+        "feature", "feature_rank", "purchase_id", "value", "contribution"
+    )
+
+
+def force_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Signed steps from the base value to each purchase's probability."""
+    f = _forest(spark, root)
+    rows = forest.scoring_rows(_clean(spark, root))
+    return forest.force_steps(forest.attributions_wide(rows, f), f.base_value())
+
+
+def gini_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the stored forest ranked by normalised impurity decrease."""
+    return forest.gini_importance(_read(spark, root, "forest_nodes"))

@@ -45,6 +45,7 @@ def _ts(expr: str) -> str:
 
 
 def _expand(sql: str) -> str:
+    sql = sql.replace("@FOREST_WALK", (_HERE / "common" / "forest_walk.sql").read_text().strip())
     sql = sql.replace("@WS", _WS)
     sql = re.sub(r"@IP\(([^()]*)\)", lambda m: _ip(m.group(1)), sql)
     sql = re.sub(r"@TS\(([^()]*)\)", lambda m: _ts(m.group(1)), sql)
@@ -69,6 +70,8 @@ def oracle(name: str) -> str:
         return _expand(body)
     upto = COMMON_CTES.index(m.group(1))
     ctes = [f"{c} AS (\n{_read(_HERE / 'common' / f'{c}.sql')}\n)" for c in COMMON_CTES[: upto + 1]]
+    if body.upper().startswith("WITH RECURSIVE "):
+        return _expand("WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + body[len("WITH RECURSIVE "):])
     prelude = "WITH " + ",\n".join(ctes)
     if body.upper().startswith("WITH "):
         return _expand(prelude + ",\n" + body[5:])
