@@ -83,11 +83,15 @@ def asof_ip_join(
     key_col: str = "ip_int",
     bucket_bits: int = BUCKET_BITS,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    span_rows_bound: int | None = None,
 ) -> DataFrame:
     """Left outer backward as-of join of ``left[key_col]`` on the ranges' lower bound.
 
     Each left row takes the counted range with the greatest lower bound <= key; the
     range columns are null when there is none. Exactly one output row per left row.
+    The span table is broadcast when its size is known to be at most
+    ``broadcast_max_rows``: ``span_rows_bound`` (ranges + buckets) when the caller has
+    it, else a count of the spans.
     """
     spans = ip_spans(prepared_ranges, bucket_bits)
     range_cols = ["lower_bound_ip_int", "upper_bound_ip_int", "country"]
@@ -95,7 +99,8 @@ def asof_ip_join(
     keyed = left.withColumn("_kb", F.when(key >= 0, F.shiftright(key, bucket_bits)))
     cond = (F.col("_kb") == F.col("kb")) & key.between(F.col("lower_bound_ip_int"), F.col("span_end"))
 
-    if spans.count() <= broadcast_max_rows:
+    bound = span_rows_bound if span_rows_bound is not None else spans.count()
+    if bound <= broadcast_max_rows:
         joined = keyed.join(F.broadcast(spans), cond, "left")
     else:
         # Shuffled join: keep keys without a bucket out of it so they cannot form a hot
@@ -122,6 +127,10 @@ def enrich_with_country(clean: DataFrame, ranges: DataFrame, strict: bool = Fals
     ``strict`` an address below the first range keeps a null country.
     """
     keyed = with_ip_key(clean, strict=strict)
+    if "span_rows_bound" not in join_options:
+        # Spans number at most one per range plus one per key bucket; counting the raw
+        # range rows is a metadata read for Parquet.
+        join_options["span_rows_bound"] = ranges.count() + (1 << join_options.get("bucket_bits", BUCKET_BITS))
     joined = asof_ip_join(keyed, prepare_ip_ranges(ranges, strict), **join_options)
     inside = (F.col("ip_int") >= 0) & (F.col("ip_int") <= F.col("upper_bound_ip_int"))
     country = F.when(inside, F.col("country")).otherwise(F.lit("Unknown"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import cleaning, forest, geo, metrics, profile, sampling, training, users
+from fraudlens.operators import cleaning, encoding, forest, geo, metrics, models, profile, sampling, training, users
+from fraudlens.plans import modeling
 from fraudlens.session import use_utc
 from fraudlens.sources import read_table
 
@@ -442,3 +443,149 @@ def force_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def gini_importance(spark: SparkSession, root: str) -> DataFrame:
     """Features of the stored forest ranked by normalised impurity decrease."""
     return forest.gini_importance(_read(spark, root, "forest_nodes"))
+
+
+# ---------------------------------------------------------------- feature preparation
+
+
+def impute_median(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric purchase features with nulls replaced by medians fitted on all rows."""
+    enriched = _enriched(spark, root)
+    imputer = encoding.MedianImputer(list(training.PURCHASE_NUMERIC)).fit(enriched)
+    return imputer.transform(enriched).select("purchase_id", *training.PURCHASE_NUMERIC)
+
+
+def standard_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric purchase features standardised with population statistics."""
+    rows = _purchase_set(spark, root)
+    scaler = encoding.StandardScaler(list(training.PURCHASE_NUMERIC)).fit(rows)
+    return scaler.transform(rows).select("purchase_id", *training.PURCHASE_NUMERIC)
+
+
+def impute_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Categorical purchase features with nulls replaced by the fitted mode."""
+    enriched = _enriched(spark, root)
+    imputer = encoding.ModeImputer(list(training.PURCHASE_CATEGORICAL)).fit(enriched)
+    return imputer.transform(enriched).select("purchase_id", *training.PURCHASE_CATEGORICAL)
+
+
+def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Slots of the five categorical values over levels fitted on the training rows."""
+    rows = _purchase_set(spark, root)
+    encoder = encoding.OneHotEncoder(list(training.PURCHASE_CATEGORICAL)).fit(rows)
+    return rows.select("purchase_id", encoder.slots().alias("slots"))
+
+
+def _fitted_features(rows: DataFrame) -> encoding.PurchaseFeatures:
+    return encoding.PurchaseFeatures().fit(rows)
+
+
+def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase model feature vector: scaled numerics then the one-hot block."""
+    rows = _purchase_set(spark, root)
+    return _fitted_features(rows).transform(rows, keep=["purchase_id", "class"])
+
+
+def feature_names(spark: SparkSession, root: str) -> DataFrame:
+    """Name of every slot of the assembled purchase feature vector."""
+    names = _fitted_features(_purchase_set(spark, root)).names()
+    return spark.createDataFrame(list(enumerate(names)), "slot int, name string")
+
+
+def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced class weights of both training sets."""
+    p = encoding.balanced_class_weights(_purchase_set(spark, root), "class")
+    c = encoding.balanced_class_weights(_card_set(spark, root), "Class")
+    return p.select(F.lit("purchases").alias("dataset"), "*").unionByName(c.select(F.lit("cards").alias("dataset"), "*"))
+
+
+def dummy_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Three numerics and the dummy names of source, device and browser per purchase."""
+    enriched = _enriched(spark, root)
+    return enriched.select(
+        "purchase_id", "class", "time_since_signup_hours", "hour_of_day", "purchase_value",
+        encoding.dummy_encode(enriched).alias("dummies"),
+    )
+
+
+# ---------------------------------------------------------------- models
+
+
+def _folded(spark: SparkSession, root: str, datasets: tuple[str, ...] = ("purchases", "cards")) -> dict[str, DataFrame]:
+    """Capped, split and folded training sets, checkpointed once per call."""
+    enriched = _enriched(spark, root) if "purchases" in datasets else None
+    cards = _read(spark, root, "card_transactions") if "cards" in datasets else None
+    rows = modeling.modelling_rows(enriched, cards)
+    return {k: modeling.split_and_fold(v) for k, v in rows.items()}
+
+
+def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the class-weighted L2 logistic regression on all purchase rows."""
+    rows = _purchase_set(spark, root)
+    feats = encoding.PurchaseFeatures().fit(rows)
+    data = feats.transform(rows, keep=["class"]).withColumnRenamed("class", "label").checkpoint(eager=True)
+    model = models.fit_logistic(data)
+    return spark.createDataFrame(models.coefficient_table(model, feats.names()), "slot int, name string, coefficient double")
+
+
+def card_logistic_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the class-weighted L2 logistic regression on standardised card rows."""
+    rows = _card_set(spark, root).withColumnRenamed("Class", "label").checkpoint(eager=True)
+    scaler = models.Standardizer(len(training.CARD_FEATURES)).fit(rows)
+    model = models.fit_logistic(rows.select("label", scaler.column().alias("features")))
+    return spark.createDataFrame(
+        models.coefficient_table(model, list(training.CARD_FEATURES)), "slot int, name string, coefficient double"
+    )
+
+
+def _forest_on_split(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    folded = _folded(spark, root, (dataset,))[dataset]
+    train = folded.filter(F.col("split") == "train")
+    test = folded.filter(F.col("split") == "test")
+    return models.fit_chain(dataset, train, "forest").score(test)
+
+
+def random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase forest (300 trees, depth 16, leaf 3) scored on the test split."""
+    return _forest_on_split(spark, root, "purchases")
+
+
+def card_random_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Card forest (200 trees, no depth limit, leaf 1) scored on the test split."""
+    return _forest_on_split(spark, root, "cards")
+
+
+def score_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every assembled purchase scored by the logistic regression fitted on them."""
+    rows = _purchase_set(spark, root).withColumn("row_id", F.col("purchase_id")).withColumn("label", F.col("class"))
+    rows = rows.checkpoint(eager=True)
+    chain = models.fit_purchase_chain(rows, "logreg")
+    return chain.score(rows).withColumnRenamed("row_id", "purchase_id")
+
+
+def cross_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, model and fold: F1 and average precision of the refitted chain."""
+    out = None
+    for dataset, folded in _folded(spark, root).items():
+        train = folded.filter(F.col("split") == "train")
+        for model in ("logreg", "forest"):
+            cv = models.cross_validate(dataset, train, model)
+            out = cv if out is None else out.unionByName(cv)
+    return out
+
+
+def select_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen forest settings per dataset by mean cross-validated average precision."""
+    rows = []
+    for dataset, folded in _folded(spark, root).items():
+        train = folded.filter(F.col("split") == "train")
+        params, ap, _ = modeling.select_forest(dataset, train)
+        models.fit_chain(dataset, train, "forest", params)
+        rows.append((dataset, params.n_trees, params.max_depth, params.min_leaf, float(ap)))
+    return spark.createDataFrame(rows, "dataset string, n_trees int, max_depth int, min_leaf int, cv_ap_mean double")
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout metrics, CV summary and settings of both models on both datasets."""
+    comparison, _ = modeling.model_comparison(_folded(spark, root))
+    return comparison

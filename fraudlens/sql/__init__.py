@@ -44,8 +44,15 @@ def _ts(expr: str) -> str:
     )
 
 
+def _card_complete() -> str:
+    cols = ["Time"] + [f"V{i}" for i in range(1, 29)] + ["Amount"]
+    return " AND ".join(f"{c} IS NOT NULL AND lower({c}::VARCHAR) NOT LIKE '%nan%'" for c in cols)
+
+
 def _expand(sql: str) -> str:
     sql = sql.replace("@FOREST_WALK", (_HERE / "common" / "forest_walk.sql").read_text().strip())
+    sql = sql.replace("@TRAINING_ROWS", (_HERE / "common" / "training_rows.sql").read_text().strip())
+    sql = sql.replace("@CARD_COMPLETE", _card_complete())
     sql = sql.replace("@WS", _WS)
     sql = re.sub(r"@IP\(([^()]*)\)", lambda m: _ip(m.group(1)), sql)
     sql = re.sub(r"@TS\(([^()]*)\)", lambda m: _ts(m.group(1)), sql)
