@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import cleaning, encoding, forest, geo, metrics, models, profile, sampling, training, users
+from fraudlens.operators import (
+    cleaning,
+    encoding,
+    forest,
+    geo,
+    metrics,
+    models,
+    profile,
+    resampling,
+    sampling,
+    training,
+    users,
+)
 from fraudlens.plans import modeling
 from fraudlens.session import use_utc
 from fraudlens.sources import read_table
@@ -589,3 +601,38 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Holdout metrics, CV summary and settings of both models on both datasets."""
     comparison, _ = modeling.model_comparison(_folded(spark, root))
     return comparison
+
+
+# ---------------------------------------------------------------- oversampling
+
+
+def smote(spark: SparkSession, root: str) -> DataFrame:
+    """Card training rows plus synthetic rows that bring every class to the majority size."""
+    rows = _card_set(spark, root)
+    return resampling.smote(rows, "Class", "card_tx_id").select("card_tx_id", "Class", "synthetic", "features")
+
+
+def approx_smote(spark: SparkSession, root: str) -> DataFrame:
+    """SMOTE on card rows with neighbours from adjacent projection cells only."""
+    rows = _card_set(spark, root)
+    return resampling.smote(rows, "Class", "card_tx_id", exact=False).select("card_tx_id", "Class", "synthetic", "features")
+
+
+SMOTE_SAMPLE_ROWS = 50_000
+
+
+def _dummy_rows(spark: SparkSession, root: str) -> DataFrame:
+    enriched = _enriched(spark, root)
+    numeric = ["time_since_signup_hours", "hour_of_day", "purchase_value"]
+    return enriched.select(
+        "purchase_id", F.col("class").alias("label"),
+        F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric]).alias("features"),
+        encoding.dummy_encode(enriched).alias("dummies"),
+    )
+
+
+def smote_class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Label shares of a 50,000-row dummy-encoded purchase sample after SMOTE."""
+    sample = sampling.capped_sample(_dummy_rows(spark, root), SMOTE_SAMPLE_ROWS, id_col="purchase_id", salt="smote_sample")
+    resampled = resampling.smote(sample, "label", "purchase_id", dummies="dummies")
+    return resampling.smote_class_balance(resampled)
