@@ -636,3 +636,59 @@ def smote_class_balance(spark: SparkSession, root: str) -> DataFrame:
     sample = sampling.capped_sample(_dummy_rows(spark, root), SMOTE_SAMPLE_ROWS, id_col="purchase_id", salt="smote_sample")
     resampled = resampling.smote(sample, "label", "purchase_id", dummies="dummies")
     return resampling.smote_class_balance(resampled)
+
+
+# ---------------------------------------------------------------- jobs and reports
+
+
+def load_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and declared columns of the three raw inputs; fails naming missing ones."""
+    from fraudlens.sources import load_raw_inputs as load, raw_input_sizes
+
+    return raw_input_sizes(load(use_utc(spark), root))
+
+
+def profile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The prepare stage's profile report as (metric, key, value) rows."""
+    from fraudlens.plans import prepare
+
+    enriched = _enriched(spark, root)
+    cards = _read(spark, root, "card_transactions")
+    return prepare.profile_rows(enriched, users.user_features(enriched), cards, prepare.smote_balance(enriched))
+
+
+def prepare_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the prepare stage into a fresh folder under the shared folder; the enriched table."""
+    from fraudlens.plans import prepare
+    from fraudlens.session import scratch_path
+
+    out = scratch_path(spark, "prepare")
+    return prepare.run(spark, root, f"{out}/processed", f"{out}/reports")
+
+
+def modeling_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prepare, then train and evaluate both models on both datasets; the comparison rows."""
+    from fraudlens.plans import prepare
+    from fraudlens.session import scratch_path
+
+    out = scratch_path(spark, "modeling")
+    prepare.run(spark, root, f"{out}/processed", f"{out}/reports")
+    return modeling.run(spark, f"{out}/processed", f"{out}/reports")
+
+
+def explanation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset: forest quality, top features by importance and attribution, examples."""
+    from fraudlens.plans import explain as explain_plan
+
+    return explain_plan.explanation_report(_folded(spark, root))
+
+
+def explain_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prepare, then explain both forests and write the report; the report rows."""
+    from fraudlens.plans import explain as explain_plan
+    from fraudlens.plans import prepare
+    from fraudlens.session import scratch_path
+
+    out = scratch_path(spark, "explain")
+    prepare.run(spark, root, f"{out}/processed", f"{out}/reports")
+    return explain_plan.run(spark, f"{out}/processed", f"{out}/reports")
