@@ -196,6 +196,29 @@ def user_features(clean: DataFrame, bucket_seconds: int = GAP_BUCKET_SECONDS) ->
     return agg.withColumns(purchase_rate_columns()).select(*USER_FEATURE_COLUMNS)
 
 
+def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored purchases (times parsed, whole-row repeats removed) plus a raw batch."""
+    from fraudlens.operators import cleaning
+
+    parsed = cleaning.parse_purchase_times(batch.select(*cleaning.PURCHASE_COLUMNS))
+    return history.select(*cleaning.PURCHASE_COLUMNS).unionByName(parsed).dropDuplicates()
+
+
+def recompute_users(features: DataFrame, history: DataFrame, touched: DataFrame,
+                    bucket_seconds: int = GAP_BUCKET_SECONDS) -> DataFrame:
+    """Replace the rows of the ``touched`` users by features rebuilt from their history."""
+    from fraudlens.operators import cleaning
+
+    rows = history.join(touched, "user_id", "left_semi")
+    clean = (
+        rows.transform(cleaning.normalize_purchase_strings)
+        .transform(cleaning.add_time_since_signup)
+        .transform(cleaning.add_calendar_features)
+    )
+    kept = features.join(touched, "user_id", "left_anti")
+    return kept.unionByName(user_features(clean, bucket_seconds))
+
+
 def merge_user_features(
     features: DataFrame, history: DataFrame, batch: DataFrame, bucket_seconds: int = GAP_BUCKET_SECONDS
 ) -> tuple[DataFrame, DataFrame]:
@@ -207,17 +230,6 @@ def merge_user_features(
     medians, distinct counts and gaps stay exact; every other row is kept as stored.
     Returns the new feature table and the new history.
     """
-    from fraudlens.operators import cleaning
-
-    parsed = cleaning.parse_purchase_times(batch.select(*cleaning.PURCHASE_COLUMNS))
-    new_history = history.select(*cleaning.PURCHASE_COLUMNS).unionByName(parsed).dropDuplicates()
-    touched = parsed.select("user_id").distinct()
-    rows = new_history.join(touched, "user_id", "left_semi")
-    clean = (
-        rows.transform(cleaning.normalize_purchase_strings)
-        .transform(cleaning.add_time_since_signup)
-        .transform(cleaning.add_calendar_features)
-    )
-    recomputed = user_features(clean, bucket_seconds)
-    kept = features.join(touched, "user_id", "left_anti")
-    return kept.unionByName(recomputed), new_history
+    new_history = append_history(history, batch)
+    touched = batch.select("user_id").distinct()
+    return recompute_users(features, new_history, touched, bucket_seconds), new_history

@@ -249,8 +249,9 @@ def user_features_merge(spark: SparkSession, root: str) -> DataFrame:
     features.write.mode("overwrite").parquet(f"{store}/features/v1")
     features = spark.read.parquet(f"{store}/features/v1")
 
-    merged, new_history = users.merge_user_features(features, history, second)
-    new_history.write.mode("overwrite").parquet(f"{store}/history/v2")
+    users.append_history(history, second).write.mode("overwrite").parquet(f"{store}/history/v2")
+    history = spark.read.parquet(f"{store}/history/v2")
+    merged = users.recompute_users(features, history, second.select("user_id").distinct())
     merged.write.mode("overwrite").parquet(f"{store}/features/v2")
     return spark.read.parquet(f"{store}/features/v2")
 
@@ -692,3 +693,57 @@ def explain_job(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "explain")
     prepare.run(spark, root, f"{out}/processed", f"{out}/reports")
     return explain_plan.run(spark, f"{out}/processed", f"{out}/reports")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from fraudlens.session import scratch_path
+
+    base = scratch_path(spark, name)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def streaming_enrich_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the purchases through cleaning and geolocation into a sink; the sink table."""
+    from fraudlens.streaming import purchases as sp
+    from fraudlens.sources.tables import table_path
+
+    sink, checkpoint = _stream_dirs(spark, "stream-enrich")
+    stream = sp.purchase_stream(use_utc(spark), table_path(root, "purchases"))
+    sp.enrich_stream(stream, _read(spark, root, "ip_ranges"), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def streaming_country_fraud_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the purchases into per-country fraud rates; the final rates."""
+    from fraudlens.streaming import purchases as sp
+    from fraudlens.sources.tables import table_path
+
+    sink, checkpoint = _stream_dirs(spark, "stream-country")
+    stream = sp.purchase_stream(use_utc(spark), table_path(root, "purchases"))
+    sp.country_rate_stream(stream, _read(spark, root, "ip_ranges"), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def streaming_user_features(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the purchases into the upserted user feature table; its final version."""
+    from fraudlens.streaming import purchases as sp
+    from fraudlens.sources.tables import table_path
+
+    table, checkpoint = _stream_dirs(spark, "stream-users")
+    stream = sp.purchase_stream(use_utc(spark), table_path(root, "purchases"))
+    sp.user_feature_stream(stream, table, checkpoint)
+    return sp.latest_user_features(spark, table)
+
+
+def streaming_forest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the purchases through the stored forest; each purchase scored once."""
+    from fraudlens.streaming import purchases as sp
+    from fraudlens.sources.tables import table_path
+
+    sink, checkpoint = _stream_dirs(spark, "stream-scores")
+    stream = sp.purchase_stream(use_utc(spark), table_path(root, "purchases"))
+    sp.forest_score_stream(stream, _forest(spark, root), sink, checkpoint)
+    return spark.read.parquet(sink)
