@@ -2,7 +2,8 @@
 
 A node table has one row per (tree, node): the split feature and threshold (go left
 when ``feature <= threshold``), the two children, the node's class-1 value, its
-training weight and its Gini impurity; leaves have no feature. The table is a fitted
+training weight and its Gini impurity; leaves have no feature. A node lacking a
+feature or a child is treated as a leaf, and a missing threshold sends rows right. The table is a fitted
 model, so it is collected to the driver once (its size is checked) and compiled into
 column expressions: each tree becomes one nested ``CASE`` that Spark evaluates inside
 whole-stage code generation, with no Python per row and no join of rows with nodes.
@@ -36,9 +37,9 @@ class Node:
     value: float
 
 
-def _double(v: float) -> str:
-    """A Spark SQL double literal."""
-    return f"{float(v)!r}D"
+def _double(v: float | None) -> str:
+    """A Spark SQL double literal (NULL for a missing value)."""
+    return "CAST(NULL AS DOUBLE)" if v is None else f"{float(v)!r}D"
 
 
 class Forest:
@@ -72,6 +73,11 @@ class Forest:
 
     @staticmethod
     def _is_leaf(node: Node) -> bool:
+        """A node without a feature or without both children ends the path.
+
+        A split whose threshold is missing sends every row right: the comparison is
+        unknown, so the "go left" test is not met.
+        """
         return node.feature is None or node.left is None or node.right is None
 
     def _leaf_paths(self, tree: dict[int, Node]) -> dict[int, dict[str, float]]:

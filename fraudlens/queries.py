@@ -746,4 +746,4 @@ def streaming_forest_scores(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, "stream-scores")
     stream = sp.purchase_stream(use_utc(spark), table_path(root, "purchases"))
     sp.forest_score_stream(stream, _forest(spark, root), sink, checkpoint)
-    return spark.read.parquet(sink)
+    return sp.current_forest_scores(spark, sink)

@@ -17,6 +17,7 @@ walk AS (
   SELECT w.purchase_id, w.tree, c.node, p.feature, c.value - p.value
   FROM walk w
   JOIN nodes p ON p.tree = w.tree AND p.node = w.node AND p.feature IS NOT NULL
+   AND p.left_child IS NOT NULL AND p.right_child IS NOT NULL
   JOIN feats f ON f.purchase_id = w.purchase_id
   JOIN nodes c ON c.tree = p.tree
    AND c.node = CASE WHEN (CASE p.feature WHEN 'time_since_signup_hours' THEN f.f_tssh
@@ -28,7 +29,8 @@ walk AS (
 ntrees AS (SELECT count(DISTINCT tree)::DOUBLE AS k FROM nodes),
 scores AS (
   SELECT w.purchase_id, sum(n.value) / (SELECT k FROM ntrees) AS probability
-  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node AND n.feature IS NULL
+  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+   AND (n.feature IS NULL OR n.left_child IS NULL OR n.right_child IS NULL)
   GROUP BY w.purchase_id
 ),
 feature_names AS (

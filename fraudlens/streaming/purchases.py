@@ -132,19 +132,37 @@ def user_feature_stream(stream: DataFrame, table: str, checkpoint: str, availabl
 
 def forest_score_stream(stream: DataFrame, model: forest.Forest, sink: str, checkpoint: str,
                         available_now: bool = True):
-    """Score each purchase id once, from its first complete row, and append the score."""
+    """Score purchases as they arrive; one current score per purchase id.
+
+    The scored row of an id is its lowest complete feature tuple, kept as a running
+    minimum in the state store. Each micro-batch appends the scores of the ids whose
+    minimum changed into its own ``batch=<id>`` folder (a replayed batch rewrites its
+    folder), and ``current_forest_scores`` reads each id's latest score. Ids whose rows
+    agree, the normal case, are written once.
+    """
     clean = (
         stream.select(*cleaning.PURCHASE_COLUMNS)
         .transform(cleaning.parse_purchase_times)
         .transform(cleaning.add_time_since_signup)
         .transform(cleaning.add_calendar_features)
     )
-    rows = clean.dropna(subset=forest.FOREST_FEATURES).dropDuplicates(["purchase_id"]).select(
-        "purchase_id", *[F.col(f).cast("double").alias(f) for f in forest.FOREST_FEATURES]
-    )
-    scores = forest.forest_scores(rows, model)
-    writer = (
-        scores.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    best = clean.dropna(subset=forest.FOREST_FEATURES).groupBy("purchase_id").agg(
+        F.min(F.struct(*[F.col(f).cast("double").alias(f) for f in forest.FOREST_FEATURES])).alias("_f")
     )
+    rows = best.select("purchase_id", *[F.col(f"_f.{f}").alias(f) for f in forest.FOREST_FEATURES])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = forest.forest_scores(batch, model).withColumn("batch", F.lit(batch_id))
+        scored.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
+
+
+def current_forest_scores(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest score of every purchase id written by ``forest_score_stream``."""
+    scores = spark.read.parquet(sink)
+    latest = F.max_by(F.struct("probability", "prediction"), "batch")
+    return scores.groupBy("purchase_id").agg(latest.alias("s")).select(
+        "purchase_id", "s.probability", "s.prediction"
+    )
