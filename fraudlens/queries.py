@@ -217,8 +217,12 @@ def velocity_24h(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 18-column per-user feature table from the enriched purchases."""
-    return users.user_features(_enriched(spark, root))
+    """The 18-column per-user feature table.
+
+    Built from the clean rows: geolocation adds columns but changes no row and no
+    feature, so the IP join is not needed here.
+    """
+    return users.user_features(_clean(spark, root))
 
 
 # Purchases before this instant (or without a time) form the stored table; the rest is
@@ -265,7 +269,8 @@ def capped_sample(spark: SparkSession, root: str, n: int = 50_000) -> DataFrame:
 
 
 def _purchase_set(spark: SparkSession, root: str) -> DataFrame:
-    return training.purchase_training_set(_enriched(spark, root))
+    """The purchase training set, persisted: fitting reads it several times."""
+    return training.purchase_training_set(_enriched(spark, root)).persist()
 
 
 def _card_set(spark: SparkSession, root: str) -> DataFrame:
@@ -281,8 +286,8 @@ def _capped_sets(spark: SparkSession, root: str, max_rows: int = 60_000) -> dict
     p = _labelled("purchases", _purchase_set(spark, root), "purchase_id", "class")
     c = _labelled("cards", _card_set(spark, root), "card_tx_id", "Class")
     return {
-        "purchases": sampling.stratified_downsample(p, "label", "row_id", max_rows),
-        "cards": sampling.stratified_downsample(c, "label", "row_id", max_rows),
+        "purchases": sampling.stratified_downsample(p, "label", "row_id", max_rows).persist(),
+        "cards": sampling.stratified_downsample(c, "label", "row_id", max_rows).persist(),
     }
 
 
@@ -463,7 +468,7 @@ def gini_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """Numeric purchase features with nulls replaced by medians fitted on all rows."""
-    enriched = _enriched(spark, root)
+    enriched = _enriched(spark, root).persist()
     imputer = encoding.MedianImputer(list(training.PURCHASE_NUMERIC)).fit(enriched)
     return imputer.transform(enriched).select("purchase_id", *training.PURCHASE_NUMERIC)
 
@@ -477,7 +482,7 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, root: str) -> DataFrame:
     """Categorical purchase features with nulls replaced by the fitted mode."""
-    enriched = _enriched(spark, root)
+    enriched = _enriched(spark, root).persist()
     imputer = encoding.ModeImputer(list(training.PURCHASE_CATEGORICAL)).fit(enriched)
     return imputer.transform(enriched).select("purchase_id", *training.PURCHASE_CATEGORICAL)
 
@@ -514,7 +519,7 @@ def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def dummy_encode(spark: SparkSession, root: str) -> DataFrame:
     """Three numerics and the dummy names of source, device and browser per purchase."""
-    enriched = _enriched(spark, root)
+    enriched = _enriched(spark, root).persist()
     return enriched.select(
         "purchase_id", "class", "time_since_signup_hours", "hour_of_day", "purchase_value",
         encoding.dummy_encode(enriched).alias("dummies"),
