@@ -21,15 +21,25 @@ from fraudlens.operators.training import PURCHASE_CATEGORICAL, PURCHASE_NUMERIC
 MAX_LEVELS = 100_000
 
 
+def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Exact interpolated medians of several numeric columns in one two-pass job."""
+    from fraudlens.operators.quantiles import exact_quantiles
+
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_x")) for c in columns]))
+    )
+    found = {r["_col"]: r["m"] for r in exact_quantiles(long, ["_col"], "_x", [0.5], ["m"]).collect()}
+    return {c: found.get(c) for c in columns}
+
+
 @dataclass
 class MedianImputer:
     columns: list[str]
     medians: dict[str, float] = field(default_factory=dict)
 
     def fit(self, df: DataFrame) -> "MedianImputer":
-        """Interpolated median of the non-null values of each column."""
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in self.columns]).first()
-        self.medians = {c: row[c] for c in self.columns}
+        """Interpolated median of the non-null values of each column (one distributed job)."""
+        self.medians = column_medians(df, self.columns)
         return self
 
     def columns_out(self) -> dict[str, Column]:
@@ -160,16 +170,16 @@ class PurchaseFeatures:
     encoder: OneHotEncoder | None = None
 
     def fit(self, df: DataFrame) -> "PurchaseFeatures":
-        """Two passes: one aggregate for medians, moments and modes; one for levels.
+        """Three jobs: exact medians, one aggregate for moments and modes, the levels.
 
         The scaler is fitted on median-imputed values, whose mean and variance follow
         from the non-null sums and the number of nulls, so no second numeric pass runs.
         """
+        medians = column_medians(df, self.numeric)
         aggs = [F.count(F.lit(1)).alias("_n")]
         for c in self.numeric:
             x = F.col(c).cast("double")
             aggs += [
-                F.median(x).alias(f"med_{c}"),
                 F.count(x).alias(f"cnt_{c}"),
                 F.sum(x).alias(f"sum_{c}"),
                 F.sum(x * x).alias(f"sq_{c}"),
@@ -177,10 +187,10 @@ class PurchaseFeatures:
         aggs += [F.mode(c, True).alias(f"mode_{c}") for c in self.categorical]
         row = df.agg(*aggs).first()
         n = row["_n"]
-        self.median = MedianImputer(self.numeric, {c: row[f"med_{c}"] for c in self.numeric})
+        self.median = MedianImputer(self.numeric, medians)
         self.scaler = StandardScaler(self.numeric)
         for c in self.numeric:
-            med, k = row[f"med_{c}"], n - row[f"cnt_{c}"]
+            med, k = medians[c], n - row[f"cnt_{c}"]
             total = (row[f"sum_{c}"] or 0.0) + k * (med or 0.0)
             squares = (row[f"sq_{c}"] or 0.0) + k * (med or 0.0) ** 2
             mean = total / n if n else None

@@ -11,6 +11,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.operators.quantiles import exact_quantiles
+
 
 def class_balance(df: DataFrame, label_col: str, dataset: str | None = None) -> DataFrame:
     """Rows and 0-1 share of each label; the shares of a dataset sum to 1."""
@@ -41,8 +43,12 @@ def top_by_rate(rates: DataFrame, key: str, k: int = 10, rate_name: str = "fraud
 
 
 def median_by_class(df: DataFrame, value_col: str, label_col: str = "class", name: str = "median_hours") -> DataFrame:
-    """Exact median per class, interpolating between the two middle values."""
-    return df.groupBy(label_col).agg(F.median(value_col).alias(name))
+    """Exact median per class, interpolating between the two middle values.
+
+    Computed in two distributed passes (see ``quantiles``), so a class holding most rows
+    never gathers its distinct values in one task.
+    """
+    return exact_quantiles(df, [label_col], value_col, [0.5], [name])
 
 
 def approx_median_by_class(
@@ -138,9 +144,9 @@ def _box_from_quartiles(values: DataFrame, quartiles: DataFrame, label: str) ->
 def box_stats_by_class(df: DataFrame, value_col: str = "Amount", label_col: str = "Class") -> DataFrame:
     """Exact quartiles (linear interpolation at p(n-1)), 1.5 IQR whiskers and outliers."""
     values = df.select(label_col, F.col(value_col).alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    quartiles = values.groupBy(label_col).agg(
-        F.count(F.lit(1)).alias("rows"), F.percentile("v", [0.25, 0.5, 0.75]).alias("qs")
-    ).select(label_col, "rows", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"))
+    rows = values.groupBy(label_col).agg(F.count(F.lit(1)).alias("rows"))
+    qs = exact_quantiles(values, [label_col], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    quartiles = rows.join(qs, label_col).select(label_col, "rows", "q1", "median", "q3")
     return _box_from_quartiles(values, quartiles, label_col)
 
 

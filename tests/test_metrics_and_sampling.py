@@ -118,3 +118,25 @@ def test_gini_importance_normalises_per_tree(spark):
     assert ranks["hour_of_day"] == 0.0
     # Tree 1 has one split: age takes its whole share.
     assert ranks["age"] == pytest.approx(0.5)
+
+
+def test_two_pass_quantiles_match_sorting(spark):
+    import random
+
+    from fraudlens.operators.quantiles import exact_quantiles, exact_quantiles_local
+
+    rnd = random.Random(5)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 997), ("d", 4000)):
+        for _ in range(n):
+            x = rnd.choice([0.0, 2.777e-4, -3.5, rnd.uniform(-1e4, 1e4), rnd.gauss(1000, 5)])
+            rows.append((g, x))
+    rows.append(("e", None))
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", probs).collect()}
+    assert got["e"]["q2"] is None
+    for g in "abcd":
+        values = [x for gg, x in rows if gg == g]
+        for i, p in enumerate(probs):
+            assert got[g][f"q{i}"] == pytest.approx(exact_quantiles_local(values, p), rel=1e-12, abs=1e-12)
