@@ -41,6 +41,8 @@ USER_FEATURE_COLUMNS = [
 
 # Width of the time buckets that split a user's purchase history for the gap window.
 GAP_BUCKET_SECONDS = 3600
+# Rows without a purchase time are spread over this many buckets of their user.
+UNTIMED_SPREAD = 4096
 VELOCITY_SECONDS = 86_400
 
 
@@ -55,24 +57,28 @@ def with_purchase_gaps(
 
     Rows with a time are ordered by (time, ``tie``); the first one and rows without a
     time get null. Identical rows follow each other with a gap of 0.
+
+    Timed rows fall in hour buckets; rows without a time get negative buckets spread by
+    a hash of ``tie``, which sort before every timed bucket and never meet one. The input
+    is therefore used whole in both branches (per-bucket maxima and the rows), so Spark
+    can reuse one exchange for it.
     """
     micros = F.unix_micros(F.col(ts))
-    timed = df.filter(F.col(ts).isNotNull()).withColumn("_us", micros).withColumn(
-        "_tb", F.floor(F.col("_us") / F.lit(bucket_seconds * 1_000_000))
+    bucket = F.when(micros.isNotNull(), F.floor(micros / F.lit(bucket_seconds * 1_000_000))).otherwise(
+        F.lit(-1) - F.pmod(F.xxhash64(F.col(tie)), F.lit(UNTIMED_SPREAD))
     )
-    bucket_last = timed.groupBy(user, "_tb").agg(F.max("_us").alias("_last_us"))
+    rows = df.withColumn("_us", micros).withColumn("_tb", bucket.cast("long"))
+    bucket_last = rows.groupBy(user, "_tb").agg(F.max("_us").alias("_last_us"))
     bucket_prev = bucket_last.select(
         user, "_tb", F.lag("_last_us").over(Window.partitionBy(user).orderBy("_tb")).alias("_prev_bucket_us")
     )
     w = Window.partitionBy(user, "_tb").orderBy("_us", tie)
-    gaps = (
-        timed.join(bucket_prev, [user, "_tb"])
+    return (
+        rows.join(bucket_prev, [user, "_tb"])
         .withColumn("_prev_us", F.coalesce(F.lag("_us").over(w), F.col("_prev_bucket_us")))
         .withColumn("gap_seconds", (F.col("_us") - F.col("_prev_us")) / F.lit(1_000_000.0))
         .drop("_us", "_tb", "_prev_us", "_prev_bucket_us")
     )
-    untimed = df.filter(F.col(ts).isNull()).withColumn("gap_seconds", F.lit(None).cast("double"))
-    return gaps.unionByName(untimed)
 
 
 def _share(source: str, value: str) -> F.Column:
