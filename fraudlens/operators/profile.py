@@ -100,22 +100,18 @@ def density_by_class(
         .withColumn("step", (F.col("hi") - F.col("lo") + 2 * cut * F.col("h")) / F.lit(points - 1))
     )
     # One row per class: its size is the number of labels.
-    grid = vals.join(F.broadcast(stats), "class").select(
-        "class", "v", "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+    per_class = F.broadcast(stats.select("class", "h", "x0", "step"))
+    grid = vals.join(per_class, "class").select(
+        "class", "v", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     )
-    x = F.col("x0") + F.col("point") * F.col("step")
-    z = (x - F.col("v")) / F.col("h")
-    kernel = F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-    return (
-        grid.groupBy("class", "point")
-        .agg(F.sum(kernel).alias("ksum"), F.first("n").alias("n"), F.first("h").alias("h"),
-             F.first("x0").alias("x0"), F.first("step").alias("step"))
-        .select(
-            F.col("class").cast("int"),
-            F.col("point").cast("int"),
-            (F.col("x0") + F.col("point") * F.col("step")).alias("x"),
-            (F.col("ksum") / (F.col("n") * F.col("h"))).alias("density"),
-        )
+    z = (F.col("x0") + F.col("point") * F.col("step") - F.col("v")) / F.col("h")
+    sums = grid.groupBy("class", "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("ksum"))
+    norm = 1.0 / math.sqrt(2 * math.pi)
+    return sums.join(F.broadcast(stats.select("class", "n", "h", "x0", "step")), "class").select(
+        F.col("class").cast("int"),
+        F.col("point").cast("int"),
+        (F.col("x0") + F.col("point") * F.col("step")).alias("x"),
+        (F.col("ksum") * norm / (F.col("n") * F.col("h"))).alias("density"),
     )
 
 
