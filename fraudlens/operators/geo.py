@@ -17,7 +17,7 @@ from fraudlens.functions.ip import MAX_IPV4
 
 BUCKET_BITS = 16
 # The span table is broadcast up to this many rows; beyond it the join shuffles on the
-# key bucket. The IP lookup is a reference table (about 140,000 ranges) so it normally
+# key bucket. The IP lookup is a fixed-size lookup table (about 140,000 ranges), so it normally
 # stays far below.
 BROADCAST_MAX_ROWS = 2_000_000
 
