@@ -99,21 +99,30 @@ def require_paths(spark: SparkSession, paths: dict[str, str]) -> None:
         raise FileNotFoundError("missing inputs: " + ", ".join(missing))
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", null_value: str = "") -> DataFrame:
+    """Read one input with its declared schema (CSV: ``null_value`` marks a missing field)."""
     path = table_path(root, name, fmt)
     schema = SCHEMAS[name]
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # Padding is data here (it is normalised later), so the reader keeps it.
+        return (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", null_value)
+            .csv(path)
+        )
     return spark.read.schema(schema).parquet(path)
 
 
 def load_raw_inputs(
-    spark: SparkSession, root: str, fmt: str = "parquet", names: tuple[str, ...] = RAW_INPUTS
+    spark: SparkSession, root: str, fmt: str = "parquet", names: tuple[str, ...] = RAW_INPUTS, null_value: str = ""
 ) -> dict[str, DataFrame]:
     """Read the raw inputs after checking that all exist; fails naming every missing one."""
     require_paths(spark, {n: table_path(root, n, fmt) for n in names})
-    return {n: read_table(spark, root, n, fmt) for n in names}
+    return {n: read_table(spark, root, n, fmt, null_value) for n in names}
 
 
 def raw_input_sizes(inputs: dict[str, DataFrame]) -> DataFrame:
