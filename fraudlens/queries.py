@@ -233,31 +233,16 @@ MERGE_SPLIT = "2025-07-01 00:00:00"
 def user_features_merge(spark: SparkSession, root: str) -> DataFrame:
     """Store user features of the purchases before July 2025, then merge the rest in."""
     from fraudlens.functions import parse_utc
+    from fraudlens.operators.feature_store import UserFeatureStore
     from fraudlens.session import scratch_path
 
     raw = _read(spark, root, "purchases").select(*cleaning.PURCHASE_COLUMNS)
     t = parse_utc(F.col("purchase_time"))
     split = F.to_timestamp(F.lit(MERGE_SPLIT))
-    first = raw.filter(t.isNull() | (t < split))
-    second = raw.filter(t >= split)
-
-    store = scratch_path(spark, "user-features-merge")
-    history = cleaning.drop_duplicate_rows(cleaning.parse_purchase_times(first))
-    history.write.mode("overwrite").parquet(f"{store}/history/v1")
-    history = spark.read.parquet(f"{store}/history/v1")
-    features = users.user_features(
-        history.transform(cleaning.normalize_purchase_strings)
-        .transform(cleaning.add_time_since_signup)
-        .transform(cleaning.add_calendar_features)
-    )
-    features.write.mode("overwrite").parquet(f"{store}/features/v1")
-    features = spark.read.parquet(f"{store}/features/v1")
-
-    users.append_history(history, second).write.mode("overwrite").parquet(f"{store}/history/v2")
-    history = spark.read.parquet(f"{store}/history/v2")
-    merged = users.recompute_users(features, history, second.select("user_id").distinct())
-    merged.write.mode("overwrite").parquet(f"{store}/features/v2")
-    return spark.read.parquet(f"{store}/features/v2")
+    store = UserFeatureStore(use_utc(spark), scratch_path(spark, "user-features-merge"))
+    store.apply(raw.filter(t.isNull() | (t < split)), 0)
+    store.apply(raw.filter(t >= split), 1)
+    return store.features()
 
 
 # ---------------------------------------------------------------- sampling

@@ -8,9 +8,9 @@ stop neither loses nor repeats a row.
 
 * ``enrich_stream``: clean + geolocate and append to a Parquet sink.
 * ``country_rate_stream``: per-country counts, rewritten whole each micro-batch.
-* ``user_feature_stream``: each micro-batch upserts the changed users; re-running a
-  batch after a failure rewrites the same version, so the final table matches a full
-  rebuild.
+* ``user_feature_stream``: each micro-batch appends its new purchases and the rebuilt
+  rows of the users it touched; re-running a batch after a failure rewrites its own
+  folders, so the final table matches a full rebuild.
 * ``forest_score_stream``: each purchase id scored once and appended.
 """
 
@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import cleaning, forest, geo, profile, users
+from fraudlens.operators import cleaning, forest, geo, profile
+from fraudlens.operators.feature_store import UserFeatureStore
 from fraudlens.sources.tables import PURCHASES_SCHEMA
 
 
@@ -78,53 +79,21 @@ def country_rate_stream(stream: DataFrame, ranges: DataFrame, sink: str, checkpo
     return _run(writer, available_now)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def latest_user_features(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = _versions(spark, f"{table}/features")
-    return spark.read.parquet(f"{table}/features/v{versions[-1]}") if versions else None
+def latest_user_features(spark: SparkSession, table: str) -> DataFrame:
+    """The current user feature table kept by ``user_feature_stream``."""
+    return UserFeatureStore(spark, table).features()
 
 
 def user_feature_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Upsert changed users into the versioned user feature table ``table``.
+    """Upsert the users each micro-batch touches into the append-only store ``table``.
 
-    Micro-batch ``b`` reads the newest complete version before ``b`` and writes version
-    ``b`` of both the purchase history and the features; a replayed batch overwrites
-    its own version, so a restart gives the same final table.
+    Micro-batch ``b`` adds only its new purchases and the rebuilt rows of the users it
+    touched (see ``UserFeatureStore``); a replayed batch overwrites its own folders.
     """
-    spark = stream.sparkSession
-    history_schema = cleaning.parse_purchase_times(spark.createDataFrame([], PURCHASES_SCHEMA))
+    store = UserFeatureStore(stream.sparkSession, table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        done = [v for v in _versions(spark, f"{table}/features") if v < batch_id]
-        if done:
-            prev = done[-1]
-            features = spark.read.parquet(f"{table}/features/v{prev}")
-            history = spark.read.parquet(f"{table}/history/v{prev}")
-        else:
-            history = history_schema
-            features = users.user_features(
-                history.transform(cleaning.normalize_purchase_strings)
-                .transform(cleaning.add_time_since_signup)
-                .transform(cleaning.add_calendar_features)
-            )
-        users.append_history(history, batch).write.mode("overwrite").parquet(f"{table}/history/v{batch_id}")
-        history = spark.read.parquet(f"{table}/history/v{batch_id}")
-        touched = batch.select("user_id").distinct()
-        merged = users.recompute_users(features, history, touched)
-        merged.write.mode("overwrite").parquet(f"{table}/features/v{batch_id}")
+        store.apply(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

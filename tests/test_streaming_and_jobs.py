@@ -115,3 +115,18 @@ def test_prepare_job_writes_every_output_and_reruns_cleanly(spark, data_root):
     assert doc["smote_distribution"] == {"0": 0.5, "1": 0.5}
     shares = spark.read.option("header", True).csv(f"{out}/reports/fraud_class_distribution").collect()
     assert pytest.approx(sum(float(r["share"]) for r in shares)) == 1.0
+
+
+def test_feature_store_reapplied_batch_changes_nothing(spark, odd):
+    from fraudlens.operators.feature_store import UserFeatureStore
+
+    raw = read_table(spark, odd, "purchases").select(*cleaning.PURCHASE_COLUMNS)
+    store = UserFeatureStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.apply(raw.filter("purchase_id % 3 = 0"), 0)
+    store.apply(raw.filter("purchase_id % 3 <> 0"), 1)
+    once = rows_of(store.features().collect())
+    store.apply(raw.filter("purchase_id % 3 <> 0"), 2)
+    assert store.spark.read.parquet(f"{store.path}/history/batch=2").count() == 0
+    assert rows_of(store.features().collect()) == once
+    store.apply(raw.filter("purchase_id % 3 <> 0"), 1)
+    assert rows_of(store.features().collect()) == once == rows_of(queries.user_features(spark, odd).collect())
