@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 
 from fraudlens.session import scratch_path
 
+# Largest node table sent to every executor (about 40 bytes per node in the arrays).
+MAX_BROADCAST_NODES = 5_000_000
+
 
 def mllib_forest_nodes(spark: SparkSession, model) -> DataFrame:
     """The node table of a fitted MLlib random forest classifier."""
@@ -99,9 +102,13 @@ def forest_attributions(rows: DataFrame, nodes: DataFrame, id_col: str, names: l
                         features: str = "features") -> DataFrame:
     """Long form (id, slot, feature, value, contribution) plus each row's probability.
 
-    The node table is a fitted model and is collected once, then broadcast.
+    The node table is a fitted model; its size is checked, then it is collected once
+    and broadcast as dense arrays.
     """
     spark = rows.sparkSession
+    n_nodes = nodes.count()
+    if n_nodes > MAX_BROADCAST_NODES:
+        raise ValueError(f"forest has {n_nodes} nodes; at most {MAX_BROADCAST_NODES} are broadcast")
     arrays = spark.sparkContext.broadcast(NodeArrays(nodes.toPandas()))
     schema = T.StructType(
         [

@@ -32,7 +32,11 @@ def rate_by_group(df: DataFrame, key: str, label_col: str = "class", rate_name:
 
 
 def top_by_rate(rates: DataFrame, key: str, k: int = 10, rate_name: str = "fraud_rate") -> DataFrame:
-    """Ranks 1..k by rate descending, ties by key ascending (byte order)."""
+    """Ranks 1..k by rate descending, ties by key ascending (byte order).
+
+    ``rates`` holds one row per group (countries), so the global ranking is small; Spark
+    also limits each partition to k rows before it.
+    """
     w = Window.orderBy(F.desc(rate_name), F.asc(key))
     return (
         rates.select(key, rate_name)
