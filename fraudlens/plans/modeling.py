@@ -63,39 +63,51 @@ def select_forest(dataset: str, folded_train: DataFrame,
     """
     best = None
     for params in candidates:
-        cv = models.cross_validate(dataset, folded_train, "forest", params).cache()
+        cv = models.cross_validate(dataset, folded_train, "forest", params)
         ap = cv.agg(F.avg("average_precision")).first()[0]
         if best is None or ap > best[1]:
             best = (params, ap, cv)
     return best
 
 
+def _summary(cv: DataFrame) -> dict:
+    r = metrics.cv_summary(cv, ["dataset"]).first()
+    return {k: r[k] for k in ("f1_mean", "f1_std", "ap_mean", "ap_std")}
+
+
+COMPARISON_SCHEMA = (
+    "dataset string, model string, tn long, fp long, fn long, tp long, positive_support long, "
+    "negative_support long, f1 double, average_precision double, f1_mean double, f1_std double, "
+    "ap_mean double, ap_std double, params string"
+)
+
+
 def compare_dataset(dataset: str, folded: DataFrame,
                     candidates: tuple[models.ForestParams, ...] = models.FOREST_CANDIDATES):
     """Holdout metrics, CV summary and settings of both models for one dataset.
 
-    Returns (comparison rows, selected forest row).
+    Returns (comparison rows, selected forest row) as small local tables. Every model
+    is evaluated as soon as it is fitted and then released.
     """
     spark = folded.sparkSession
     train = folded.filter(F.col("split") == "train")
     test = folded.filter(F.col("split") == "test")
 
-    lr_cv = models.cross_validate(dataset, train, "logreg")
-    lr_scored = models.fit_chain(dataset, train, "logreg").score(test)
-
-    params, ap_mean, rf_cv = select_forest(dataset, train, candidates)
-    rf_scored = models.fit_chain(dataset, train, "forest", params).score(test)
-
-    parts = []
-    for name, scored, cv, p in (("logreg", lr_scored, lr_cv, None), ("forest", rf_scored, rf_cv, params)):
-        hold = metrics.evaluate(scored.withColumn("dataset", F.lit(dataset)), ["dataset"])
-        summary = metrics.cv_summary(cv, ["dataset"]).drop("folds")
-        row = hold.join(summary, "dataset").select(
-            "dataset", F.lit(name).alias("model"), *COMPARISON_COLUMNS[2:-1],
-            F.lit(None if p is None else p.describe()).cast("string").alias("params"),
-        )
-        parts.append(row)
-    comparison = parts[0].unionByName(parts[1])
+    lr_cv = _summary(models.cross_validate(dataset, train, "logreg"))
+    lr_test = models.evaluate_chain(models.fit_chain(dataset, train, "logreg"), test)
+
+    params, ap_mean, rf_cv_rows = select_forest(dataset, train, candidates)
+    rf_cv = _summary(rf_cv_rows)
+    rf_test = models.evaluate_chain(models.fit_chain(dataset, train, "forest", params), test)
+
+    rows = []
+    for name, hold, cv, p in (("logreg", lr_test, lr_cv, None), ("forest", rf_test, rf_cv, params)):
+        rows.append((
+            dataset, name, hold["tn"], hold["fp"], hold["fn"], hold["tp"], hold["positive_support"],
+            hold["negative_support"], float(hold["f1"]), float(hold["average_precision"]),
+            cv["f1_mean"], cv["f1_std"], cv["ap_mean"], cv["ap_std"], None if p is None else p.describe(),
+        ))
+    comparison = spark.createDataFrame(rows, COMPARISON_SCHEMA)
     selected = spark.createDataFrame(
         [(dataset, params.n_trees, params.max_depth, params.min_leaf, float(ap_mean))],
         "dataset string, n_trees int, max_depth int, min_leaf int, cv_ap_mean double",
@@ -108,7 +120,7 @@ def model_comparison(folded: dict[str, DataFrame],
     comps, sels = [], []
     for dataset, df in folded.items():
         c, s = compare_dataset(dataset, df, candidates)
-        comps.append(c.cache())
+        comps.append(c)
         sels.append(s)
     comparison, selected = comps[0], sels[0]
     for c, s in zip(comps[1:], sels[1:]):

@@ -583,6 +583,7 @@ def select_forest(spark: SparkSession, root: str) -> DataFrame:
     for dataset, folded in _folded(spark, root).items():
         train = folded.filter(F.col("split") == "train")
         params, ap, _ = modeling.select_forest(dataset, train)
+        # The winner is refitted on the whole train split, as the modelling stage does.
         models.fit_chain(dataset, train, "forest", params)
         rows.append((dataset, params.n_trees, params.max_depth, params.min_leaf, float(ap)))
     return spark.createDataFrame(rows, "dataset string, n_trees int, max_depth int, min_leaf int, cv_ap_mean double")
