@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 from fraudlens.functions.hashing import order_hash, top_bits
 
 BUCKET_BITS = 12
+# Target rows per (stratum, bucket): the most one window task sorts.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKET_BITS = 24
+
+
+def bucket_bits_for(rows: int, base: int = BUCKET_BITS) -> int:
+    """Enough hash bits that a stratum of ``rows`` rows gives buckets of about
+    ``ROWS_PER_BUCKET`` rows or fewer (at least ``base`` bits)."""
+    need = math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET)) if rows > ROWS_PER_BUCKET else 0
+    return max(base, min(MAX_BUCKET_BITS, need))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str], prefix: str):
@@ -73,10 +83,14 @@ def first_in_hash_order(
     return ranked.filter(F.col("_rank") < F.col("_quota")).drop("_h", "_h2", "_b", "_off", "_quota", "_rank")
 
 
-def capped_sample(df: DataFrame, n: int, id_col: str, salt: str = "capped_sample", bits: int = BUCKET_BITS) -> DataFrame:
+def capped_sample(df: DataFrame, n: int, id_col: str, salt: str = "capped_sample", bits: int | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, the same ones on every run."""
     spark = df.sparkSession
+    rows = df.count()
+    if rows <= n:
+        return df
     quotas = spark.createDataFrame([(0, n)], "_all int, _quota long")
+    bits = bits or bucket_bits_for(rows)
     return first_in_hash_order(df.withColumn("_all", F.lit(0)), quotas, ["_all"], [id_col], salt, bits).drop("_all")
 
 
@@ -105,24 +119,27 @@ def _quota_frame(df: DataFrame, label_col: str, quota: dict) -> DataFrame:
 
 
 def stratified_downsample(
-    df: DataFrame, label_col: str, id_col: str, max_rows: int = 60_000, salt: str = "downsample", bits: int = BUCKET_BITS
+    df: DataFrame, label_col: str, id_col: str, max_rows: int = 60_000, salt: str = "downsample",
+    bits: int | None = None,
 ) -> DataFrame:
     """Whole when at most ``max_rows``; else exactly ``max_rows`` rows in class proportion."""
     counts = _class_counts(df, label_col)
     if sum(counts.values()) <= max_rows:
         return df
     quota = largest_remainder(counts, max_rows)
+    bits = bits or bucket_bits_for(max(counts.values()))
     return first_in_hash_order(df, _quota_frame(df, label_col, quota), [label_col], [id_col], salt, bits)
 
 
 def stratified_split(
-    df: DataFrame, label_col: str, id_col: str, test_fraction: float = 0.2, salt: str = "split", bits: int = BUCKET_BITS
+    df: DataFrame, label_col: str, id_col: str, test_fraction: float = 0.2, salt: str = "split",
+    bits: int | None = None,
 ) -> DataFrame:
     """Add ``split``: 'test' for ``ceil(test_fraction * n)`` rows shared out by class, else 'train'."""
     counts = _class_counts(df, label_col)
     test = math.ceil(test_fraction * sum(counts.values()))
     quota = largest_remainder(counts, test)
-    ranked = hash_rank(df, [label_col], [id_col], salt, bits)
+    ranked = hash_rank(df, [label_col], [id_col], salt, bits or bucket_bits_for(max(counts.values(), default=0)))
     q = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))]) if quota else F.create_map()
     return ranked.withColumn(
         "split", F.when(F.col("_rank") < F.coalesce(q[F.col(label_col)], F.lit(0)), "test").otherwise("train")
@@ -130,8 +147,10 @@ def stratified_split(
 
 
 def stratified_folds(
-    df: DataFrame, label_col: str, id_col: str, k: int = 5, salt: str = "folds", bits: int = BUCKET_BITS
+    df: DataFrame, label_col: str, id_col: str, k: int = 5, salt: str = "folds", bits: int | None = None
 ) -> DataFrame:
     """Add ``fold`` 0..k-1; within each class the fold sizes differ by at most one."""
+    if bits is None:
+        bits = bucket_bits_for(max(_class_counts(df, label_col).values(), default=0))
     ranked = hash_rank(df, [label_col], [id_col], salt, bits)
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank")
