@@ -44,3 +44,27 @@ def test_approx_box_quartile_ranks(spark, sf001):
         assert r["rows"] == exact[r["Class"]]["rows"] == len(values)
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             assert _rank_ok(values, r[name], p)
+
+
+def test_sampled_density_integrates_to_one(spark, sf001):
+    rows = queries.sampled_density_by_class(spark, sf001).collect()
+    for cls in {r["class"] for r in rows}:
+        pts = sorted((r["point"], r["x"], r["density"]) for r in rows if r["class"] == cls)
+        assert [p[0] for p in pts] == list(range(200))
+        area = sum((b[1] - a[1]) * (a[2] + b[2]) / 2 for a, b in zip(pts, pts[1:]))
+        assert abs(area - 1.0) < 0.02
+
+
+def test_approx_smote_balances_within_classes(spark, sf001):
+    import numpy as np
+
+    out = queries.approx_smote(spark, sf001).cache()
+    counts = {r[0]: r[1] for r in out.groupBy("Class").count().collect()}
+    assert len(set(counts.values())) == 1
+    originals = out.filter("NOT synthetic")
+    assert originals.count() == queries.card_training_set(spark, sf001).count()
+    for cls in counts:
+        base = np.array([r[0] for r in originals.filter(f"Class = {cls}").select("features").collect()])
+        synth = np.array([r[0] for r in out.filter(f"synthetic AND Class = {cls}").select("features").collect()])
+        if len(synth):
+            assert (synth >= base.min(axis=0) - 1e-9).all() and (synth <= base.max(axis=0) + 1e-9).all()
