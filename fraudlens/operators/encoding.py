@@ -150,11 +150,16 @@ class OneHotEncoder:
         return [f"{prefix}{c}_{v}" for c in self.columns for v in self.levels[c]]
 
     def dense(self) -> Column:
-        """The one-hot block as an array of 0.0/1.0 of length ``size``."""
-        s = self.slots()
-        return F.transform(
-            F.array_repeat(F.lit(0.0), F.lit(self.size)) if self.size else F.array().cast("array<double>"),
-            lambda _, i: F.when(F.array_contains(s, i), F.lit(1.0)).otherwise(F.lit(0.0)),
+        """The one-hot block as an array of 0.0/1.0 of length ``size``.
+
+        The row's slots are computed once and folded into a zero array, so the work per
+        row is (number of columns) x ``size`` comparisons.
+        """
+        zeros = F.array_repeat(F.lit(0.0), F.lit(self.size)) if self.size else F.array().cast("array<double>")
+        return F.aggregate(
+            self.slots(),
+            zeros,
+            lambda acc, slot: F.transform(acc, lambda x, i: F.when(i == slot, F.lit(1.0)).otherwise(x)),
         )
 
 
