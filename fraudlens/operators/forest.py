@@ -213,17 +213,23 @@ def force_steps(wide: DataFrame, base_value: float, id_col: str = "purchase_id",
         ]
     )
     ordered = F.array_sort(items)
-    with_start = F.transform(
+    # One pass over the sorted steps carries the running total, so each row sorts once.
+    step_type = "array<struct<feature:string,contribution:double,start:double>>"
+    start = F.struct(F.array().cast(step_type).alias("steps"), F.lit(float(base_value)).alias("total"))
+    folded = F.aggregate(
         ordered,
-        lambda x, i: F.struct(
-            x["feature"].alias("feature"),
-            x["contribution"].alias("contribution"),
-            F.aggregate(F.slice(ordered, 1, i), F.lit(float(base_value)), lambda acc, y: acc + y["contribution"]).alias(
-                "start"
-            ),
+        start,
+        lambda acc, x: F.struct(
+            F.array_append(
+                acc["steps"],
+                F.struct(
+                    x["feature"].alias("feature"), x["contribution"].alias("contribution"), acc["total"].alias("start")
+                ),
+            ).alias("steps"),
+            (acc["total"] + x["contribution"]).alias("total"),
         ),
     )
-    return wide.select(id_col, F.posexplode(with_start).alias("pos", "s")).select(
+    return wide.select(id_col, F.posexplode(folded["steps"]).alias("pos", "s")).select(
         id_col,
         (F.col("pos") + 1).cast("int").alias("step"),
         "s.feature",
