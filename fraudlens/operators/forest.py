@@ -3,7 +3,8 @@
 A node table has one row per (tree, node): the split feature and threshold (go left
 when ``feature <= threshold``), the two children, the node's class-1 value, its
 training weight and its Gini impurity; leaves have no feature. A node lacking a
-feature or a child is treated as a leaf, and a missing threshold sends rows right. The table is a fitted
+feature or a child (or whose child is not in its tree) is treated as a leaf, and a
+missing threshold sends rows right. The table is a fitted
 model, so it is collected to the driver once (its size is checked) and compiled into
 column expressions: each tree becomes one nested ``CASE`` that Spark evaluates inside
 whole-stage code generation, with no Python per row and no join of rows with nodes.
@@ -72,13 +73,13 @@ class Forest:
         return len(self.trees)
 
     @staticmethod
-    def _is_leaf(node: Node) -> bool:
-        """A node without a feature or without both children ends the path.
+    def _is_leaf(node: Node, tree: dict[int, Node]) -> bool:
+        """A node without a feature or without both children (in its tree) ends the path.
 
         A split whose threshold is missing sends every row right: the comparison is
         unknown, so the "go left" test is not met.
         """
-        return node.feature is None or node.left is None or node.right is None
+        return node.feature is None or node.left not in tree or node.right not in tree
 
     def _leaf_paths(self, tree: dict[int, Node]) -> dict[int, dict[str, float]]:
         """Per leaf id, the summed path credits of each split feature."""
@@ -87,7 +88,7 @@ class Forest:
         while stack:
             node_id, credits = stack.pop()
             node = tree[node_id]
-            if self._is_leaf(node):
+            if self._is_leaf(node, tree):
                 out[node_id] = credits
                 continue
             for child_id in (node.left, node.right):
@@ -98,7 +99,7 @@ class Forest:
 
     def _leaf_sql(self, tree: dict[int, Node], node_id: int) -> str:
         node = tree[node_id]
-        if self._is_leaf(node):
+        if self._is_leaf(node, tree):
             return str(node_id)
         return (
             f"CASE WHEN CAST(`{node.feature}` AS DOUBLE) <= {_double(node.threshold)} "

@@ -9,7 +9,15 @@ feats AS (
     AND hour_of_day IS NOT NULL
   GROUP BY purchase_id
 ),
-nodes AS (SELECT DISTINCT tree, node, feature, threshold, left_child, right_child, value FROM forest_nodes),
+raw_nodes AS (SELECT DISTINCT tree, node, feature, threshold, left_child, right_child, value FROM forest_nodes),
+nodes AS (
+  SELECT n.tree, n.node, n.feature, n.threshold, n.value,
+         CASE WHEN l.node IS NOT NULL AND r.node IS NOT NULL THEN n.left_child END AS left_child,
+         CASE WHEN l.node IS NOT NULL AND r.node IS NOT NULL THEN n.right_child END AS right_child
+  FROM raw_nodes n
+  LEFT JOIN raw_nodes l ON l.tree = n.tree AND l.node = n.left_child
+  LEFT JOIN raw_nodes r ON r.tree = n.tree AND r.node = n.right_child
+),
 walk AS (
   SELECT f.purchase_id, n.tree, n.node, CAST(NULL AS VARCHAR) AS feature, 0.0::DOUBLE AS credit
   FROM feats f JOIN nodes n ON n.node = 0

@@ -140,3 +140,23 @@ def test_two_pass_quantiles_match_sorting(spark):
         values = [x for gg, x in rows if gg == g]
         for i, p in enumerate(probs):
             assert got[g][f"q{i}"] == pytest.approx(exact_quantiles_local(values, p), rel=1e-12, abs=1e-12)
+
+
+def test_malformed_nodes_end_the_path(spark):
+    rows = [
+        (0, 0, "age", 40.0, 1, 2, 0.5, 100.0, 0.5),
+        (0, 1, "purchase_value", None, 3, 4, 0.75, 50.0, 0.3),
+        (0, 2, "hour_of_day", 12.0, 5, 9, 0.25, 50.0, 0.3),
+        (0, 3, None, None, None, None, 0.9, 20.0, 0.1),
+        (0, 4, None, None, None, None, 0.6, 30.0, 0.4),
+        (0, 5, None, None, None, None, 0.1, 10.0, 0.1),
+    ]
+    f = forest.Forest.from_nodes(spark.createDataFrame(rows, FOREST_NODES_SCHEMA))
+    data = spark.createDataFrame(
+        [(1, 1.0, 10.0, 30.0, 3.0), (2, 1.0, 10.0, 50.0, 3.0)],
+        "purchase_id long, time_since_signup_hours double, purchase_value double, age double, hour_of_day double",
+    )
+    got = {r["purchase_id"]: r["probability"] for r in forest.forest_scores(data, f).collect()}
+    # Row 1: age <= 40, then a missing threshold sends it right (node 4). Row 2: node 2
+    # names a child (9) that does not exist, so node 2 is a leaf.
+    assert got == {1: pytest.approx(0.6), 2: pytest.approx(0.25)}
