@@ -8,7 +8,9 @@ seen. Weights are learned online, over the training tokens in turn, with an occu
 count left out so that unseen tokens are judged as they will be. A last table refines the
 mixed prediction by how often it came true.
 
-A token's probability does not depend on its neighbours, so every distinct token is scored
+The model spells tokens it has never seen as readily as known ones. A known token also gets
+its share of the training tokens; the two are weighted by how often new tokens turn up. A
+token's probability does not depend on its neighbours, so every distinct token is scored
 once. Counts are summed over the whole corpus, and the slots have a fixed size. Tokens that
 make up at least 1 / ``COMMON`` of the corpus (so at most that many) are sent to all tasks;
 the others are joined, and none of them can be a hot key.
@@ -200,8 +202,10 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text: s
     probability by smoothed token counts) and ``score`` (by the model)."""
     docs = df.select(F.col(id_col).alias("id"), F.col(text).alias("text"), training.alias("training"))
     words = stored(vocabulary(docs), "vocabulary")
-    sums = words.agg(F.sum("times").alias("n"), F.sum("all").alias("all"), F.count(F.when(F.col("times") > 0, 1)).alias("v")).first()
+    sums = words.agg(F.sum("times").alias("n"), F.sum("all").alias("all"), F.count(F.when(F.col("times") > 0, 1)).alias("v"), F.count(F.when(F.col("times") == 1, 1)).alias("once")).first()
     total, distinct = sums["n"] or 0, sums["v"]
+    # Tokens seen once are as common as new ones will be (Good and Turing).
+    new = (sums["once"] + 1) / (total + 2)
     mixer = train_mixer(words)
     shared, weights, came_true = mixer.shared, mixer.weights, mixer.came_true
     below = math.log10(total + 0.5 * (distinct + 1))
@@ -211,7 +215,7 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text: s
         for b in batches:
             for s in range(0, len(b), TOKENS_PER_BATCH):
                 part = b.iloc[s : s + TOKENS_PER_BATCH]
-                yield part[["token", "times", "all"]].assign(base=np.log10(part["times"] + 0.5) - below, score=model.log10(part["bytes"].tolist()))
+                yield part[["token", "times", "all"]].assign(base=np.log10(part["times"] + 0.5) - below, score=np.log10((1 - new) * part["times"] / max(total, 1) + new * 10 ** np.maximum(model.log10(part["bytes"].tolist()), -290)))
 
     scored = stored(words.mapInPandas(score, "token long, times long, all long, base double, score double"), "token-scores")
     often = (sums["all"] or 0) / COMMON
