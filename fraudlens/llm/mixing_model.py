@@ -1,7 +1,7 @@
 """Score texts with a bit-level language model: logistic mixing of hashed contexts.
 
 A token is spelled as its bytes and an end mark. Each bit is predicted from several contexts
-(the last two bytes, the last four, the whole token so far), each hashed to a slot
+(the last byte, the last three, the last five), each hashed to a slot
 that counts zeros and ones. The predictions are mixed in the logistic domain. Which weights
 mix them depends on the bit's place in its byte and on how often the longest context was
 seen. Weights are learned online, over the training tokens in turn, with an occurrence's own
@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from fraudlens.llm.store import stored
 from fraudlens.llm.words import chunks, mix, span_hashes, utf8, word_spans
 
-ORDERS = (2, 4, None)
-SLOT_BITS = 22
+ORDERS = (1, 3, 5)
+SLOT_BITS = 20
 # Steps of how often the longest context was seen; each has its own weights.
 SEEN = (0.5, 1.5, 4, 16, 64, 512, 8192)
 GATES = 8 * (len(SEEN) + 1)
@@ -41,8 +41,8 @@ BINS = 32
 COMMON = 1 << 20
 END_MARK = 0x20
 RATE = 0.3
-# Weights before learning, per step of SEEN: the longest context alone once it was seen a few times.
-START = np.array([[0.2, 0.8, 0.0], [0.2, 0.7, 0.2], [0.0, 0.2, 0.8], *[[0.0, 0.0, 1.0]] * 5])
+# Weights before learning, per step of SEEN.
+START = np.array([[0.3, 0.7, 0.0], *[[0.1, 0.4, 0.5]] * len(SEEN)])
 # Tasks that count contexts side by side; each returns one table of fixed size.
 TABLE_TASKS = 8
 # Slots per row of a table on its way to be summed.
@@ -57,7 +57,7 @@ def token_bits(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     raw = np.frombuffer(bytes([END_MARK]).join([*tokens, b""]), np.uint8)
     starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
     place, at = np.repeat(np.arange(len(tokens)), sizes), np.arange(len(raw))
-    contexts = np.stack([span_hashes(raw, starts if n is None else np.maximum(starts, at - n), at) + np.uint64(k) for k, n in enumerate(ORDERS)])
+    contexts = np.stack([span_hashes(raw, np.maximum(starts, at - n), at) + np.uint64(k) for k, n in enumerate(ORDERS)])
     return place, raw, contexts
 
 
