@@ -190,7 +190,7 @@ def train_mixer(words: DataFrame) -> BitMixer:
 
     # Every task returns a few thousand numbers, summed here position by position.
     n, weights, came_true = 0, np.zeros(GATES * len(ORDERS)), np.zeros(GATES * BINS * 2)
-    for r in learned.coalesce(4 * TABLE_TASKS).mapInPandas(learn, "n long, weights array<double>, came_true array<double>").toLocalIterator():
+    for r in learned.coalesce(4 * TABLE_TASKS).mapInPandas(learn, "n long, weights array<double>, came_true array<double>").collect():
         n, weights, came_true = n + r["n"], weights + np.array(r["weights"]), came_true + np.array(r["came_true"])
     mixer = BitMixer(counts.value, weights.reshape(GATES, -1) / n if n else None, came_true.reshape(GATES, BINS, 2))
     mixer.shared = counts
