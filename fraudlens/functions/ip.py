@@ -9,9 +9,9 @@ MAX_IPV4 = 4294967295
 
 # A dotted quad of four decimal octets without leading zeros ("0" itself is allowed).
 _OCTET = r"(0|[1-9][0-9]{0,2})"
-DOTTED_QUAD = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+DOTTED_QUAD = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 # A plain number: digits, optionally followed by a decimal fraction.
-DECIMAL_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def ip_to_int(col: Column, strict: bool = False) -> Column:
@@ -22,7 +22,7 @@ def ip_to_int(col: Column, strict: bool = False) -> Column:
     fraction, gives its integer part when that is at most 2^32 - 1; with ``strict`` a
     fraction makes the value malformed instead.
     """
-    octets = [F.regexp_extract(col, DOTTED_QUAD, i).cast("bigint") for i in range(1, 5)]
+    octets = [F.regexp_extract(col, DOTTED_QUAD, i).try_cast("bigint") for i in range(1, 5)]
     quad_ok = F.coalesce(col.rlike(DOTTED_QUAD), F.lit(False))
     for o in octets:
         quad_ok = quad_ok & (o <= 255)
@@ -30,7 +30,7 @@ def ip_to_int(col: Column, strict: bool = False) -> Column:
         F.shiftleft(octets[0], 24) + F.shiftleft(octets[1], 16) + F.shiftleft(octets[2], 8) + octets[3]
     )
 
-    number_pattern = r"^[0-9]+$" if strict else DECIMAL_NUMBER
+    number_pattern = r"^[0-9]+\z" if strict else DECIMAL_NUMBER
     int_part = F.regexp_replace(F.regexp_extract(col, r"^([0-9]+)", 1), r"^0+(?=[0-9])", "")
     number_value = F.when(F.length(int_part) <= 10, int_part.try_cast("bigint"))
     number_ok = F.coalesce(col.rlike(number_pattern), F.lit(False))

@@ -177,31 +177,20 @@ class PurchaseFeatures:
     def fit(self, df: DataFrame) -> "PurchaseFeatures":
         """Three jobs: exact medians, one aggregate for moments and modes, the levels.
 
-        The scaler is fitted on median-imputed values, whose mean and variance follow
-        from the non-null sums and the number of nulls, so no second numeric pass runs.
+        The scaler is fitted on median-imputed values. A column without spread is divided by 1.
         """
         medians = column_medians(df, self.numeric)
-        aggs = [F.count(F.lit(1)).alias("_n")]
+        aggs = []
         for c in self.numeric:
-            x = F.col(c).cast("double")
-            aggs += [
-                F.count(x).alias(f"cnt_{c}"),
-                F.sum(x).alias(f"sum_{c}"),
-                F.sum(x * x).alias(f"sq_{c}"),
-            ]
+            x = F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double"))
+            aggs += [F.avg(x).alias(f"mean_{c}"), F.stddev_pop(x).alias(f"std_{c}")]
         aggs += [F.mode(c, True).alias(f"mode_{c}") for c in self.categorical]
         row = df.agg(*aggs).first()
-        n = row["_n"]
         self.median = MedianImputer(self.numeric, medians)
         self.scaler = StandardScaler(self.numeric)
         for c in self.numeric:
-            med, k = medians[c], n - row[f"cnt_{c}"]
-            total = (row[f"sum_{c}"] or 0.0) + k * (med or 0.0)
-            squares = (row[f"sq_{c}"] or 0.0) + k * (med or 0.0) ** 2
-            mean = total / n if n else None
-            var = max(squares / n - mean * mean, 0.0) if n else None
-            self.scaler.means[c] = mean
-            self.scaler.stds[c] = var ** 0.5 if var else 1.0
+            self.scaler.means[c] = row[f"mean_{c}"]
+            self.scaler.stds[c] = row[f"std_{c}"] or 1.0
         self.mode = ModeImputer(self.categorical, {c: row[f"mode_{c}"] for c in self.categorical})
         # Imputing with the mode adds no new level, so the levels are the non-null values.
         self.encoder = OneHotEncoder(self.categorical).fit(df)

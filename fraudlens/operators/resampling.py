@@ -94,7 +94,13 @@ def nearest_neighbours(rows: DataFrame, label: str, id_col: str, features: str,
 
     first = pairs(pts, F.sequence(F.col("_cell") - 1, F.col("_cell") + 1), None)
     if not exact:
-        best = first
+        # Rows with fewer than k neighbours nearby search their whole class.
+        enough = first.groupBy(label, "_rank").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= k).drop("_c")
+        alone = pts.join(enough, [label, "_rank"], "left_anti").withColumn("_rad", F.col("_hi") - F.col("_lo"))
+        cells = F.floor(F.col("_rad") / F.col("_w"))
+        wide = pairs(alone, F.sequence(F.col("_cell") - cells - 1, F.col("_cell") + cells + 1), F.col("_rad"))
+        near = first.join(enough, [label, "_rank"], "left_semi")
+        best = near.unionByName(wide.select(*near.columns))
     else:
         bound = first.groupBy(label, "_rank").agg(F.count(F.lit(1)).alias("_c"), F.max("_d").alias("_r"))
         # Rows with fewer than k first-pass candidates search their whole class.

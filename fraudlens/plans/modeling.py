@@ -48,7 +48,8 @@ def split_and_fold(rows: DataFrame, max_rows: int = MAX_ROWS, k: int = 5) -> Dat
     """
     spark = rows.sparkSession
     shared_dir(spark)
-    capped = sampling.stratified_downsample(rows, "label", "row_id", max_rows)
+    # Stored once, so the counts of the split and the folds don't repeat the work before it.
+    capped = sampling.stratified_downsample(rows, "label", "row_id", max_rows).checkpoint(eager=True)
     split = sampling.stratified_split(capped, "label", "row_id")
     train = sampling.stratified_folds(split.filter(F.col("split") == "train"), "label", "row_id", k)
     test = split.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))

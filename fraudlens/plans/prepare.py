@@ -95,9 +95,9 @@ def run(spark: SparkSession, raw_dir: str, processed_dir: str, reports_dir: str,
     features = spark.read.parquet(features_path)
     cards = spark.read.parquet(cards_path)
 
-    write_csv_report(profile.class_balance(enriched, "class").select("label", "share"),
+    write_csv_report(profile.class_balance(enriched, "class", "purchases"),
                      f"{reports_dir}/fraud_class_distribution")
-    write_csv_report(profile.class_balance(cards, "Class").select("label", "share"),
+    write_csv_report(profile.class_balance(cards, "Class", "cards"),
                      f"{reports_dir}/creditcard_class_distribution")
     smote_shares = smote_balance(enriched)
     smote_path = f"{reports_dir}/smote_class_distribution"

@@ -641,12 +641,18 @@ def load_raw_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The prepare stage's profile report as (metric, key, value) rows."""
+    """The prepare stage's profile report as (metric, key, value) rows, also written as one
+    JSON document under the shared folder."""
     from fraudlens.plans import prepare
+    from fraudlens.session import scratch_path
+    from fraudlens.sources.sinks import write_text
 
     enriched = _enriched(spark, root)
     cards = _read(spark, root, "card_transactions")
-    return prepare.profile_rows(enriched, users.user_features(enriched), cards, prepare.smote_balance(enriched))
+    path = scratch_path(spark, "profile-summary")
+    rows = prepare.profile_rows(enriched, users.user_features(enriched), cards, prepare.smote_balance(enriched)).checkpoint(eager=True)
+    write_text(spark, f"{path}.json", prepare.profile_document(rows))
+    return rows
 
 
 def prepare_job(spark: SparkSession, root: str) -> DataFrame:

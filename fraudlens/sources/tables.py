@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Row ids that a table may lack; they are null then.
+ROW_IDS = {"purchase_id", "card_tx_id"}
+
 PURCHASES_SCHEMA = T.StructType(
     [
         T.StructField("purchase_id", T.LongType()),
@@ -104,9 +107,16 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     path = table_path(root, name, fmt)
     schema = SCHEMAS[name]
     if fmt == "csv":
+        # Columns are bound by the names in the header, in any order. Exports carry no row ids.
+        header = spark.read.option("header", True).csv(path).columns
+        missing = [f.name for f in schema if f.name not in header and f.name not in ROW_IDS]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        declared = {f.name: f.dataType for f in schema}
+        found = T.StructType([T.StructField(c, declared.get(c, T.StringType())) for c in header])
         # Padding is data here (it is normalised later), so the reader keeps it.
-        return (
-            spark.read.schema(schema)
+        rows = (
+            spark.read.schema(found)
             .option("header", True)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
@@ -114,6 +124,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
             .option("nullValue", null_value)
             .csv(path)
         )
+        return rows.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
     return spark.read.schema(schema).parquet(path)
 
 
