@@ -80,7 +80,7 @@ def judge(df: DataFrame, labels: DataFrame, levels: list[str], id_col: str = "do
     measured = stored(df.select(id_col, *[F.col(c).cast("string").alias(s) for c, s in zip(levels, sites)], *[c.alias(n) for n, c in measures.items()]), "text-measures")
     evidence = fit_evidence(measured, labels, list(measures), id_col, label)
     scored = measured.select(id_col, *sites, evidence.alias("evidence")).withColumn("_p", 1 / (1 + F.exp(-F.col("evidence"))))
-    overall = scored.agg((F.sum("_p") + 1).alias("good"), (F.count(F.lit(1)) + 2).alias("n")).first()
+    overall = scored.agg((F.coalesce(F.sum("_p"), F.lit(0.0)) + 1).alias("good"), (F.count(F.lit(1)) + 2).alias("n")).first()
     mean = overall["good"] / overall["n"]
     prior, above = F.lit(mean), []
     for i, site in enumerate(sites):
