@@ -2,7 +2,7 @@
 
 A rule is a regular expression over a text's lower-cased words, with the keyword it needs, a
 priority and a label. Texts without any keyword are never searched, and a text is searched
-only for the rules whose keyword it has. Every match becomes a detection with its first word
+only for the rules whose keyword, and the phrase around it, it has. Every match becomes a detection with its first word
 and its length. A detection that lies inside another one of the same or a better priority is
 suppressed, so "gnu lesser general public license" is no "general public license" as well.
 
@@ -21,8 +21,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word: digits, ASCII letters of either case and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words hold digits, ASCII letters of either case and all characters beyond ASCII; these part them.
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 # Phrases counted at every place, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -92,12 +93,13 @@ LICENSES = [
     ("openrail", "openrail", "(?:bigscience |creativeml )?openrail(?: m)?"),
 ]
 
-# Phrases around a licence name ({}), the most telling first, and how sure each makes us.
+# Phrases around a licence name ({}), the most telling first, text that each always has, and how sure it makes us.
 FORMS = [
-    ("spdx license identifier {}(?: only| or later)?", 1.0),
-    ("(?:is|are|was|be)? ?(?:dual )?(?:licensed|released|distributed|published|provided|available) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?", 0.95),
-    ("(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?", 0.9),
-    ("(?:the )?{} licen[sc]e", 0.8),
+    ("spdx license identifier {}(?: only| or later)?", " identifier ", 1.0),
+    ("(?:is|are|was|be)? ?(?:dual )?(?:licensed|released|distributed|published|provided|available) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?", " under ", 0.95),
+    ("subject to (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?", " subject to ", 0.9),
+    ("(?:governed|covered) by (?:the )?(?:terms of )?(?:the )?{}(?: licen[sc]e)?", "ed by ", 0.9),
+    ("(?:the )?{} licen[sc]e", " licen", 0.8),
 ]
 
 # Rules for statements that name no licence: label, keyword and pattern.
@@ -112,10 +114,16 @@ GENERAL = [
 ]
 
 
-def default_rules() -> list[tuple[str, str, str, int, float]]:
-    """(label, keyword, pattern, priority, confidence) of all built-in rules, best priority first."""
-    named = [(label, keyword, form.format(name), priority, sure) for priority, (form, sure) in enumerate(FORMS) for label, keyword, name in LICENSES]
-    return named + [(label, keyword, pattern, len(FORMS), sure) for label, keyword, pattern, sure in GENERAL]
+def default_rules() -> list[tuple[str, str, str, str, int, float]]:
+    """(label, keyword, other text that a match always has, pattern, priority, confidence) of all built-in rules, best priority first."""
+    named = [(label, keyword, always, form.format(name), priority, sure) for priority, (form, always, sure) in enumerate(FORMS) for label, keyword, name in LICENSES]
+    return named + [(label, keyword, " ", pattern, len(FORMS), sure) for label, keyword, pattern, sure in GENERAL]
+
+
+def word_line(text: Column) -> Column:
+    """The lower-cased words of a text with one space before, between and after them."""
+    plain = F.translate(F.concat(F.lit(" "), text, F.lit(" ")), UPPER + BETWEEN, UPPER.lower() + " " * len(BETWEEN))
+    return F.regexp_replace(plain, " {2,}", " ")
 
 
 def _places(words: Column, pattern: Column) -> Column:
@@ -124,11 +132,15 @@ def _places(words: Column, pattern: Column) -> Column:
     between = F.split(words, pattern, -1)
     found = F.regexp_extract_all(words, pattern, F.lit(0))
     none = F.array().cast("array<struct<start:int,length:int>>")
-    step = lambda a, m: F.struct(
-        F.concat(a["out"], F.array(F.struct((a["at"] + count(F.get(between, F.size(a["out"])))).cast("int").alias("start"), (count(m) + 1).cast("int").alias("length")))).alias("out"),
-        (a["at"] + count(F.get(between, F.size(a["out"]))) + count(m)).cast("int").alias("at"),
-    )
-    return F.when(F.size(found) == 0, none).otherwise(F.aggregate(found, F.struct(none.alias("out"), F.lit(-1).alias("at")), step, lambda a: a["out"]))
+    # Each match with the text before it, so that neither search is repeated for every match.
+    pairs = F.filter(F.zip_with(between, found, lambda b, m: F.struct(b.alias("before"), m.alias("match"))), lambda p: p["match"].isNotNull())
+
+    def step(a: Column, p: Column) -> Column:
+        start = a["at"] + count(p["before"])
+        place = F.struct(start.cast("int").alias("start"), (count(p["match"]) + 1).cast("int").alias("length"))
+        return F.struct(F.concat(a["out"], F.array(place)).alias("out"), (start + count(p["match"])).cast("int").alias("at"))
+
+    return F.when(F.size(found) == 0, none).otherwise(F.aggregate(pairs, F.struct(none.alias("out"), F.lit(-1).alias("at")), step, lambda a: a["out"]))
 
 
 def _bounded(pattern: str) -> str:
@@ -136,7 +148,7 @@ def _bounded(pattern: str) -> str:
     return f"(?<= )(?:{pattern})(?= )"
 
 
-def find_licenses(df: DataFrame, text: str = "text", rules: list[tuple[str, str, str, int, float]] | None = None, phrases: dict[str, str] | None = None) -> DataFrame:
+def find_licenses(df: DataFrame, text: str = "text", rules: list[tuple[str, str, str, str, int, float]] | None = None, phrases: dict[str, str] | None = None) -> DataFrame:
     """Add to every row ``n_words``, ``phrases`` and ``detections``.
 
     ``phrases`` has a struct (start, length, label) for every place of a phrase, and
@@ -146,25 +158,28 @@ def find_licenses(df: DataFrame, text: str = "text", rules: list[tuple[str, str,
     rules, phrases = rules or default_rules(), phrases or PHRASES
     t = F.coalesce(F.col(text), F.lit(""))
     keywords = sorted({r[1] for r in rules})
-    hint = rf"(?i)(?<![A-Za-z0-9])(?:{'|'.join(sorted({*keywords, *(p.split()[-1] for p in phrases)}))})(?![A-Za-z0-9])"
-    lower = F.translate(t, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.when(t.rlike(hint), F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), " "), F.lit(" ")))
-    table = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(f" {k} ").alias("keyword"), F.lit(_bounded(p)).alias("pattern"), F.lit(n).alias("priority"), F.lit(c).alias("confidence")) for a, k, p, n, c in rules])
+    hint = f" (?:{'|'.join(sorted({*keywords, *(p.split()[-1] for p in phrases)}))}) "
+    entry = lambda a, x, p, n, c: F.struct(F.lit(a).alias("label"), F.lit(x).alias("always"), F.lit(_bounded(p)).alias("pattern"), F.lit(n).alias("priority"), F.lit(c).alias("confidence"))
+    table = F.array(*[F.struct(F.lit(f" {k} ").alias("keyword"), F.array(*[entry(a, *rest) for a, own, *rest in rules if own == k]).alias("rules")) for k in keywords])
     w = F.col("_words")
 
     def matches(r: Column) -> Column:
         return F.transform(_places(w, r["pattern"]), lambda m: F.struct(m["start"].alias("start"), (-m["length"]).alias("less"), r["priority"].alias("priority"), r["label"].alias("label"), r["confidence"].alias("confidence")))
 
-    kept = df.withColumn("n_words", F.regexp_count(t, F.lit(WORD)).cast("long")).withColumn("_words", words)
+    line = F.col("_line")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    kept = df.withColumn("_line", word_line(t))
+    kept = kept.withColumn("n_words", (spaces - 1).cast("long")).withColumn("_words", F.when(line.rlike(hint), line)).drop("_line")
 
     def labelled(pattern: str, label: str) -> Column:
         return F.transform(_places(w, F.lit(_bounded(pattern))), lambda m: F.struct(m["start"].alias("start"), m["length"].alias("length"), F.lit(label).alias("label")))
 
     base = F.concat(*[labelled(p, a) for p, a in phrases.items()])
     kept = kept.withColumn("phrases", F.when(w.isNull(), F.array().cast("array<struct<start:int,length:int,label:string>>")).otherwise(base))
+    named = F.flatten(F.transform(F.filter(table, lambda k: F.contains(w, k["keyword"])), lambda k: k["rules"]))
     # Sorted by start and then by length, what may hold a match stands close before it: no match
     # is longer than a few words, and only a few rules match at one place.
-    found = F.array_sort(F.flatten(F.transform(F.filter(table, lambda r: F.contains(w, r["keyword"])), matches)))
+    found = F.array_sort(F.flatten(F.transform(F.filter(named, lambda r: F.contains(w, r["always"])), matches)))
     kept = kept.withColumn("_found", F.when(w.isNotNull(), found))
     near = lambda i: F.slice(F.col("_found"), F.greatest(i - 62, F.lit(1)), F.lit(127))
     holds = lambda e, d: (e["start"] <= d["start"]) & (e["start"] - e["less"] >= d["start"] - d["less"]) & (e["priority"] <= d["priority"]) & (
