@@ -152,15 +152,20 @@ class OneHotEncoder:
     def dense(self) -> Column:
         """The one-hot block as an array of 0.0/1.0 of length ``size``.
 
-        The row's slots are computed once and folded into a zero array, so the work per
-        row is (number of columns) x ``size`` comparisons.
+        Each column's block is the zeros before its slot, a one and the zeros after it.
         """
-        zeros = F.array_repeat(F.lit(0.0), F.lit(self.size)) if self.size else F.array().cast("array<double>")
-        return F.aggregate(
-            self.slots(),
-            zeros,
-            lambda acc, slot: F.transform(acc, lambda x, i: F.when(i == slot, F.lit(1.0)).otherwise(x)),
-        )
+        def zeros(n) -> Column:
+            return F.array_repeat(F.lit(0.0), n)
+
+        blocks, base = [], 0
+        for c, slot in self.slot_of().items():
+            n = len(self.levels[c])
+            if n:
+                before = slot - F.lit(base)
+                one = F.concat(zeros(before), F.array(F.lit(1.0)), zeros(F.lit(n - 1) - before))
+                blocks.append(F.when(slot.isNull(), zeros(F.lit(n))).otherwise(one))
+            base += n
+        return F.concat(*blocks) if blocks else F.array().cast("array<double>")
 
 
 @dataclass

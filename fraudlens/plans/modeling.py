@@ -2,8 +2,8 @@
 
 For each dataset the training set is capped to the row budget with exact class
 proportions, split 80/20 with exact per-class test counts, and the train rows are put
-in five class-balanced folds. The capped, labelled table is checkpointed to the shared
-folder once, which cuts its lineage; every fit after that reads it.
+in five class-balanced folds. The capped, labelled table is stored in the shared folder
+once; every fit after that reads it.
 
 Logistic regression is cross-validated and then fitted on the train split. The forest
 settings are chosen by mean cross-validated average precision over the candidates, on
@@ -15,20 +15,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.operators import metrics, models, sampling, training
-from fraudlens.session import shared_dir
+from fraudlens.session import stored
 
 MAX_ROWS = 60_000
 
-COMPARISON_COLUMNS = [
-    "dataset", "model", "tn", "fp", "fn", "tp", "positive_support", "negative_support", "f1", "average_precision",
-    "f1_mean", "f1_std", "ap_mean", "ap_std", "params",
-]
-
-
 def modelling_rows(purchases_enriched: DataFrame | None = None, cards: DataFrame | None = None) -> dict[str, DataFrame]:
     """Training sets with ``row_id`` and ``label`` columns, keyed by dataset."""
     out = {}
@@ -42,38 +36,54 @@ def modelling_rows(purchases_enriched: DataFrame | None = None, cards: DataFrame
 
 
 def split_and_fold(rows: DataFrame, max_rows: int = MAX_ROWS, k: int = 5) -> DataFrame:
-    """Cap, split and fold one training set; checkpointed to the shared folder.
+    """Cap, split and fold one training set; stored in the shared folder.
 
     Adds ``split`` ('train' or 'test') and ``fold`` (0..k-1 for train rows, null for test).
     """
-    spark = rows.sparkSession
-    shared_dir(spark)
-    # Stored once, so the counts of the split and the folds don't repeat the work before it.
-    capped = sampling.stratified_downsample(rows, "label", "row_id", max_rows).checkpoint(eager=True)
+    # Stored before and after, so no count repeats the work behind the training set.
+    capped = stored(sampling.stratified_downsample(stored(rows, "training-set"), "label", "row_id", max_rows), "capped")
     split = sampling.stratified_split(capped, "label", "row_id")
     train = sampling.stratified_folds(split.filter(F.col("split") == "train"), "label", "row_id", k)
     test = split.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
-    return train.unionByName(test).checkpoint(eager=True)
+    return stored(train.unionByName(test), "folded")
 
 
-def select_forest(dataset: str, folded_train: DataFrame,
-                  candidates: tuple[models.ForestParams, ...] = models.FOREST_CANDIDATES):
-    """Cross-validate each candidate; the highest mean AP wins, the first on a tie.
+METRICS = ["tn", "fp", "fn", "tp", "positive_support", "negative_support", "f1", "average_precision"]
 
-    Returns (winner, its mean CV average precision, its per-fold rows).
-    """
-    best = None
-    for params in candidates:
-        cv = models.cross_validate(dataset, folded_train, "forest", params)
-        ap = cv.agg(F.avg("average_precision")).first()[0]
-        if best is None or ap > best[1]:
-            best = (params, ap, cv)
+
+def cross_validated(folded: dict[str, DataFrame], settings: list[models.Setting]) -> dict[models.Setting, Row]:
+    """Mean and deviation over the folds of each setting, all fitted in one pool."""
+    keys = ["dataset", "model", "params"]
+    found = {tuple(r[k] for k in keys): r for r in metrics.cv_summary(models.cross_validate(settings, folded), keys).collect()}
+    return {s: found[s.dataset, s.model, s.describe()] for s in settings}
+
+
+def forest_settings(folded: dict[str, DataFrame], candidates: tuple[models.ForestParams, ...]) -> list[models.Setting]:
+    """Every candidate forest of every dataset, the largest training sets first."""
+    return [models.Setting(d, "forest", p) for d in sorted(folded, reverse=True) for p in candidates]
+
+
+def best_forests(summary: dict[models.Setting, Row]) -> dict[str, models.Setting]:
+    """Per dataset the forest of highest mean average precision, the first on a tie."""
+    best: dict[str, models.Setting] = {}
+    for s, r in summary.items():
+        if s.model == "forest" and (s.dataset not in best or r["ap_mean"] > summary[best[s.dataset]]["ap_mean"]):
+            best[s.dataset] = s
     return best
 
 
-def _summary(cv: DataFrame) -> dict:
-    r = metrics.cv_summary(cv, ["dataset"]).first()
-    return {k: r[k] for k in ("f1_mean", "f1_std", "ap_mean", "ap_std")}
+SELECTED_SCHEMA = "dataset string, n_trees int, max_depth int, min_leaf int, cv_ap_mean double"
+
+
+def select_forest(folded: dict[str, DataFrame],
+                  candidates: tuple[models.ForestParams, ...] = models.FOREST_CANDIDATES) -> tuple[DataFrame, DataFrame]:
+    """The forest settings of highest mean cross-validated average precision per dataset, and the
+    test metrics of each chosen forest, refitted on the whole train split."""
+    summary = cross_validated(folded, forest_settings(folded, candidates))
+    best = best_forests(summary)
+    rows = [(d, s.params.n_trees, s.params.max_depth, s.params.min_leaf, float(summary[s]["ap_mean"])) for d, s in best.items()]
+    chosen = next(iter(folded.values())).sparkSession.createDataFrame(rows, SELECTED_SCHEMA)
+    return chosen, models.fit_and_evaluate(folded, [(s, None) for s in best.values()])
 
 
 COMPARISON_SCHEMA = (
@@ -83,50 +93,23 @@ COMPARISON_SCHEMA = (
 )
 
 
-def compare_dataset(dataset: str, folded: DataFrame,
-                    candidates: tuple[models.ForestParams, ...] = models.FOREST_CANDIDATES):
-    """Holdout metrics, CV summary and settings of both models for one dataset.
+def model_comparison(folded: dict[str, DataFrame],
+                     candidates: tuple[models.ForestParams, ...] = models.FOREST_CANDIDATES) -> DataFrame:
+    """Holdout metrics, CV summary and settings of both models for each dataset.
 
-    Returns (comparison rows, selected forest row) as small local tables. Every model
-    is evaluated as soon as it is fitted and then released.
+    All candidates are cross-validated side by side; then the logistic regression and the best
+    forest of each dataset are refitted on its whole train split and scored on the test split.
     """
-    spark = folded.sparkSession
-    train = folded.filter(F.col("split") == "train")
-    test = folded.filter(F.col("split") == "test")
-
-    lr_cv = _summary(models.cross_validate(dataset, train, "logreg"))
-    lr_test = models.evaluate_chain(models.fit_chain(dataset, train, "logreg"), test)
-
-    params, ap_mean, rf_cv_rows = select_forest(dataset, train, candidates)
-    rf_cv = _summary(rf_cv_rows)
-    rf_test = models.evaluate_chain(models.fit_chain(dataset, train, "forest", params), test)
-
-    rows = []
-    for name, hold, cv, p in (("logreg", lr_test, lr_cv, None), ("forest", rf_test, rf_cv, params)):
-        rows.append((
-            dataset, name, hold["tn"], hold["fp"], hold["fn"], hold["tp"], hold["positive_support"],
-            hold["negative_support"], float(hold["f1"]), float(hold["average_precision"]),
-            cv["f1_mean"], cv["f1_std"], cv["ap_mean"], cv["ap_std"], None if p is None else p.describe(),
-        ))
-    comparison = spark.createDataFrame(rows, COMPARISON_SCHEMA)
-    selected = spark.createDataFrame(
-        [(dataset, params.n_trees, params.max_depth, params.min_leaf, float(ap_mean))],
-        "dataset string, n_trees int, max_depth int, min_leaf int, cv_ap_mean double",
-    )
-    return comparison, selected
-
-
-def model_comparison(folded: dict[str, DataFrame],
-                     candidates: tuple[models.ForestParams, ...] = models.FOREST_CANDIDATES) -> tuple[DataFrame, DataFrame]:
-    comps, sels = [], []
-    for dataset, df in folded.items():
-        c, s = compare_dataset(dataset, df, candidates)
-        comps.append(c)
-        sels.append(s)
-    comparison, selected = comps[0], sels[0]
-    for c, s in zip(comps[1:], sels[1:]):
-        comparison, selected = comparison.unionByName(c), selected.unionByName(s)
-    return comparison, selected
+    linear = [models.Setting(d, "logreg") for d in folded]
+    summary = cross_validated(folded, forest_settings(folded, candidates) + linear)
+    chosen = [*best_forests(summary).values(), *linear]
+    held = {(r["dataset"], r["model"]): r for r in models.fit_and_evaluate(folded, [(s, None) for s in chosen]).collect()}
+    rows = [
+        (s.dataset, s.model, *[held[s.dataset, s.model][m] for m in METRICS],
+         *[summary[s][c] for c in ("f1_mean", "f1_std", "ap_mean", "ap_std")], s.describe())
+        for s in chosen
+    ]
+    return next(iter(folded.values())).sparkSession.createDataFrame(rows, COMPARISON_SCHEMA)
 
 
 def metrics_document(comparison: DataFrame) -> str:
@@ -165,6 +148,6 @@ def run(spark: SparkSession, processed_dir: str, reports_dir: str) -> DataFrame:
     require_paths(spark, paths)
     rows = modelling_rows(spark.read.parquet(paths["enriched_purchases"]), spark.read.parquet(paths["card_transactions"]))
     folded = {k: split_and_fold(v) for k, v in rows.items()}
-    comparison, _ = model_comparison(folded)
+    comparison = model_comparison(folded)
     write_text(spark, f"{reports_dir}/model_metrics.json", metrics_document(comparison))
     return comparison

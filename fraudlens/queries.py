@@ -568,31 +568,20 @@ def score_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset, model and fold: F1 and average precision of the refitted chain."""
-    out = None
-    for dataset, folded in _folded(spark, root).items():
-        train = folded.filter(F.col("split") == "train")
-        for model in ("logreg", "forest"):
-            cv = models.cross_validate(dataset, train, model)
-            out = cv if out is None else out.unionByName(cv)
-    return out
+    settings = [models.Setting(d, m) for m in ("forest", "logreg") for d in ("purchases", "cards")]
+    cv = models.cross_validate(settings, _folded(spark, root))
+    return cv.select("dataset", "model", "fold", "f1", "average_precision")
 
 
 def select_forest(spark: SparkSession, root: str) -> DataFrame:
     """Chosen forest settings per dataset by mean cross-validated average precision."""
-    rows = []
-    for dataset, folded in _folded(spark, root).items():
-        train = folded.filter(F.col("split") == "train")
-        params, ap, _ = modeling.select_forest(dataset, train)
-        # The winner is refitted on the whole train split, as the modelling stage does.
-        models.fit_chain(dataset, train, "forest", params)
-        rows.append((dataset, params.n_trees, params.max_depth, params.min_leaf, float(ap)))
-    return spark.createDataFrame(rows, "dataset string, n_trees int, max_depth int, min_leaf int, cv_ap_mean double")
+    chosen, _ = modeling.select_forest(_folded(spark, root))
+    return chosen
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Holdout metrics, CV summary and settings of both models on both datasets."""
-    comparison, _ = modeling.model_comparison(_folded(spark, root))
-    return comparison
+    return modeling.model_comparison(_folded(spark, root))
 
 
 # ---------------------------------------------------------------- oversampling

@@ -61,7 +61,7 @@ def test_forest_finds_planted_feature_and_export_reproduces_it(spark):
 def test_cross_validation_scores_every_fold(spark):
     df, _, _ = made_up_rows(spark)
     folded = df.withColumn("fold", (F.col("row_id") % 5).cast("int"))
-    cv = models.cross_validate("cards_like", folded, "logreg").collect()
+    cv = models.cross_validate([models.Setting("cards_like", "logreg")], {"cards_like": folded}).collect()
     assert sorted(r["fold"] for r in cv) == [0, 1, 2, 3, 4]
     assert all(0 <= r["f1"] <= 1 and 0 <= r["average_precision"] <= 1 for r in cv)
 

@@ -48,7 +48,7 @@ def test_split_counts_follow_the_class_shares(folded):
 
 def test_model_comparison_rows(spark, folded):
     small = (models.ForestParams(10, 4, 1), models.ForestParams(10, 6, 3))
-    comparison, selected = modeling.model_comparison(folded, small)
+    comparison, (selected, holdout) = modeling.model_comparison(folded, small), modeling.select_forest(folded, small)
     rows = comparison.collect()
     assert sorted((r["dataset"], r["model"]) for r in rows) == [
         ("cards", "forest"), ("cards", "logreg"), ("purchases", "forest"), ("purchases", "logreg")]
@@ -60,6 +60,8 @@ def test_model_comparison_rows(spark, folded):
         assert (r["params"] is None) == (r["model"] == "logreg")
     chosen = {r["dataset"]: (r["n_trees"], r["max_depth"], r["min_leaf"]) for r in selected.collect()}
     assert all(v in {(10, 4, 1), (10, 6, 3)} for v in chosen.values())
+    assert {(r["dataset"], r["average_precision"]) for r in holdout.collect()} == {
+        (r["dataset"], r["average_precision"]) for r in rows if r["model"] == "forest"}
     doc = json.loads(modeling.metrics_document(comparison))
     assert set(doc) == {"cards", "purchases"} and "confusion_matrix" in doc["cards"]["logreg"]["test"]
 
