@@ -8,7 +8,8 @@ probabilities.
 
 Forests from MLlib have too many nodes to compile into expressions, so attributions
 are computed batch-wise: the node arrays are broadcast and each Arrow batch of rows
-walks all trees level by level in NumPy. Along the path each step credits
+walks all trees level by level in NumPy. Larger forests are broadcast some trees at a
+time, and each pass adds its trees' share to the stored rows. Along the path each step credits
 ``value(child) - value(node)`` to the split feature; credits are averaged over trees,
 so the mean root value plus the contributions equals the forest probability.
 """
@@ -19,14 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fraudlens.session import scratch_path
+from fraudlens.session import scratch_path, stored
 
-# Largest node table sent to every executor (about 40 bytes per node in the arrays).
-MAX_BROADCAST_NODES = 5_000_000
+# Nodes sent to every executor at once (about 40 bytes per node in the arrays).
+BROADCAST_NODES = 5_000_000
 
 
 def mllib_forest_nodes(spark: SparkSession, model) -> DataFrame:
@@ -67,7 +68,13 @@ class NodeArrays:
         index = {t: i for i, t in enumerate(trees)}
         ti = nodes["tree"].map(index).to_numpy()
         ni = nodes["node"].to_numpy()
-        split = nodes["feature_index"].notna().to_numpy()
+        known = np.zeros(shape, dtype=bool)
+        known[ti, ni] = True
+        children = nodes[["left_child", "right_child"]].fillna(-1).to_numpy().astype(np.int64)
+        inside = ((children >= 0) & (children < width)).all(axis=1)
+        at = np.clip(children, 0, width - 1)
+        # A node lacking a feature or a child is a leaf.
+        split = nodes["feature_index"].notna().to_numpy() & inside & known[ti, at[:, 0]] & known[ti, at[:, 1]]
         self.feature[ti[split], ni[split]] = nodes["feature_index"].to_numpy()[split].astype(np.int64)
         self.threshold[ti[split], ni[split]] = nodes["threshold"].to_numpy()[split]
         self.left[ti[split], ni[split]] = nodes["left_child"].to_numpy()[split].astype(np.int64)
@@ -98,47 +105,51 @@ class NodeArrays:
         return contrib / self.n_trees, prob / self.n_trees
 
 
-def forest_attributions(rows: DataFrame, nodes: DataFrame, id_col: str, names: list[str],
-                        features: str = "features") -> DataFrame:
-    """Long form (id, slot, feature, value, contribution) plus each row's probability.
+def path_credits(rows: DataFrame, nodes: DataFrame, features: str = "features",
+                 broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+    """Add ``credits`` (the contribution of each position of ``features``) and ``probability``.
 
-    The node table is a fitted model; its size is checked, then it is collected once
-    and broadcast as dense arrays.
+    ``nodes`` is a fitted model; at most ``broadcast_nodes`` of it (or one tree) are collected and
+    broadcast at a time.
     """
-    spark = rows.sparkSession
-    n_nodes = nodes.count()
-    if n_nodes > MAX_BROADCAST_NODES:
-        raise ValueError(f"forest has {n_nodes} nodes; at most {MAX_BROADCAST_NODES} are broadcast")
-    arrays = spark.sparkContext.broadcast(NodeArrays(nodes.toPandas()))
-    schema = T.StructType(
-        [
-            T.StructField(id_col, rows.schema[id_col].dataType),
-            T.StructField("slot", T.IntegerType()),
-            T.StructField("feature", T.StringType()),
-            T.StructField("value", T.DoubleType()),
-            T.StructField("contribution", T.DoubleType()),
-            T.StructField("probability", T.DoubleType()),
-        ]
-    )
-    feature_names = list(names)
-
-    def attribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forest = arrays.value
-        for b in batches:
-            if b.empty:
-                continue
-            x = np.vstack(b[features].to_numpy())
-            contrib, prob = forest.attribute(x)
-            n, p = x.shape
-            yield pd.DataFrame(
-                {
-                    id_col: np.repeat(b[id_col].to_numpy(), p),
-                    "slot": np.tile(np.arange(p, dtype=np.int32), n),
-                    "feature": np.tile(np.array(feature_names, dtype=object), n),
-                    "value": x.reshape(-1),
-                    "contribution": contrib.reshape(-1),
-                    "probability": np.repeat(prob, p),
-                }
-            )
-
-    return rows.select(id_col, features).mapInPandas(attribute, schema)
+    sizes = {r["tree"]: r["count"] for r in nodes.groupBy("tree").count().orderBy("tree").collect()}
+    groups: list[list[int]] = []
+    room = 0
+    for tree, size in sizes.items():
+        if not groups or size > room:
+            groups.append([])
+            room = broadcast_nodes
+        groups[-1].append(tree)
+        room -= size
+    found = rows.withColumns({
+        "credits": F.transform(features, lambda x: F.lit(0.0)), "probability": F.lit(0.0)})
+    for i, trees in enumerate(groups):
+        arrays = rows.sparkSession.sparkContext.broadcast(NodeArrays(nodes.filter(F.col("tree").isin(trees)).toPandas()))
+        share = len(trees) / len(sizes)
+
+        def add(batches: Iterator[pa.RecordBatch], arrays=arrays, share=share) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                if not b.num_rows:
+                    continue
+                x, before = (b.column(c).flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1) for c in (features, "credits"))
+                contrib, prob = arrays.value.attribute(x)
+                total = (before + contrib * share).reshape(-1)
+                ends = pa.array(np.arange(b.num_rows + 1, dtype=np.int32) * x.shape[1])
+                new = {"credits": pa.ListArray.from_arrays(ends, pa.array(total)),
+                       "probability": pa.array(b.column("probability").to_numpy() + prob * share)}
+                yield pa.RecordBatch.from_arrays([new.get(n, b.column(n)) for n in b.schema.names], b.schema.names)
+
+        found = found.mapInArrow(add, found.schema)
+        if i + 1 < len(groups):
+            found = stored(found, "credits")
+    return found
+
+
+def forest_attributions(rows: DataFrame, nodes: DataFrame, id_col: str, names: list[str], features: str = "features",
+                        broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+    """Long form (id, slot, feature, value, contribution) plus each row's probability."""
+    found = path_credits(rows.select(id_col, F.col(features).alias("value")), nodes, "value", broadcast_nodes)
+    listed = found.withColumnRenamed("credits", "contribution").withColumn("feature", F.array(*map(F.lit, names)))
+    return listed.select(
+        id_col, "probability", F.posexplode(F.arrays_zip("feature", "value", "contribution")).alias("slot", "of")
+    ).select(id_col, "slot", "of.feature", "of.value", "of.contribution", "probability")

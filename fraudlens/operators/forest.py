@@ -4,10 +4,10 @@ A node table has one row per (tree, node): the split feature and threshold (go l
 when ``feature <= threshold``), the two children, the node's class-1 value, its
 training weight and its Gini impurity; leaves have no feature. A node lacking a
 feature or a child (or whose child is not in its tree) is treated as a leaf, and a
-missing threshold sends rows right. The table is a fitted
-model, so it is collected to the driver once (its size is checked) and compiled into
-column expressions: each tree becomes one nested ``CASE`` that Spark evaluates inside
-whole-stage code generation, with no Python per row and no join of rows with nodes.
+missing threshold sends rows right. The table is a fitted model. A small one is
+collected to the driver and compiled into column expressions: each tree becomes one nested
+``CASE`` that Spark evaluates inside whole-stage code generation, with no Python per row
+and no join of rows with nodes. A larger one is walked in Arrow batches, with the same results.
 
 Attributions follow the decision path: each step from a node to the child taken
 credits ``value(child) - value(node)`` to the node's split feature; a feature's
@@ -22,10 +22,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.operators.explain import path_credits
+
 # Features of the stored purchase forest, in report order.
 FOREST_FEATURES = ["time_since_signup_hours", "purchase_value", "age", "hour_of_day"]
 
-# Node tables above this size are not compiled into expressions.
+# Node tables above this size are walked in batches; expressions of that size compile slowly.
 MAX_EXPRESSION_NODES = 20_000
 
 
@@ -56,11 +58,11 @@ class Forest:
         self._paths = {t: self._leaf_paths(nodes) for t, nodes in self.trees.items()}
 
     @classmethod
-    def from_nodes(cls, nodes: DataFrame, max_nodes: int = MAX_EXPRESSION_NODES) -> "Forest":
+    def from_nodes(cls, nodes: DataFrame, max_nodes: int = MAX_EXPRESSION_NODES) -> "Forest | LargeForest":
         distinct = nodes.select("tree", "node", "feature", "threshold", "left_child", "right_child", "value").distinct()
         rows = distinct.limit(max_nodes + 1).collect()
         if len(rows) > max_nodes:
-            raise ValueError(f"forest has more than {max_nodes} nodes; too large to compile into expressions")
+            return LargeForest(distinct)
         trees: dict[int, dict[int, Node]] = {}
         for r in rows:
             trees.setdefault(r["tree"], {})[r["node"]] = Node(
@@ -130,13 +132,42 @@ class Forest:
             [self._lookup_sql(t, {leaf: c.get(feature, 0.0) for leaf, c in self._paths[t].items()}) for t in self.trees]
         )
 
-    def with_leaves(self, df: DataFrame) -> DataFrame:
-        return df.withColumns(self.leaf_columns())
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``probability``."""
+        return rows.withColumns(self.leaf_columns()).select(*rows.columns, self.probability().alias("probability"))
+
+    def attributed(self, rows: DataFrame, features: list[str]) -> DataFrame:
+        """Add ``c__<feature>`` for each feature, and ``probability``."""
+        return rows.withColumns(self.leaf_columns()).select(
+            *rows.columns, *[self.contribution(f).alias(f"c__{f}") for f in features], self.probability().alias("probability"))
 
     def base_value(self) -> float:
         return sum(t[0].value for t in self.trees.values()) / self.n_trees
 
 
+class LargeForest:
+    """A forest of any size, walked by batches of rows; used like ``Forest``."""
+
+    def __init__(self, nodes: DataFrame):
+        self.nodes = nodes
+
+    def attributed(self, rows: DataFrame, features: list[str]) -> DataFrame:
+        # Split features are columns of the rows, so there are few.
+        split_on = [r[0] for r in self.nodes.select("feature").filter("feature is not null").distinct().collect()]
+        places = {f: i for i, f in enumerate(dict.fromkeys([*features, *sorted(split_on)]))}
+        index = F.create_map(*[F.lit(x) for pair in places.items() for x in pair])[F.col("feature")]
+        found = path_credits(
+            rows.withColumn("_x", F.array(*[F.col(f).cast("double") for f in places])),
+            self.nodes.withColumn("feature_index", F.when(F.col("feature").isNotNull(), index)), "_x")
+        return found.select(*rows.columns, *[F.col("credits")[places[f]].alias(f"c__{f}") for f in features], "probability")
+
+    def scored(self, rows: DataFrame) -> DataFrame:
+        return self.attributed(rows, []).select(*rows.columns, "probability")
+
+    def base_value(self) -> float:
+        return self.nodes.filter("node = 0").agg(F.avg("value")).first()[0]
+
+
 def scoring_rows(clean: DataFrame, id_col: str = "purchase_id", features: list[str] = FOREST_FEATURES) -> DataFrame:
     """One row per id having all features; disagreeing copies resolve to the lowest
     feature tuple."""
@@ -145,22 +176,16 @@ def scoring_rows(clean: DataFrame, id_col: str = "purchase_id", features: list[s
     return complete.groupBy(id_col).agg(best).select(id_col, *[F.col(f"_f.{f}").alias(f) for f in features])
 
 
-def forest_scores(rows: DataFrame, forest: Forest, id_col: str = "purchase_id") -> DataFrame:
-    p = forest.probability()
-    return forest.with_leaves(rows).select(
-        id_col, p.alias("probability"), F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction")
+def forest_scores(rows: DataFrame, forest: Forest | LargeForest, id_col: str = "purchase_id") -> DataFrame:
+    return forest.scored(rows).select(
+        id_col, "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int").alias("prediction")
     )
 
 
-def attributions_wide(rows: DataFrame, forest: Forest, id_col: str = "purchase_id",
+def attributions_wide(rows: DataFrame, forest: Forest | LargeForest, id_col: str = "purchase_id",
                       features: list[str] = FOREST_FEATURES) -> DataFrame:
     """One row per id: feature values, contributions and the probability."""
-    return forest.with_leaves(rows).select(
-        id_col,
-        *features,
-        *[forest.contribution(f).alias(f"c__{f}") for f in features],
-        forest.probability().alias("probability"),
-    )
+    return forest.attributed(rows.select(id_col, *features), features)
 
 
 def attributions_long(wide: DataFrame, id_col: str = "purchase_id", features: list[str] = FOREST_FEATURES) -> DataFrame:

@@ -2,9 +2,9 @@
 
 For each dataset the forest is trained on the train split and scored on the test
 split. The report holds its F1 and average precision, the top features by impurity
-decrease and by mean absolute path attribution over the explanation sample (at most
-4,000 test rows, always including one true positive, false positive and false negative
-example), and each example's prediction, probability, label and top contributors.
+decrease and by mean absolute path attribution over all test rows, the base value that
+contributions add up from, and the prediction, probability, label and top contributors of
+one true positive, one false positive and one false negative.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators import explain, metrics, models
 from fraudlens.plans import modeling
+from fraudlens.session import stored
 
-SAMPLE_ROWS = 4_000
 TOP_FEATURES = 10
 TOP_CONTRIBUTORS = 5
 
@@ -34,22 +34,23 @@ def explain_dataset(dataset: str, folded: DataFrame, params: models.ForestParams
     train = folded.filter(F.col("split") == "train")
     test = folded.filter(F.col("split") == "test")
     chain = models.fit_chain(dataset, train, "forest", params)
-    scored = chain.score(test).withColumn("model", F.lit("forest")).cache()
+    scored = stored(chain.score(test).withColumn("model", F.lit("forest")), "scored")
+    nodes = stored(explain.mllib_forest_nodes(spark, chain.model), "forest-nodes")
+    base_value = nodes.filter("node = 0").agg(F.avg("value")).first()[0]
 
     quality = metrics.evaluate(scored, ["model"]).first()
     importances = chain.model.featureImportances.toArray().tolist()
     ranked_imp = sorted(zip(chain.names, importances), key=lambda t: (-t[1], t[0]))[:TOP_FEATURES]
     head = [(dataset, "metric", "f1", None, None, float(quality["f1"]), None),
-            (dataset, "metric", "average_precision", None, None, float(quality["average_precision"]), None)]
+            (dataset, "metric", "average_precision", None, None, float(quality["average_precision"]), None),
+            (dataset, "metric", "base_value", None, None, float(base_value), None)]
     head += [(dataset, "feature_importance", None, i + 1, n, float(v), None) for i, (n, v) in enumerate(ranked_imp)]
     fixed = spark.createDataFrame(head, REPORT_SCHEMA)
 
     distinct_scored = scored.dropDuplicates(["row_id"])
     picks = metrics.pick_examples(distinct_scored, "model", "row_id")
-    sample = metrics.explanation_sample(distinct_scored, picks, "model", "row_id", SAMPLE_ROWS)
-    rows = chain.prepare(test).dropDuplicates(["row_id"]).join(sample.select("row_id"), "row_id")
-    nodes = explain.mllib_forest_nodes(spark, chain.model)
-    attributions = explain.forest_attributions(rows, nodes, "row_id", chain.names).cache()
+    rows = chain.prepare(test).dropDuplicates(["row_id"])
+    attributions = stored(explain.forest_attributions(rows, nodes, "row_id", chain.names), "attributions")
 
     mean_abs = attributions.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("v"))
     w = Window.orderBy(F.desc("v"), F.asc("feature"))
@@ -118,6 +119,6 @@ def run(spark: SparkSession, processed_dir: str, reports_dir: str) -> DataFrame:
     require_paths(spark, paths)
     rows = modeling.modelling_rows(spark.read.parquet(paths["enriched_purchases"]), spark.read.parquet(paths["card_transactions"]))
     folded = {k: modeling.split_and_fold(v) for k, v in rows.items()}
-    report = explanation_report(folded).cache()
+    report = stored(explanation_report(folded), "explanations")
     write_text(spark, f"{reports_dir}/explanations.json", report_document(report))
     return report

@@ -160,3 +160,37 @@ def test_malformed_nodes_end_the_path(spark):
     # Row 1: age <= 40, then a missing threshold sends it right (node 4). Row 2: node 2
     # names a child (9) that does not exist, so node 2 is a leaf.
     assert got == {1: pytest.approx(0.6), 2: pytest.approx(0.25)}
+
+
+def test_a_large_forest_is_walked_to_the_same_results(spark):
+    """A made-up forest of over 20,000 nodes: full trees of depth 10 splitting at node-dependent places."""
+    def tree(t):
+        for n in range(2047):
+            inner = n < 1023
+            yield (t, n, forest.FOREST_FEATURES[(n + t) % 4] if inner else None, float((n * 37 + t) % 100) if inner else None,
+                   2 * n + 1 if inner else None, 2 * n + 2 if inner else None, ((n * 31 + t) % 97) / 97, 1.0, 0.0)
+
+    nodes = spark.createDataFrame([r for t in range(11) for r in tree(t)], FOREST_NODES_SCHEMA)
+    rows = spark.range(60).select(
+        F.col("id").alias("purchase_id"), *[(F.col("id") * k % 100).cast("double").alias(f) for k, f in zip((7, 13, 29, 41), forest.FOREST_FEATURES)])
+    large = forest.Forest.from_nodes(nodes)
+    assert isinstance(large, forest.LargeForest)
+    got = forest.attributions_wide(rows, large).orderBy("purchase_id").toPandas()
+    credits = got[[f"c__{f}" for f in forest.FOREST_FEATURES]].sum(axis=1)
+    assert abs(large.base_value() + credits - got["probability"]).max() < 1e-12
+    few = nodes.filter("tree < 2")
+    compiled = forest.attributions_wide(rows, forest.Forest.from_nodes(few)).orderBy("purchase_id").toPandas()
+    walked = forest.attributions_wide(rows, forest.LargeForest(few)).orderBy("purchase_id").toPandas()
+    assert abs(compiled - walked).max().max() < 1e-12
+
+
+def test_trees_broadcast_in_groups_add_up(spark):
+    from fraudlens.operators.explain import path_credits
+
+    nodes = spark.createDataFrame(
+        [(t, n, 0 if n == 0 else None, float(t), 1 if n == 0 else None, 2 if n == 0 else None, v) for t in range(5) for n, v in enumerate((0.5, 0.0, 1.0))],
+        "tree int, node int, feature_index int, threshold double, left_child int, right_child int, value double")
+    rows = spark.createDataFrame([(i, [float(i)]) for i in range(6)], "id int, features array<double>")
+    found = {r["id"]: r for r in path_credits(rows, nodes, broadcast_nodes=6).collect()}
+    assert [round(found[i]["probability"], 9) for i in range(6)] == [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+    assert all(abs(0.5 + r["credits"][0] - r["probability"]) < 1e-12 for r in found.values())
