@@ -10,12 +10,17 @@ so no single task sorts a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.joins import join_on_keys
+from fraudlens.operators.quantiles import value_bucket
 
-SCORE_BUCKETS = 1024
+
+def score_bucket(score: Column) -> Column:
+    """A monotone bucket of a score, narrow near 0 and near 1, where most scores lie."""
+    middle = F.lit(2) * value_bucket(F.lit(0.5))
+    return F.when(score <= 0.5, value_bucket(score)).otherwise(middle - value_bucket(F.lit(1.0) - score))
 
 
 def confusion_counts(df: DataFrame, keys: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -39,19 +44,17 @@ def f1_column(tp: str = "tp", fp: str = "fp", fn: str = "fn") -> F.Column:
 
 
 def average_precision(
-    df: DataFrame, keys: list[str], label: str = "label", score: str = "probability", buckets: int = SCORE_BUCKETS
+    df: DataFrame, keys: list[str], label: str = "label", score: str = "probability"
 ) -> DataFrame:
     """Sum over distinct scores s (descending) of (recall step) * precision at s.
 
-    Tied scores form one step. 0 when a group has no positives. Scores are expected in
-    [0, 1]; values outside are clamped into the first or last bucket, which only
-    affects how the work is split, not the result.
+    Tied scores form one step. 0 when a group has no positives.
     """
     per_score = df.groupBy(*keys, score).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("long")).alias("_pos")
     )
-    bucket = F.least(F.greatest(F.floor((F.lit(1.0) - F.col(score)) * buckets), F.lit(0)), F.lit(buckets - 1))
-    per_score = per_score.withColumn("_sb", bucket.cast("int"))
+    # Negated, so that ascending buckets hold descending scores.
+    per_score = per_score.withColumn("_sb", -score_bucket(F.col(score).cast("double")))
     bucket_tot = per_score.groupBy(*keys, "_sb").agg(F.sum("_n").alias("_bn"), F.sum("_pos").alias("_bpos"))
     before = Window.partitionBy(*keys).orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
     bucket_off = bucket_tot.select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.quantiles import exact_quantiles
+from fraudlens.session import stored
 
 
 def class_balance(df: DataFrame, label_col: str, dataset: str | None = None) -> DataFrame:
@@ -81,6 +82,10 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Bandwidths beyond which a Gaussian kernel is less than 1e-17 of its peak.
+KERNEL_REACH = 9.0
+
+
 def density_by_class(
     df: DataFrame, value_col: str, label_col: str = "class", points: int = 200, cut: float = 3.0
 ) -> DataFrame:
@@ -88,13 +93,16 @@ def density_by_class(
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule with the sample standard deviation);
     the grid runs from ``min - cut*h`` to ``max + cut*h``. Classes with fewer than two
-    values or zero spread give no rows. Each value adds its kernel to every grid point
-    of its class through a generated row that is summed right away (partial
-    aggregation), so no grid is joined against the data.
+    values or zero spread give no rows. Each value adds its kernel to the grid points within
+    ``KERNEL_REACH`` bandwidths; further away it is below a double's precision. The rows
+    generated for that are summed right away (partial aggregation), and the larger the
+    table, the narrower the bandwidth and the fewer they are.
     """
     vals = df.select(F.col(label_col).alias("class"), F.col(value_col).cast("double").alias("v")).filter(
         F.col("v").isNotNull() & ~F.isnan("v")
     )
+    # Stored, as the statistics and the kernels both read the values.
+    vals = stored(vals, "density-values")
     stats = (
         vals.groupBy("class")
         .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi"))
@@ -105,17 +113,19 @@ def density_by_class(
     )
     # One row per class: its size is the number of labels.
     per_class = F.broadcast(stats.select("class", "h", "x0", "step"))
-    grid = vals.join(per_class, "class").select(
-        "class", "v", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
+    reach, from_start = F.lit(KERNEL_REACH) * F.col("h"), F.col("v") - F.col("x0")
+    first = F.greatest(F.floor((from_start - reach) / F.col("step")).cast("int"), F.lit(0))
+    last = F.least(F.ceil((from_start + reach) / F.col("step")).cast("int"), F.lit(points - 1))
+    near = vals.join(per_class, "class").select("class", "v", "h", "x0", "step", F.explode(F.sequence(first, last)).alias("point"))
     z = (F.col("x0") + F.col("point") * F.col("step") - F.col("v")) / F.col("h")
-    sums = grid.groupBy("class", "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("ksum"))
+    sums = near.groupBy("class", "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("ksum"))
     norm = 1.0 / math.sqrt(2 * math.pi)
-    return sums.join(F.broadcast(stats.select("class", "n", "h", "x0", "step")), "class").select(
+    grid = stats.select("class", "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    return grid.join(sums, ["class", "point"], "left").select(
         F.col("class").cast("int"),
         F.col("point").cast("int"),
         (F.col("x0") + F.col("point") * F.col("step")).alias("x"),
-        (F.col("ksum") * norm / (F.col("n") * F.col("h"))).alias("density"),
+        (F.coalesce("ksum", F.lit(0.0)) * norm / (F.col("n") * F.col("h"))).alias("density"),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions import utc_date
+from fraudlens.operators.quantiles import exact_quantiles
 
 USER_FEATURE_COLUMNS = [
     "user_id",
@@ -97,10 +98,9 @@ def activity_aggregates() -> list[F.Column]:
 
 
 def value_aggregates() -> list[F.Column]:
-    """Mean, interpolated median and total value; mean signup lag and purchase hour."""
+    """Mean and total value; mean signup lag and purchase hour."""
     return [
         F.avg("purchase_value").alias("avg_purchase_value"),
-        F.median("purchase_value").alias("median_purchase_value"),
         F.coalesce(F.sum("purchase_value"), F.lit(0.0)).alias("total_purchase_value"),
         F.avg("time_since_signup_hours").alias("avg_time_since_signup_hours"),
         F.avg("hour_of_day").alias("avg_hour"),
@@ -145,8 +145,16 @@ def user_activity(clean: DataFrame) -> DataFrame:
     return clean.groupBy("user_id").agg(*activity_aggregates())
 
 
+def with_median_value(per_user: DataFrame, clean: DataFrame) -> DataFrame:
+    """Add each user's interpolated median purchase value, found without holding all values of a
+    user in one task."""
+    medians = exact_quantiles(clean, ["user_id"], "purchase_value", [0.5], ["median_purchase_value"])
+    return per_user.join(medians, "user_id", "left")
+
+
 def user_value_stats(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("user_id").agg(*value_aggregates())
+    return with_median_value(clean.groupBy("user_id").agg(*value_aggregates()), clean).select(
+        "user_id", "avg_purchase_value", "median_purchase_value", "total_purchase_value", "avg_time_since_signup_hours", "avg_hour")
 
 
 def user_source_shares(clean: DataFrame) -> DataFrame:
@@ -199,7 +207,7 @@ def user_features(clean: DataFrame, bucket_seconds: int = GAP_BUCKET_SECONDS) ->
         *distinct_count_aggregates(),
         velocity_aggregate(),
     )
-    return agg.withColumns(purchase_rate_columns()).select(*USER_FEATURE_COLUMNS)
+    return with_median_value(agg, clean).withColumns(purchase_rate_columns()).select(*USER_FEATURE_COLUMNS)
 
 
 def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:

@@ -35,14 +35,20 @@ def modelling_rows(purchases_enriched: DataFrame | None = None, cards: DataFrame
     return out
 
 
+def capped(rows: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """At most ``max_rows`` rows in class proportion, stored in the shared folder.
+
+    Stored before and after, so no count repeats the work behind the training set.
+    """
+    return stored(sampling.stratified_downsample(stored(rows, "training-set"), "label", "row_id", max_rows), "capped")
+
+
 def split_and_fold(rows: DataFrame, max_rows: int = MAX_ROWS, k: int = 5) -> DataFrame:
     """Cap, split and fold one training set; stored in the shared folder.
 
     Adds ``split`` ('train' or 'test') and ``fold`` (0..k-1 for train rows, null for test).
     """
-    # Stored before and after, so no count repeats the work behind the training set.
-    capped = stored(sampling.stratified_downsample(stored(rows, "training-set"), "label", "row_id", max_rows), "capped")
-    split = sampling.stratified_split(capped, "label", "row_id")
+    split = sampling.stratified_split(capped(rows, max_rows), "label", "row_id")
     train = sampling.stratified_folds(split.filter(F.col("split") == "train"), "label", "row_id", k)
     test = split.filter(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
     return stored(train.unionByName(test), "folded")

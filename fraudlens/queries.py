@@ -24,7 +24,7 @@ from fraudlens.operators import (
     users,
 )
 from fraudlens.plans import modeling
-from fraudlens.session import use_utc
+from fraudlens.session import stored, use_utc
 from fraudlens.sources import read_table
 
 
@@ -183,7 +183,7 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def user_value_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean, median and total value, mean signup lag and mean hour per user."""
-    return users.user_value_stats(_clean(spark, root))
+    return users.user_value_stats(stored(_clean(spark, root), "clean"))
 
 
 def user_source_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +222,7 @@ def user_features(spark: SparkSession, root: str) -> DataFrame:
     Built from the clean rows: geolocation adds columns but changes no row and no
     feature, so the IP join is not needed here.
     """
-    return users.user_features(_clean(spark, root))
+    return users.user_features(stored(_clean(spark, root), "clean"))
 
 
 # Purchases before this instant (or without a time) form the stored table; the rest is
@@ -255,7 +255,7 @@ def capped_sample(spark: SparkSession, root: str, n: int = 50_000) -> DataFrame:
 
 def _purchase_set(spark: SparkSession, root: str) -> DataFrame:
     """The purchase training set, persisted: fitting reads it several times."""
-    return training.purchase_training_set(_enriched(spark, root)).persist()
+    return stored(training.purchase_training_set(_enriched(spark, root)), "training-set")
 
 
 def _card_set(spark: SparkSession, root: str) -> DataFrame:
@@ -268,11 +268,11 @@ def _labelled(dataset: str, df: DataFrame, id_col: str, label_col: str) -> DataF
 
 def _capped_sets(spark: SparkSession, root: str, max_rows: int = 60_000) -> dict[str, DataFrame]:
     """Both training sets as (dataset, row_id, label), capped to the row budget."""
-    p = _labelled("purchases", _purchase_set(spark, root), "purchase_id", "class")
+    p = _labelled("purchases", purchase_training_set(spark, root), "purchase_id", "class")
     c = _labelled("cards", _card_set(spark, root), "card_tx_id", "Class")
     return {
-        "purchases": sampling.stratified_downsample(p, "label", "row_id", max_rows).persist(),
-        "cards": sampling.stratified_downsample(c, "label", "row_id", max_rows).persist(),
+        "purchases": modeling.capped(p, max_rows),
+        "cards": modeling.capped(c, max_rows),
     }
 
 
@@ -313,7 +313,7 @@ def background_sample(spark: SparkSession, root: str, size: int = 2_000) -> Data
 
 def purchase_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Purchase modelling columns, complete rows only."""
-    return _purchase_set(spark, root)
+    return training.purchase_training_set(_enriched(spark, root))
 
 
 def card_training_set(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +453,7 @@ def gini_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """Numeric purchase features with nulls replaced by medians fitted on all rows."""
-    enriched = _enriched(spark, root).persist()
+    enriched = stored(_enriched(spark, root), "enriched")
     imputer = encoding.MedianImputer(list(training.PURCHASE_NUMERIC)).fit(enriched)
     return imputer.transform(enriched).select("purchase_id", *training.PURCHASE_NUMERIC)
 
@@ -467,7 +467,7 @@ def standard_scale(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, root: str) -> DataFrame:
     """Categorical purchase features with nulls replaced by the fitted mode."""
-    enriched = _enriched(spark, root).persist()
+    enriched = stored(_enriched(spark, root), "enriched")
     imputer = encoding.ModeImputer(list(training.PURCHASE_CATEGORICAL)).fit(enriched)
     return imputer.transform(enriched).select("purchase_id", *training.PURCHASE_CATEGORICAL)
 
@@ -504,7 +504,7 @@ def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def dummy_encode(spark: SparkSession, root: str) -> DataFrame:
     """Three numerics and the dummy names of source, device and browser per purchase."""
-    enriched = _enriched(spark, root).persist()
+    enriched = stored(_enriched(spark, root), "enriched")
     return enriched.select(
         "purchase_id", "class", "time_since_signup_hours", "hour_of_day", "purchase_value",
         encoding.dummy_encode(enriched).alias("dummies"),

@@ -194,3 +194,10 @@ def test_trees_broadcast_in_groups_add_up(spark):
     found = {r["id"]: r for r in path_credits(rows, nodes, broadcast_nodes=6).collect()}
     assert [round(found[i]["probability"], 9) for i in range(6)] == [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
     assert all(abs(0.5 + r["credits"][0] - r["probability"]) < 1e-12 for r in found.values())
+
+
+def test_score_buckets_keep_the_order_and_split_crowded_ends(spark):
+    scores = sorted([0.0, 1e-12, 1e-6, 1.1e-6, 1e-3, 0.25, 0.5, 0.500001, 0.75, 0.999, 1 - 1e-6, 1 - 1e-9, 1.0])
+    df = spark.createDataFrame([(x,) for x in scores], "s double")
+    buckets = [r[1] for r in df.select("s", metrics.score_bucket(F.col("s"))).orderBy("s").collect()]
+    assert buckets == sorted(buckets) and len(set(buckets)) >= len(scores) - 1
