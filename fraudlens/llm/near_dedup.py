@@ -5,13 +5,15 @@ minwise tokens. In each of ``TREES`` independent trees, texts branch by one minw
 after the other, along the path chosen for the tree, until a node is small. Texts in a small
 node are compared exhaustively by their sketches. Two texts of similarity s share a node of
 depth d in one tree with probability s^d, so a pair at 0.85 is missed by all trees once in a
-hundred thousand times at depth 3.
+hundred thousand times at depth 3. Texts whose nodes are still large at the depth where
+misses stay that rare are a crowd: the trees link most of them, and ``open_links`` finds every
+link that is left between them.
 
 What is alike by its sketches forms clusters, a superset of the links. Only there are texts
 read again, and a link is confirmed on the full sets. Comparing stops between texts that are
 already connected, so a group of n near copies yields n - 1 links, not n^2, and no link that
 would join two groups is left out. A cluster too large for one task is confirmed within the
-nodes of the trees instead.
+nodes of the trees first, and then counts as a crowd.
 
 Texts with fewer words than a shingle have one shingle of all their words; texts without words
 have none and are linked with nothing. Null texts count as empty.
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.components import components
+from fraudlens.llm.open_links import open_links
 from fraudlens.llm.store import stored
 from fraudlens.llm.words import chunks, mix, span_hashes, utf8, word_spans
 
@@ -37,6 +40,8 @@ TREES = 12
 DEPTH = 8
 TOKENS = TREES * DEPTH
 NODE = 2048
+# How often all trees together may miss a pair before its texts are compared without chance.
+MISSED = 2e-5
 # Rows that a task compares together, on average.
 TASK_ROWS = 20_000
 # How far sketches may underrate a pair: four standard deviations at a similarity of 0.85.
@@ -159,12 +164,15 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, id_col: st
     # Branch the texts of every tree until all nodes are small.
     paths = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), F.xxhash64(F.lit(t), F.substring("sketch", t * DEPTH * 4 + 1, 4)).alias("node")) for t in range(TREES)]))
     rows = texts.select("id", "sketch", paths.alias("p")).select("id", "p.tree", "p.node", F.expr(f"substring(sketch, p.tree * {DEPTH * 4} + 1, {DEPTH * 4})").alias("path"))
-    nodes, depth = None, 1
+    sure = max((d for d in range(1, DEPTH + 1) if (1 - (percent / 100) ** d) ** TREES < MISSED), default=1)
+    nodes, crowd, depth = None, None, 1
     while True:
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         counted = stored(rows.join(sizes, "node"), "tree-nodes")
         last = depth == DEPTH
         small = counted.filter(F.col("n") <= NODE).select("id", "node")
+        if depth == sure:
+            crowd = counted.filter(F.col("n") > NODE).select("id")
         if last:
             # Texts alike in every token of a path: deal them out around their first ones.
             large = counted.filter(F.col("n") > NODE)
@@ -210,6 +218,12 @@ def near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, id_col: st
 
     wanted = docs.join(places, "id")
     linked = components(_in_tasks(wanted, "place", places.count(), confirm, 2 * NODE), "confirmed")
+    crowd = large.select("id") if crowd is None else crowd.union(large.select("id"))
+    if not crowd.isEmpty():
+        group = F.coalesce("component", "id").alias("group")
+        crowded = docs.join(crowd.distinct(), "id").join(linked.withColumnRenamed("vertex", "id"), "id", "left").select("id", group, "text")
+        left = open_links(stored(crowded, "crowd"), lambda texts: shingle_sets(texts, words), percent, _in_tasks)
+        linked = components(linked.toDF("a", "b").union(left), "all-links")
     found = known.join(linked.withColumnRenamed("vertex", "first"), "first", "left")
     component = F.coalesce("component", "first")
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))

@@ -90,6 +90,21 @@ def test_near_copies_match_brute_force(docs, none, words, percent):
     assert near_duplicates(none, words, percent).count() == 0
 
 
+def test_every_edited_copy_is_linked_to_its_original(spark):
+    # Made-up copies: three changed words keep a copy at 109 / 127 of the original, four make it 106 / 130;
+    # two copies share less. Only the original, which is not the first text, holds them together.
+    r, original = np.random.default_rng(1), WORDS[:120]
+    rows = [(7000, " ".join(original))]
+    for i in range(5600):
+        copy = list(original)
+        for k, at in enumerate(r.permutation(29)[: 4 if i % 56 == 0 else 3]):
+            copy[4 * at + 2] = f"n{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    found = {x["doc_id"]: x["component_id"] for x in near_duplicates(df, 3, 85).collect()}
+    assert found == {i: i if i % 56 == 0 else 1 for i, _ in rows[1:]} | {7000: 1}
+
+
 def test_packing_leaves_no_gap_and_keeps_every_id(docs, none):
     from tokenizers import Tokenizer
 
