@@ -215,7 +215,11 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text: s
         for b in batches:
             for s in range(0, len(b), TOKENS_PER_BATCH):
                 part = b.iloc[s : s + TOKENS_PER_BATCH]
-                yield part[["token", "times", "all"]].assign(base=np.log10(part["times"] + 0.5) - below, score=np.log10((1 - new) * part["times"] / max(total, 1) + new * 10 ** np.maximum(model.log10(part["bytes"].tolist()), -290)))
+                with np.errstate(divide="ignore"):
+                    known = np.log((1 - new) * part["times"].to_numpy() / max(total, 1))
+                # Added as logarithms: a long token's probability is too small for a float.
+                spelled = math.log(new) + model.log10(part["bytes"].tolist()) * math.log(10)
+                yield part[["token", "times", "all"]].assign(base=np.log10(part["times"] + 0.5) - below, score=np.logaddexp(known, spelled) / math.log(10))
 
     scored = stored(words.mapInPandas(score, "token long, times long, all long, base double, score double"), "token-scores")
     often = (sums["all"] or 0) / COMMON

@@ -167,6 +167,12 @@ def test_license_places_and_labels(docs, none):
     assert license_summary(none).count() == 0
 
 
+def test_a_longer_unknown_token_is_less_probable(spark):
+    df = spark.createDataFrame([(0, "some words to learn from"), (1, "qz" * 1000), (2, "qz" * 2000)], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in score_texts(df, F.col("doc_id") == 0).collect()}
+    assert score[2] < 1.8 * score[1] < 0
+
+
 def test_text_probability_counts_match(docs, none):
     training = {i for i in range(len(TEXTS)) if i % 3}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), ""] for i, t in enumerate(TEXTS)}
