@@ -28,26 +28,34 @@ BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 # Phrases counted at every place, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Licence label: a word that every citation has, and the names it is cited by (a pattern over words).
+# Keywords that a version may be joined to, as in "gplv3".
+JOINED = {"apache", "gpl", "lgpl", "agpl"}
+
+# Licence label: a keyword that every citation has, and the names it is cited by (a pattern over words).
 LICENSES = [
     ("mit", "mit", "mit"),
     ("mit-0", "mit", "mit (?:0|no attribution)"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache-2.0", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?(?:v2|2)(?: 0)?"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|(?:2|two) clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|(?:2|two) clause bsd|simplified bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|(?:3|three) clause bsd|new bsd|modified bsd)"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|(?:4|four) clause bsd|original bsd)"),
-    ("0bsd", "0bsd", "(?:0bsd|zero clause bsd)"),
-    ("gpl-1.0", "gpl", "gpl(?: version| v)? ?(?:v1|1)(?: 0)?"),
-    ("gpl-2.0", "gpl", "gpl(?: version| v)? ?(?:v2|2)(?: 0)?"),
-    ("gpl-3.0", "gpl", "gpl(?: version| v)? ?(?:v3|3)(?: 0)?"),
+    ("bsd", "bsd", "bsd"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("0bsd", "bsd", "zero clause bsd"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gpl-1.0", "gpl", "(?:gnu )?gpl(?: version| v)? ?(?:v1|1)(?: 0)?"),
+    ("gpl-2.0", "gpl", "(?:gnu )?gpl(?: version| v)? ?(?:v2|2)(?: 0)?"),
+    ("gpl-3.0", "gpl", "(?:gnu )?gpl(?: version| v)? ?(?:v3|3)(?: 0)?"),
     ("gpl-2.0", "general", "(?:gnu )?general public license(?: version| v)? ?(?:v2|2)(?: 0)?"),
     ("gpl-3.0", "general", "(?:gnu )?general public license(?: version| v)? ?(?:v3|3)(?: 0)?"),
-    ("lgpl-2.1", "lgpl", "lgpl(?: version| v)? ?(?:v2|2)(?: 1)?"),
-    ("lgpl-3.0", "lgpl", "lgpl(?: version| v)? ?(?:v3|3)(?: 0)?"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl(?: version| v)? ?(?:v2|2)(?: 1)?"),
+    ("lgpl-3.0", "lgpl", "(?:gnu )?lgpl(?: version| v)? ?(?:v3|3)(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public"),
     ("lgpl-2.0", "library", "(?:gnu )?library general public"),
-    ("agpl-3.0", "agpl", "agpl(?: version| v)? ?(?:v3|3)?(?: 0)?"),
+    ("agpl-3.0", "agpl", "(?:gnu )?agpl(?: version| v)? ?(?:v3|3)?(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public"),
     ("gfdl", "documentation", "(?:gnu )?free documentation"),
     ("mpl-1.1", "mozilla", "mozilla public(?: license)?(?: version| v)? 1 1"),
@@ -108,7 +116,7 @@ GENERAL = [
     ("public-domain", "domain", "(?:in|into|to) the public domain", 0.6),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 1.0),
-    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose", 1.0),
+    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("proprietary", "confidential", "(?:proprietary and confidential|confidential and proprietary)", 0.6),
     ("copyright-notice", "copyright", "copyright (?:c )?(?:19|20)[0-9][0-9]", 0.5),
 ]
@@ -120,6 +128,11 @@ def default_rules() -> list[tuple[str, str, str, str, int, float]]:
     return named + [(label, keyword, " ", pattern, len(FORMS), sure) for label, keyword, pattern, sure in GENERAL]
 
 
+def keyword_text(keyword: str) -> str:
+    """What a word line with that keyword contains."""
+    return f" {keyword}" if keyword in JOINED else f" {keyword} "
+
+
 def word_line(text: Column) -> Column:
     """The lower-cased words of a text with one space before, between and after them."""
     plain = F.translate(F.concat(F.lit(" "), text, F.lit(" ")), UPPER + BETWEEN, UPPER.lower() + " " * len(BETWEEN))
@@ -158,9 +171,9 @@ def find_licenses(df: DataFrame, text: str = "text", rules: list[tuple[str, str,
     rules, phrases = rules or default_rules(), phrases or PHRASES
     t = F.coalesce(F.col(text), F.lit(""))
     keywords = sorted({r[1] for r in rules})
-    hint = f" (?:{'|'.join(sorted({*keywords, *(p.split()[-1] for p in phrases)}))}) "
+    hint = f" (?:{'|'.join(sorted({keyword_text(k)[1:] for k in (*keywords, *(p.split()[-1] for p in phrases))}))})"
     entry = lambda a, x, p, n, c: F.struct(F.lit(a).alias("label"), F.lit(x).alias("always"), F.lit(_bounded(p)).alias("pattern"), F.lit(n).alias("priority"), F.lit(c).alias("confidence"))
-    table = F.array(*[F.struct(F.lit(f" {k} ").alias("keyword"), F.array(*[entry(a, *rest) for a, own, *rest in rules if own == k]).alias("rules")) for k in keywords])
+    table = F.array(*[F.struct(F.lit(keyword_text(k)).alias("keyword"), F.array(*[entry(a, *rest) for a, own, *rest in rules if own == k]).alias("rules")) for k in keywords])
     w = F.col("_words")
 
     def matches(r: Column) -> Column:

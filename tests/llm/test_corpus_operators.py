@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.llm.exact_dedup import exact_duplicates, place_keys
-from fraudlens.llm.licenses import license_summary
+from fraudlens.llm.licenses import FORMS, GENERAL, LICENSES, keyword_text, license_summary
 from fraudlens.llm.main_text import extract_main_text, leaf_blocks, trained_model
 from fraudlens.llm.mixing_model import score_texts
 from fraudlens.llm.near_dedup import near_duplicates
@@ -167,6 +167,28 @@ def test_license_places_and_labels(docs, none):
     assert license_summary(none).count() == 0
 
 
+def spellings(pattern):
+    """All texts that a rule's pattern matches, with one character for each class."""
+    m = re.search(r"\(\?:([^()]*)\)(\??)|\[(.)[^\]]*\]|([^()\[\]|])\?", pattern)
+    if not m:
+        return {pattern}
+    options = m[1].split("|") if m[1] is not None else [m[3] or m[4]]
+    return set().union(*(spellings(pattern[: m.start()] + o + pattern[m.end() :]) for o in [*options, *([""] if m[2] or m[4] else [])]))
+
+
+def test_every_citation_has_its_keyword_and_label(spark):
+    for _, keyword, name in [*LICENSES, *(g[:3] for g in GENERAL)]:
+        assert all(keyword_text(keyword) in f" {s} " for s in spellings(name)), name
+    for form, always, _ in FORMS:
+        assert all(always in f" {s} " for s in spellings(form.replace("{}", "x"))), form
+    # Made-up citations: the shortest and the longest name of every rule, and common ones.
+    cited = [(label, f"Licensed under the {s}.") for label, _, name in LICENSES for s in (min(spellings(name), key=len), max(spellings(name), key=len))]
+    cited += [("gpl-3.0", "Licensed under the GPLv3"), ("lgpl-3.0", "under LGPLv3 license: the LGPLv3 license"), ("gpl-2.0", "released under GPL2"), ("gpl-3.0", "licensed under the GNU GPL v3"), ("gpl", "the GPL license"), ("bsd", "BSD license")]
+    df = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cited)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"].split(",") for r in license_summary(df).collect()}
+    assert [(c, found[i]) for i, c in enumerate(cited) if c[0] not in found[i]] == []
+
+
 def test_a_longer_unknown_token_is_less_probable(spark):
     df = spark.createDataFrame([(0, "some words to learn from"), (1, "qz" * 1000), (2, "qz" * 2000)], "doc_id long, text string")
     score = {r["doc_id"]: r["score"] for r in score_texts(df, F.col("doc_id") == 0).collect()}
