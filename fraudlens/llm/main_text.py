@@ -6,7 +6,8 @@ few traits of its text. The field labels the whole sequence of a page's blocks a
 main text or not, by the Viterbi path; neighbours support each other through the transition
 weights. It is trained on the pages of ``page_samples`` by gradient ascent on the likelihood.
 
-Scripts, styles, comments in markup, the head and form controls never give blocks. Character
+Scripts, styles, comments in markup, the head and form controls never give blocks; a drawing
+closed in its own tag (``<svg/>``) ends there. Character
 references are decoded, white space within a block becomes one space, and kept blocks are
 joined by line breaks. A null, empty or text-free page gives an empty text.
 """
@@ -29,7 +30,8 @@ TRAINING_PAGES = 600
 PASSES = 25
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)",
     re.S | re.I,
 )

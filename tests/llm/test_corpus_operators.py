@@ -229,3 +229,8 @@ def test_main_text_on_held_out_pages(spark):
     page = "<html><body><nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>Some\n  text<script>var t='</p>'</script> here.</article><footer>&copy; us</footer>"
     df = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
     assert {r["page_id"]: r["text"] for r in extract_main_text(df).collect()} == {1: "A & B\nSome text here.", 2: "", 3: ""}
+
+
+def test_text_after_empty_drawings_and_custom_elements_stays():
+    page = "<article><p>One <svg class='i' />two</p><button-group><p>three</p></button-group><title-bar>four</title-bar><svg><text>no</text></svg><p>five<button>no</button></p></article>"
+    assert [t for t, _ in leaf_blocks(page)] == ["One two", "three", "four", "five"]
