@@ -20,9 +20,15 @@ from fraudlens.llm.piece_codec import decode_ids, encode_texts
 from fraudlens.llm.quality import judge
 from fraudlens.llm.sharding import shard_documents
 from fraudlens.llm.top_k import top_products
+from fraudlens.llm.url_rules import Rule, judge_urls
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 24
+# Sites and sections that editors let in or keep out.
+SITE_RULES = [
+    Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +95,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 24 shards of nearly equal bytes."""
     dealt = shard_documents(_table(spark, folder, "documents"), SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's address may enter the corpus, and by which rule."""
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES).drop("url")
