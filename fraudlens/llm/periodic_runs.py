@@ -162,7 +162,7 @@ def drop_repeats(df: DataFrame, runs: DataFrame, id_col: str = "doc_id", text: s
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for t, found in zip(pc.fill_null(b.column("_text"), "").cast(pa.binary()), b.column("runs")):
+            for t, found in zip(pc.fill_null(b.column(text), "").cast(pa.binary()), b.column("runs")):
                 words = t.as_py().split()
                 if found.is_valid:
                     starts, periods, lengths = (found.values.field(f).to_numpy() for f in range(3))
@@ -171,10 +171,9 @@ def drop_repeats(df: DataFrame, runs: DataFrame, id_col: str = "doc_id", text: s
                     np.add.at(edges, starts + lengths, -1)
                     words = [words[k] for k in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
                 out.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(out, pa.binary()).cast(pa.string())], [*b.schema.names[:-1], "collapsed"])
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(out, pa.binary()).cast(pa.string())], [*b.schema.names, "collapsed"])
 
     lists = runs.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
-    kept = [c for c in df.columns if c not in ("runs", "collapsed", "row_key")]
-    rows = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("_text"), row_key(id_col, text).alias("row_key"))
-    joined = rows.join(lists, "row_key", "left").select(*[F.col(f"`{c}`") for c in kept], "runs", "_text")
-    return joined.mapInArrow(keep, StructType([*joined.schema.fields[:-1], StructField("collapsed", StringType())]))
+    kept = [F.col(f"`{c}`") for c in df.columns if c not in ("runs", "collapsed", "row_key")]
+    joined = df.select(*kept, row_key(id_col, text).alias("row_key")).join(lists, "row_key", "left").select(*kept, "runs")
+    return joined.mapInArrow(keep, StructType([*joined.schema.fields, StructField("collapsed", StringType())]))
