@@ -184,7 +184,8 @@ class PurchaseFeatures:
 
         The scaler is fitted on median-imputed values. A column without spread is divided by 1.
         """
-        medians = column_medians(df, self.numeric)
+        # A column without any value is filled with 0.
+        medians = {c: 0.0 if m is None else m for c, m in column_medians(df, self.numeric).items()}
         aggs = []
         for c in self.numeric:
             x = F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double"))

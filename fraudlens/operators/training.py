@@ -12,10 +12,13 @@ PURCHASE_CATEGORICAL = ["day_of_week", "country", "source", "browser", "sex"]
 CARD_FEATURES = ["Time"] + [f"V{i}" for i in range(1, 29)] + ["Amount"]
 
 
-def purchase_training_set(enriched: DataFrame, label_col: str = "class") -> DataFrame:
-    """Id, the four numeric and five categorical features and the label; complete rows only."""
+def purchase_training_set(enriched: DataFrame, label_col: str = "class", keep: list[str] = ()) -> DataFrame:
+    """Id, the four numeric and five categorical features and the label; rows complete in these only.
+
+    Columns in ``keep`` are added and may be null.
+    """
     cols = ["purchase_id", *PURCHASE_NUMERIC, *PURCHASE_CATEGORICAL, label_col]
-    return enriched.select(*cols).dropna(subset=[*PURCHASE_NUMERIC, *PURCHASE_CATEGORICAL, label_col])
+    return enriched.select(*cols, *keep).dropna(subset=[*PURCHASE_NUMERIC, *PURCHASE_CATEGORICAL, label_col])
 
 
 def card_training_set(cards: DataFrame, features: list[str] = CARD_FEATURES, label_col: str = "Class",

@@ -44,6 +44,8 @@ USER_FEATURE_COLUMNS = [
 GAP_BUCKET_SECONDS = 3600
 # Rows without a purchase time are spread over this many buckets of their user.
 UNTIMED_SPREAD = 4096
+# Those buckets lie below this number, which no hour of any timestamp reaches.
+UNTIMED_BELOW = -(1 << 62)
 VELOCITY_SECONDS = 86_400
 
 
@@ -59,14 +61,14 @@ def with_purchase_gaps(
     Rows with a time are ordered by (time, ``tie``); the first one and rows without a
     time get null. Identical rows follow each other with a gap of 0.
 
-    Timed rows fall in hour buckets; rows without a time get negative buckets spread by
-    a hash of ``tie``, which sort before every timed bucket and never meet one. The input
+    Timed rows fall in hour buckets; rows without a time get buckets below all of them, spread by
+    a hash of ``tie``. The input
     is therefore used whole in both branches (per-bucket maxima and the rows), so Spark
     can reuse one exchange for it.
     """
     micros = F.unix_micros(F.col(ts))
     bucket = F.when(micros.isNotNull(), F.floor(micros / F.lit(bucket_seconds * 1_000_000))).otherwise(
-        F.lit(-1) - F.pmod(F.xxhash64(F.col(tie)), F.lit(UNTIMED_SPREAD))
+        F.lit(UNTIMED_BELOW) - F.pmod(F.xxhash64(F.col(tie)), F.lit(UNTIMED_SPREAD))
     )
     rows = df.withColumn("_us", micros).withColumn("_tb", bucket.cast("long"))
     bucket_last = rows.groupBy(user, "_tb").agg(F.max("_us").alias("_last_us"))

@@ -10,16 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.functions import ip_to_int as ip_to_number
+from fraudlens.functions import utc_date
 from fraudlens.operators import (
     cleaning,
     encoding,
     forest,
     geo,
+    history,
     metrics,
     models,
     profile,
     resampling,
+    rings,
     sampling,
+    thresholds,
     training,
     users,
 )
@@ -36,6 +41,11 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_purchases(_read(spark, root, "purchases"))
 
 
+def _addressed(spark: SparkSession, root: str) -> DataFrame:
+    """Clean purchases with the number of their address, null when it is missing or malformed."""
+    return _clean(spark, root).withColumn("ip_int", ip_to_number(F.col("ip_address")))
+
+
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return geo.enrich_with_country(_clean(spark, root), _read(spark, root, "ip_ranges"))
 
@@ -81,10 +91,8 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def ip_to_int(spark: SparkSession, root: str) -> DataFrame:
     """Every purchase's IP text with its 32-bit integer (null when malformed)."""
-    from fraudlens.functions import ip_to_int as ip_expr
-
     raw = _read(spark, root, "purchases")
-    return raw.select("purchase_id", "ip_address", ip_expr(F.col("ip_address")).alias("ip_int"))
+    return raw.select("purchase_id", "ip_address", ip_to_number(F.col("ip_address")).alias("ip_int"))
 
 
 def prepare_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +253,22 @@ def user_features_merge(spark: SparkSession, root: str) -> DataFrame:
     return store.features()
 
 
+def purchase_history(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of each purchase's user, device and address when it was made."""
+    clean = stored(_addressed(spark, root), "clean")
+    rows = clean.select("purchase_id", "user_id", "purchase_time", "class", "purchase_value", "device_id", "ip_int")
+    return history.with_history(rows).drop("purchase_value", "device_id", "ip_int")
+
+
+def fraud_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Size and fraud of every ring of accounts that share devices or addresses.
+
+    The table of members (user_id, ring_id) is kept under the shared folder.
+    """
+    clean = stored(_addressed(spark, root).select("purchase_id", "user_id", "device_id", "ip_int", "class"), "clean")
+    return rings.ring_sizes(clean, stored(rings.ring_members(clean), "ring-members"))
+
+
 # ---------------------------------------------------------------- sampling
 
 
@@ -381,6 +405,21 @@ def explanation_sample(spark: SparkSession, root: str, size: int = 4_000) -> Dat
     return metrics.explanation_sample(holdout, picks, "model", "purchase_id", size)
 
 
+def tune_alert_threshold(spark: SparkSession, root: str, alert_cost: float = 10.0) -> DataFrame:
+    """Each model's alert threshold of lowest cost on out-of-fold scores, and its cost on the holdout.
+
+    An alert on a genuine purchase costs ``alert_cost`` dollars, a missed fraud its amount.
+    """
+    amounts = _read(spark, root, "purchases").groupBy("purchase_id").agg(F.max(F.nanvl("purchase_value", F.lit(None))).alias("amount"))
+    scores = _scores(spark, root).filter(F.col("probability").isNotNull()).join(amounts, "purchase_id", "left")
+    scores = stored(scores.withColumn("amount", F.coalesce("amount", F.lit(0.0))), "priced-scores")
+    best = thresholds.best_thresholds(scores.filter(F.col("fold").isNotNull()), alert_cost)
+    holdout = scores.filter(F.col("fold").isNull())
+    tuned = thresholds.cost_at(holdout.join(best, "model"), F.col("threshold"), alert_cost)
+    usual = thresholds.cost_at(holdout, F.lit(0.5), alert_cost).select("model", F.col("cost").alias("default_cost"))
+    return best.join(tuned, "model", "left").join(usual, "model", "left").fillna(0, ["tn", "fp", "fn", "tp", "f1", "cost", "default_cost"])
+
+
 # ---------------------------------------------------------------- stored forest
 
 
@@ -566,6 +605,30 @@ def score_transactions(spark: SparkSession, root: str) -> DataFrame:
     return chain.score(rows).withColumnRenamed("row_id", "purchase_id")
 
 
+# Purchases before this instant train the forests that are tested on later ones.
+TRAINED_UNTIL = "2025-07-01 00:00:00"
+
+
+def out_of_time_test(spark: SparkSession, root: str, cut: str = TRAINED_UNTIL) -> DataFrame:
+    """Monthly quality of a forest trained on all purchases before ``cut`` on those after it."""
+    rows = training.purchase_training_set(_enriched(spark, root), keep=["purchase_time"])
+    rows = stored(rows.select("*", F.col("purchase_id").alias("row_id"), F.col("class").alias("label")), "training-set")
+    scored = models.score_later_rows(rows, F.col("purchase_time") < F.to_timestamp(F.lit(cut)), ["purchase_time"])
+    month = F.trunc(utc_date(F.col("purchase_time")), "month")
+    return metrics.evaluate(scored.withColumn("month", month), ["month"])
+
+
+def history_feature_gain(spark: SparkSession, root: str, cut: str = TRAINED_UNTIL) -> DataFrame:
+    """Quality of the forest on purchases after ``cut``, without and with the history columns."""
+    known = history.with_history(stored(_addressed(spark, root), "clean")).drop("ip_int")
+    rows = training.purchase_training_set(geo.enrich_with_country(known, _read(spark, root, "ip_ranges")), keep=["purchase_time", *history.HISTORY_COLUMNS])
+    rows = stored(rows.select("*", F.col("purchase_id").alias("row_id"), F.col("class").alias("label")), "training-set")
+    past, scored = F.col("purchase_time") < F.to_timestamp(F.lit(cut)), []
+    for name, more in (("base", []), ("history", history.HISTORY_COLUMNS)):
+        scored.append(models.score_later_rows(rows, past, [], more).withColumn("feature_set", F.lit(name)))
+    return metrics.evaluate(scored[0].unionByName(scored[1]), ["feature_set"])
+
+
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset, model and fold: F1 and average precision of the refitted chain."""
     settings = [models.Setting(d, m) for m in ("forest", "logreg") for d in ("purchases", "cards")]

@@ -108,7 +108,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     schema = SCHEMAS[name]
     if fmt == "csv":
         # Columns are bound by the names in the header, in any order. Exports carry no row ids.
-        header = spark.read.option("header", True).csv(path).columns
+        # A quoted field may hold commas, doubled quotes and line breaks. A file is read by one task
+        # then, so large exports should come as a folder of files.
+        reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+        header = reader.csv(path).columns
         missing = [f.name for f in schema if f.name not in header and f.name not in ROW_IDS]
         if missing:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
@@ -116,8 +119,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
         found = T.StructType([T.StructField(c, declared.get(c, T.StringType())) for c in header])
         # Padding is data here (it is normalised later), so the reader keeps it.
         rows = (
-            spark.read.schema(found)
-            .option("header", True)
+            reader.schema(found)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

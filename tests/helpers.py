@@ -43,4 +43,9 @@ def assert_same(df, con, sql: str) -> None:
     assert df.columns == res.columns
     got, exp = rows_of(df.collect()), rows_of(res.fetchall())
     assert len(got) == len(exp)
-    assert got == exp
+    # A sum taken in another order may round the sixth decimal the other way.
+    assert all(a == b or _close(a, b) for a, b in zip(got, exp)), [x for x in zip(got, exp) if not _close(*x)][:3]
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return all(x == y or (isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5e-6) for x, y in zip(a, b))

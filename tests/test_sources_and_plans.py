@@ -74,3 +74,12 @@ def test_explanation_report_sections(spark, folded):
     assert kinds == {"true_positive", "false_positive", "false_negative"}
     doc = json.loads(explain.report_document(report))
     assert len(doc["cards"]["feature_importance"]) <= 10
+
+
+def test_csv_text_with_quotes_commas_and_line_breaks_survives(spark, tmp_path):
+    """Made-up fields as a source system quotes them, in another column order."""
+    (tmp_path / "ip_ranges.csv").write_bytes(
+        b'country,lower_bound_ip_address,upper_bound_ip_address\n"Korea, ""South""",1,2\n"two\r\nlines\nlong", 3 ,4\n\\n "x",5,\n'
+    )
+    rows = read_table(spark, str(tmp_path), "ip_ranges", "csv").collect()
+    assert [tuple(r) for r in rows] == [("1", "2", 'Korea, "South"'), (" 3 ", "4", "two\r\nlines\nlong"), ("5", None, '\\n "x"')]
