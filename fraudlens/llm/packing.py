@@ -45,7 +45,7 @@ def _table(name: str) -> SpanTable:
 
         def work(words: list[bytes]) -> list[list[int]]:
             texts = [w.decode("utf-8", "replace") for w in words]
-            return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+            return [e.ids for i in range(0, len(texts), 5000) for e in tokenizer.encode_batch(texts[i : i + 5000], add_special_tokens=False)]
 
         _tables[name] = SpanTable(work)
     return _tables[name]

@@ -28,9 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from fraudlens.llm.words import SpanTable, chunks, utf8
+from fraudlens.llm.words import SpanTable, chunks, flatten, utf8
 
 SPACE = "▁"
+# Pairs of tokens whose compatibility is remembered; beyond that the memory starts afresh.
+MOST_PAIRS = 400_000
+# Texts worked out together; their ids are handed on before the next ones are read.
+BATCH_ROWS = 1000
 
 
 class PieceCodec:
@@ -79,6 +83,8 @@ class PieceCodec:
         key = (before, token)
         known = self.follows.get(key)
         if known is None:
+            if len(self.follows) >= MOST_PAIRS:
+                self.follows.clear()
             parts = [self.piece[token]] if before < 0 else [self.piece[before], self.piece[token]]
             known = self.follows[key] = self.merge("".join(parts)) == parts
         return known
@@ -134,8 +140,6 @@ class PieceCodec:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; the space that encoding puts in front is taken off."""
-        from fraudlens.llm.words import flatten
-
         out = []
         for row in ids:
             tokens = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, np.int32)
@@ -154,26 +158,39 @@ def _codec(name: str) -> PieceCodec:
     return _codecs[name]
 
 
-def _apply(df: DataFrame, source: str, target: str, kind, name: str, method: str) -> DataFrame:
+def _apply(df: DataFrame, model_path: str, steps: list[tuple[str, str, str]]) -> DataFrame:
+    """Add columns by (method, source, target), all in one pass of Python."""
+    df.sparkSession.sparkContext.addFile(model_path)
+    name = model_path.rstrip("/").rsplit("/", 1)[-1]
+    targets = [target for _, _, target in steps]
+    kinds = {"encode": ArrayType(IntegerType()), "decode": StringType()}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for b in batches:
-            yield pa.RecordBatch.from_arrays([*b.columns, getattr(codec, method)(b.column(source))], [*b.schema.names, target])
-
-    rest = [f for f in df.schema.fields if f.name != target]
-    return df.select(*[F.col(f"`{f.name}`") for f in rest]).mapInArrow(run, StructType([*rest, StructField(target, kind)]))
+            for start in range(0, b.num_rows, BATCH_ROWS):
+                part = b.slice(start, BATCH_ROWS)
+                columns = dict(zip(part.schema.names, part.columns))
+                for method, source, target in steps:
+                    columns[target] = getattr(codec, method)(columns[source])
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-
-def _ship(df: DataFrame, model_path: str) -> str:
-    df.sparkSession.sparkContext.addFile(model_path)
-    return model_path.rstrip("/").rsplit("/", 1)[-1]
+    rest = [f for f in df.schema.fields if f.name not in targets]
+    return df.select(*[F.col(f"`{f.name}`") for f in rest]).mapInArrow(run, StructType([*rest, *(StructField(t, kinds[m]) for m, _, t in steps)]))
 
 
 def encode_texts(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the column ``ids``: each text's ids with the end id last. A column of that name is replaced."""
-    return _apply(df, text, ids, ArrayType(IntegerType()), _ship(df, model_path), "encode")
+    return _apply(df, model_path, [("encode", text, ids)])
 
 
 def decode_ids(df: DataFrame, model_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the column ``text``: the text of each list of ids. A column of that name is replaced."""
-    return _apply(df, ids, text, StringType(), _ship(df, model_path), "decode")
+    if text == ids:
+        raise ValueError("the text needs a column of its own")
+    return _apply(df, model_path, [("decode", ids, text)])
+
+
+def encode_and_decode(df: DataFrame, model_path: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add each text's ``ids`` and the text that they decode to, with one codec per task."""
+    return _apply(df, model_path, [("encode", text, ids), ("decode", ids, decoded)])

@@ -16,7 +16,7 @@ from fraudlens.llm.main_text import extract_main_text
 from fraudlens.llm.mixing_model import score_texts
 from fraudlens.llm.near_dedup import near_duplicates
 from fraudlens.llm.packing import pack_documents
-from fraudlens.llm.piece_codec import decode_ids, encode_texts
+from fraudlens.llm.piece_codec import encode_and_decode
 from fraudlens.llm.quality import judge
 from fraudlens.llm.sharding import shard_documents
 from fraudlens.llm.top_k import top_products
@@ -47,8 +47,7 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids and of the text that they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    ids = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model).select("doc_id", "ids")
-    both = decode_ids(ids, model)
+    both = encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text"), model)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -2,7 +2,7 @@
 
 The texts of an Arrow column lie one after the other in one UTF-8 buffer, so a batch is
 split and hashed with a few NumPy passes over its bytes, without a Python object per word.
-The hash of a span is a polynomial over its bytes, taken from running sums.
+The hash of a span joins two polynomials over its bytes, modulo two primes, taken from running sums.
 """
 
 from __future__ import annotations
@@ -19,20 +19,29 @@ WHITE[[0x20, *range(0x09, 0x0E)]] = True
 # Bytes hashed in one pass; keeps the work arrays of a pass small.
 CHUNK_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_codes = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+# The two largest primes below 2^31, and a number whose powers weigh the bytes.
+PRIMES = (2_147_483_647, 2_147_483_629)
+_BASE = 1_640_531_527
+_codes = np.random.default_rng(7).integers(1, PRIMES[1], (2, 256), np.uint64)
 _lower_codes = _codes.copy()
-_lower_codes[65:91] = _codes[97:123]
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_lower_codes[:, 65:91] = _codes[:, 97:123]
+_powers: list[tuple[np.ndarray, np.ndarray]] = []
+
+
+def _powers_of(base: int, prime: int, n: int) -> np.ndarray:
+    out = np.ones(n, np.uint32)
+    done = 1
+    while done < n:
+        more = min(done, n - done)
+        out[done : done + more] = out[:more].astype(np.uint64) * np.uint64(pow(base, done, prime)) % np.uint64(prime)
+        done += more
+    return out
 
 
 def _grow_powers(n: int) -> None:
-    if len(_powers["up"]) < n:
+    if not _powers or len(_powers[0][0]) < n:
         size = max(n, CHUNK_BYTES + 1)
-        for name, factor in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, factor, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps, dtype=np.uint64)
+        _powers[:] = [(_powers_of(_BASE, p, size), _powers_of(pow(_BASE, -1, p), p, size)) for p in PRIMES]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -74,9 +83,13 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each span; ``lower`` takes A-Z as a-z."""
     _grow_powers(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_lower_codes if lower else _codes)[raw] * _powers["up"][: len(raw)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers["down"][starts] + (ends - starts).astype(np.uint64))
+    found = np.zeros(len(starts), np.uint64)
+    for code, prime, (up, down) in zip(_lower_codes if lower else _codes, PRIMES, _powers):
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(code[raw] * up[: len(raw)] % np.uint64(prime), out=sums[1:])
+        part = (sums[ends] - sums[starts]) % np.uint64(prime) * down[starts] % np.uint64(prime)
+        found = (found << np.uint64(32)) + part
+    return mix(found + (ends - starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def flatten(first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -89,15 +102,16 @@ class SpanTable:
     """Remembers a list of numbers for each distinct span, so it is worked out once per worker.
 
     ``work`` takes the byte strings of new spans and returns one sequence of ints for each.
-    The table starts afresh beyond ``most`` numbers, which bounds its memory.
+    Spans are known by their bytes. The table starts afresh beyond ``most_spans`` spans or ``most``
+    numbers, which bounds its memory to about 50 MB whatever the texts hold.
     """
 
-    def __init__(self, work, most: int = 20_000_000):
-        self.work, self.most = work, most
+    def __init__(self, work, most_spans: int = 200_000, most: int = 4_000_000):
+        self.work, self.most_spans, self.most = work, most_spans, most
         self._clear()
 
     def _clear(self) -> None:
-        self.rows: dict[int, int] = {}
+        self.rows: dict[bytes, int] = {}
         self.first, self.length = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
         self.flat, self.used = np.zeros(4096, np.int32), 0
 
@@ -105,15 +119,13 @@ class SpanTable:
         """All numbers of the spans in order, and how many each span has."""
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        if self.used > self.most:
+        if self.used > self.most or len(self.rows) > self.most_spans:
             self._clear()
-        distinct, one, inverse = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        rows = np.fromiter((self.rows.get(k, -1) for k in keys), np.int64, len(keys))
-        new = np.flatnonzero(rows < 0)
-        if len(new):
-            data = raw.tobytes()
-            found = self.work([data[s:e] for s, e in zip(starts[one[new]].tolist(), ends[one[new]].tolist())])
+        data = raw.tobytes()
+        spans = [data[s:e] for s, e in zip(starts.tolist(), ends.tolist())]
+        new = list(dict.fromkeys(s for s in spans if s not in self.rows))
+        if new:
+            found = self.work(new)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             total, n = int(lengths.sum()), len(self.rows)
             while n + len(new) > len(self.first):
@@ -121,11 +133,10 @@ class SpanTable:
             if self.used + total > len(self.flat):
                 self.flat = np.append(self.flat, np.zeros(max(len(self.flat), total), np.int32))
             self.flat[self.used : self.used + total] = np.fromiter((x for f in found for x in f), np.int32, total)
-            rows[new] = np.arange(n, n + len(new))
-            self.first[rows[new]] = self.used + np.cumsum(lengths) - lengths
-            self.length[rows[new]] = lengths
+            self.first[n : n + len(new)] = self.used + np.cumsum(lengths) - lengths
+            self.length[n : n + len(new)] = lengths
             self.used += total
-            self.rows.update(zip((keys[i] for i in new.tolist()), rows[new].tolist()))
-        rows = rows[inverse]
+            self.rows.update(zip(new, range(n, n + len(new))))
+        rows = np.fromiter(map(self.rows.__getitem__, spans), np.int64, len(spans))
         length = self.length[rows]
         return self.flat[flatten(self.first[rows], length)], length

@@ -234,3 +234,37 @@ def test_main_text_on_held_out_pages(spark):
 def test_text_after_empty_drawings_and_custom_elements_stays():
     page = "<article><p>One <svg class='i' />two</p><button-group><p>three</p></button-group><title-bar>four</title-bar><svg><text>no</text></svg><p>five<button>no</button></p></article>"
     assert [t for t, _ in leaf_blocks(page)] == ["One two", "three", "four", "five"]
+
+
+def test_words_built_to_collide_stay_apart(spark):
+    """The Thue-Morse word over a and b and its complement are equal under many polynomial hashes."""
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    from fraudlens.llm import piece_codec
+
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    df = spark.createDataFrame([(i, f"{w} x y z") for i, w in enumerate([one, other] * 3)], "doc_id long, text string").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    lib = sentencepiece.SentencePieceProcessor(model_file=path)
+    for r in piece_codec.encode_and_decode(df, path).collect():
+        assert r["ids"] == lib.encode(r["text"], add_eos=True) and r["decoded"] == r["text"]
+    assert {r["component_id"] for r in near_duplicates(df, words=3, percent=85).collect()} == {0, 1}
+    words = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(words)
+    want = {i: zlib.crc32(np.array([*tokenizer.encode(w + " x y z", add_special_tokens=False).ids, 0], "<u4").tobytes()) for i, w in enumerate([one, other] * 3)}
+    assert {r["doc_id"]: r["ids_crc32"] for r in pack_documents(df, words, 4096).collect()} == want
+    # Trained on the first word alone, the second one stays unknown.
+    known = {r["doc_id"]: r["n_known"] for r in score_texts(df, F.col("doc_id") % 2 == 0).collect()}
+    assert known[0] == 5 and known[1] == 4
+
+
+def test_word_table_starts_afresh_and_stays_right():
+    from fraudlens.llm.words import SpanTable, word_spans
+
+    table = SpanTable(lambda words: [[len(w), w[0]] for w in words], most_spans=5)
+    for text in (b"a bb ccc", b"a bb dddd eeeee ffffff g", b"a a bb", b""):
+        raw = np.frombuffer(text, np.uint8)
+        flat, length = table(raw, *word_spans(raw, np.array([0, len(raw)])))
+        assert flat.tolist() == [x for w in text.split() for x in (len(w), w[0])] and set(length.tolist()) <= {2}
