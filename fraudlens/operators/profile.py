@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +85,24 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
 
 # Bandwidths beyond which a Gaussian kernel is less than 1e-17 of its peak.
 KERNEL_REACH = 9.0
+# Cells a bandwidth wide are cut into; inside one, the first moments below give the kernel sum to 1e-15.
+CELLS_PER_BANDWIDTH = 4
+MOMENTS = 12
+
+
+def _kernel_sum(s: F.Column) -> F.Column:
+    """Sum of exp(-(s - t)^2 / 2) over a cell's values t, from their moments m0, m1, ...
+
+    The kernel is exp(-s^2 / 2) times the sum of He_j(s) t^j / j! over j, where He_j are the Hermite
+    polynomials; ``m_j`` holds the sum of t^j / j!.
+    """
+    total = F.lit(0.0)
+    for j in range(MOMENTS):
+        poly = F.lit(0.0)
+        for c in reversed(np.polynomial.hermite_e.herme2poly([0] * j + [1]).tolist()):
+            poly = poly * s + F.lit(c)
+        total = total + poly * F.col(f"m{j}")
+    return F.exp(-0.5 * s * s) * total
 
 
 def density_by_class(
@@ -93,10 +112,9 @@ def density_by_class(
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule with the sample standard deviation);
     the grid runs from ``min - cut*h`` to ``max + cut*h``. Classes with fewer than two
-    values or zero spread give no rows. Each value adds its kernel to the grid points within
-    ``KERNEL_REACH`` bandwidths; further away it is below a double's precision. The rows
-    generated for that are summed right away (partial aggregation), and the larger the
-    table, the narrower the bandwidth and the fewer they are.
+    values or zero spread give no rows. Values are first summed up as moments of narrow cells, in
+    one grouping that makes no row per value; each cell then adds to the grid points within
+    ``KERNEL_REACH`` bandwidths. Further away a kernel is below a double's precision.
     """
     vals = df.select(F.col(label_col).alias("class"), F.col(value_col).cast("double").alias("v")).filter(
         F.col("v").isNotNull() & ~F.isnan("v")
@@ -113,12 +131,17 @@ def density_by_class(
     )
     # One row per class: its size is the number of labels.
     per_class = F.broadcast(stats.select("class", "h", "x0", "step"))
-    reach, from_start = F.lit(KERNEL_REACH) * F.col("h"), F.col("v") - F.col("x0")
-    first = F.greatest(F.floor((from_start - reach) / F.col("step")).cast("int"), F.lit(0))
-    last = F.least(F.ceil((from_start + reach) / F.col("step")).cast("int"), F.lit(points - 1))
-    near = vals.join(per_class, "class").select("class", "v", "h", "x0", "step", F.explode(F.sequence(first, last)).alias("point"))
-    z = (F.col("x0") + F.col("point") * F.col("step") - F.col("v")) / F.col("h")
-    sums = near.groupBy("class", "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("ksum"))
+    width = F.col("h") / CELLS_PER_BANDWIDTH
+    placed = vals.join(per_class, "class").withColumn("cell", F.floor((F.col("v") - F.col("x0")) / width))
+    placed = placed.withColumn("t", (F.col("v") - F.col("x0") - (F.col("cell") + 0.5) * width) / F.col("h"))
+    cells = placed.groupBy("class", "cell").agg(*[F.sum(F.pow("t", F.lit(j)) / math.factorial(j)).alias(f"m{j}") for j in range(MOMENTS)])
+    cells = cells.join(per_class, "class").withColumn("middle", (F.col("cell") + 0.5) * width)
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    first = F.greatest(F.floor((F.col("middle") - reach) / F.col("step")).cast("int"), F.lit(0))
+    last = F.least(F.ceil((F.col("middle") + reach) / F.col("step")).cast("int"), F.lit(points - 1))
+    near = cells.withColumn("point", F.explode(F.sequence(first, last)))
+    near = near.withColumn("s", (F.col("point") * F.col("step") - F.col("middle")) / F.col("h"))
+    sums = near.groupBy("class", "point").agg(F.sum(_kernel_sum(F.col("s"))).alias("ksum"))
     norm = 1.0 / math.sqrt(2 * math.pi)
     grid = stats.select("class", "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     return grid.join(sums, ["class", "point"], "left").select(

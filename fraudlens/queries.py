@@ -149,15 +149,16 @@ def missing_signup_hours_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and columns of the three processed tables."""
-    enriched = _enriched(spark, root)
-    return profile.table_shapes(
-        {
-            "enriched_purchases": enriched,
-            "user_features": users.user_features(enriched),
-            "card_transactions": _read(spark, root, "card_transactions"),
-        }
-    )
+    """Rows and columns of the three processed tables.
+
+    Geolocation adds columns but no rows, and the feature table has one row per user, so both are
+    counted on the clean rows.
+    """
+    clean = stored(_clean(spark, root).select("user_id"), "clean-users")
+    columns = {"enriched_purchases": _enriched(spark, root).columns, "user_features": users.USER_FEATURE_COLUMNS}
+    rows = {"enriched_purchases": clean, "user_features": clean.distinct()}
+    sized = {name: df.select(*[F.col(c) if c == "user_id" else F.lit(None).alias(c) for c in columns[name]]) for name, df in rows.items()}
+    return profile.table_shapes({**sized, "card_transactions": _read(spark, root, "card_transactions")})
 
 
 def density_by_class(spark: SparkSession, root: str) -> DataFrame:
@@ -699,7 +700,8 @@ def profile_summary(spark: SparkSession, root: str) -> DataFrame:
     from fraudlens.session import scratch_path
     from fraudlens.sources.sinks import write_text
 
-    enriched = _enriched(spark, root)
+    # Cleaned and geolocated once; every figure of the report reads these two tables.
+    enriched = stored(_enriched(spark, root), "enriched")
     cards = _read(spark, root, "card_transactions")
     path = scratch_path(spark, "profile-summary")
     rows = prepare.profile_rows(enriched, users.user_features(enriched), cards, prepare.smote_balance(enriched)).checkpoint(eager=True)
