@@ -1,8 +1,8 @@
 """Extract the main text of web pages with a linear-chain conditional random field.
 
 A page is cut into its leaf blocks: runs of text that no block element interrupts. Each
-block is described by the elements around it, by words in their class, id and role, and by a
-few traits of its text. The field labels the whole sequence of a page's blocks at once,
+block is described by the elements around it, by their class, id and role and the words in these,
+and by a few traits of its text. The field labels the whole sequence of a page's blocks at once,
 main text or not, by the Viterbi path; neighbours support each other through the transition
 weights. It is trained on the pages of ``page_samples`` by gradient ascent on the likelihood.
 
@@ -43,10 +43,25 @@ ENDS = {"li": {"li"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr":
 ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
+# Words that make a class name tell the state of a page or what it lacks: "no-sidebar", "ad-free".
+STATES = set("no not non has have with without is are free less off on accepted closed open hidden shown show hide enabled disabled active loaded ready js".split())
+
+
+def names_of(attributes: str) -> set[str]:
+    """Class names, id and role of an element, and the words that they are made of.
+
+    A name that tells a state gives no words, as they don't say what the element is.
+    """
+    found = set()
+    for value in NAMED.findall(attributes):
+        for name in "".join(value).lower().split():
+            words = re.findall(r"[a-z]+", name)
+            found |= {name} if STATES.intersection(words) else {name, *words}
+    return found
 
 
 def leaf_blocks(page: str | None) -> list[tuple[str, frozenset[str]]]:
-    """Text and surroundings (``<tag>`` and words of class, id and role) of each leaf block."""
+    """Text and surroundings (``<tag>``, and class, id and role with their words) of each leaf block."""
     blocks: list[tuple[str, frozenset[str]]] = []
     stack: list[tuple[str, frozenset[str]]] = []
     text: list[str] = []
@@ -87,7 +102,8 @@ def leaf_blocks(page: str | None) -> list[tuple[str, frozenset[str]]]:
             stack.pop()
         if tag in EMPTY or m[4].endswith("/") and tag not in ("p", "div"):
             continue
-        named = {w for x in NAMED.findall(m[4]) for w in re.findall(r"[a-z]+", "".join(x).lower())}
+        # Themes note what a page shows anywhere in the classes of html and body.
+        named = names_of(m[4]) if tag not in ("html", "body") else set()
         stack.append((tag, (stack[-1][1] if stack else frozenset()) | {f"<{tag}>"} | named))
     flush()
     return [b for b in blocks if "<head>" not in b[1]]

@@ -24,6 +24,8 @@ OTHERS = [
     ('<div class="related-posts">', True), ('<div class="share-buttons">', True), ('<div class="breadcrumbs">', True), ('<div class="promo">', True), ('<div class="footer">', False), ('<div class="header">', False),
     ('<div role="navigation">', False), ('<div class="widget">', False), ('<div class="subscribe">', True), ('<div class="disclaimer">', True), ('<p class="notice">', True), ('<p class="ad">', True),
 ]
+# Class names that an article may carry although they name other parts.
+STATES = ["no-sidebar", "has-sidebar", "ad-free", "has-comments", "comments-closed", "no-header", "with-menu", "cookie-notice-accepted", "has-footer", "no-share-buttons"]
 SYLLABLES = "ba ce di fo gu la me ni po ru sa te vi zo ar en il os".split()
 
 
@@ -58,6 +60,8 @@ def labelled_pages(count: int, seed: int = 11) -> list[tuple[str, str]]:
             if r.random() < 0.12:
                 body.append(_part(r, r.choice([o for o, inside in OTHERS if inside])))
         around = lambda: "".join(_part(r, r.choice(OTHERS)[0]) for _ in range(r.randint(0, 3)))
+        if chain.startswith(("<article>", "<main>", "<div>")) and r.random() < 0.4:
+            chain = chain.replace(">", f' class="{" ".join(r.sample(STATES, r.randint(1, 3)))}">', 1)
         marked = f"<html><head><title>{_words(r, 6)}</title></head><body>{around()}{chain}{''.join(body)}{_close(chain)}{around()}</body></html>"
         pages.append((marked.replace("\x01", ""), marked))
     return pages

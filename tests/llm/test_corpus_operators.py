@@ -236,6 +236,23 @@ def test_text_after_empty_drawings_and_custom_elements_stays():
     assert [t for t, _ in leaf_blocks(page)] == ["One two", "three", "four", "five"]
 
 
+@pytest.mark.parametrize("opening, body", [
+    ("<article class='post ad-free'>", "<body>"), ("<article class='has-comments'>", "<body>"), ("<article>", "<body class='no-sidebar'>"), ("<article>", "<body class='has-header'>"),
+    ("<article>", "<body class='cookie-notice-accepted'>"), ("<article>", "<body class='sidebar header ad'>"), ("<div class='content without-menu'>", "<body>"),
+])
+def test_names_that_tell_a_state_keep_the_article(spark, opening, body):
+    """Made-up page: a menu, an article of two paragraphs, an advert and reader comments."""
+    page = (f"<html class='no-js has-menu'>{body}<nav class='menu'><a href=x>Home</a></nav>{opening}<h1>A heading</h1><p>First paragraph of the article, long enough to read.</p>"
+            f"<div class='ad-banner'><p>Buy this now.</p></div><p>The second one.</p>{'</div>' if 'div' in opening else '</article>'}<div class='comments'><p>Nice article, thanks a lot.</p></div>")
+    assert trained_model().text(page) == "A heading\nFirst paragraph of the article, long enough to read.\nThe second one."
+
+
+def test_no_pages_and_clashing_columns(spark):
+    df = spark.createDataFrame([(1, "<p>Some text of a page.</p>", "old", 5)], "page_id long, html string, text string, n_chars int")
+    assert extract_main_text(df.filter("false")).count() == 0
+    assert extract_main_text(df).columns == ["page_id", "n_chars", "text"]
+
+
 def test_words_built_to_collide_stay_apart(spark):
     """The Thue-Morse word over a and b and its complement are equal under many polynomial hashes."""
     import sentencepiece
