@@ -1,10 +1,10 @@
 """Exact search for the vectors with the highest inner product, by the threshold algorithm.
 
-A block of vectors keeps one list per dimension, sorted by component. For a query the lists
-are read from their better end, all to the same depth. No vector that is still unseen can
-score more than the query's product with the components at that depth; reading stops once
-this bound is below the k-th best score so far. Seen vectors are scored in full, so the
-result is exact.
+A block of vectors keeps one list per dimension, sorted by component. The lists are read from
+both ends, all to the same depth, for a block of queries together. No vector that is still unseen
+can score more than a query's product with the components at that depth at its better ends; a
+query is done once this bound is below its k-th best score so far. Seen vectors are scored in full
+for all open queries by one matrix product, so the result is exact.
 
 Blocks have a fixed number of vectors and queries are dealt in blocks as well. A task holds
 one block of each, and only k rows per query and block are merged at the end.
@@ -25,36 +25,62 @@ from pyspark.sql import functions as F
 VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 4096
 SCALE = 256
-# Entries read from every list before the bound is checked again, doubled each time.
-FIRST_DEPTH = 16
-
-
-def top_in_block(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, ids: np.ndarray, own: int, k: int, floor: float = -np.inf) -> list[tuple[int, int]]:
-    """The k best (score, id) of a block: highest scores, then smallest ids, without ``own``.
-
-    ``lists`` holds, per dimension, the row numbers in ascending order of the component.
+# Entries read from either end of every list before the bound is checked again, doubled each time.
+FIRST_DEPTH = 64
+# Queries scored by one matrix product, which bounds the memory for their scores.
+QUERIES_AT_ONCE = 256
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row the k highest scores and their ids (one row of ids per row), ties to smaller ids."""
+    least = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(scores), -np.inf)
+    row, column = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((ids[row, column], -scores[row, column], row))
+    row, column = row[order], column[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    row, column, place = row[place < k], column[place < k], place[place < k]
+    found, names = np.full((len(scores), k), -np.inf), np.zeros((len(scores), k), ids.dtype)
+    found[row, place], names[row, place] = scores[row, column], ids[row, column]
+    return found, names
+
+
+def top_in_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best scores and ids of a block for each query, without the query's own id.
+
+    Missing places have the score -inf. All numbers are whole; they are kept as doubles where every
+    product fits one exactly.
     """
-    n, used = len(vectors), np.flatnonzero(query)
-    q = query[used]
-    ordered = np.where(q > 0, lists[::-1, used], lists[:, used]) if len(used) else lists[:, :0]
-    seen = np.zeros(n, bool)
-    best: list[tuple[int, int]] = []
+    if not vectors.shape[1]:  # vectors without components score 0
+        queries, vectors = np.zeros((len(queries), 1), np.int64), np.zeros((len(vectors), 1), np.int64)
+    size = vectors.shape[1]
+    if float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * size < 2**53:
+        queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
+    lists = np.argsort(vectors, axis=0, kind="stable")
+    parts = [_search(queries[i : i + QUERIES_AT_ONCE], own[i : i + QUERIES_AT_ONCE], vectors, lists, ids, k) for i in range(0, len(queries), QUERIES_AT_ONCE)]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def _search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, lists: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    n, size = vectors.shape
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    scores, names = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), ids.dtype)
+    seen, opened = np.zeros(n, bool), np.arange(len(queries))
     depth, step = 0, FIRST_DEPTH
-    while depth < n:
+    while depth < n and len(opened):
         upto = min(n, depth + step)
-        new = np.unique(ordered[depth:upto]) if len(used) else np.arange(n)
+        new = np.unique(np.append(lists[depth:upto], lists[n - upto : n - depth]))
         new = new[~seen[new]]
         seen[new] = True
-        scores = vectors[new] @ query
-        first = np.lexsort((ids[new], -scores))[: k + 1]
-        best = sorted([*best, *((-int(s), int(i)) for s, i in zip(scores[first], ids[new[first]]) if i != own)])[:k]
-        if not len(used):
-            break
-        bound = int(vectors[ordered[upto - 1], used] @ q)
-        if max(floor, -best[-1][0] if len(best) == k else -np.inf) > bound:
-            break
+        found = (queries[opened] @ vectors[new].T).astype(np.float64)
+        for c in np.flatnonzero(np.isin(ids[new], own[opened])).tolist():
+            found[own[opened] == ids[new[c]], c] = -np.inf
+        both = np.append(scores[opened], found, axis=1), np.append(names[opened], np.broadcast_to(ids[new], found.shape), axis=1)
+        scores[opened], names[opened] = _best(*both, k)
+        columns = np.arange(size)
+        bound = up[opened] @ vectors[lists[n - upto], columns] + down[opened] @ vectors[lists[upto - 1], columns]
+        opened = opened[bound >= scores[opened, k - 1]] if not seen.all() else opened[:0]
         depth, step = upto, 2 * step
-    return [(-s, i) for s, i in best]
+    return scores, names
 
 
 def _quantised(vector: Column) -> Column:
@@ -80,14 +106,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_rows - 1).cast("long"))))
 
     def search(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for size, mine in v.groupby(v["v"].map(len)):
-            data = np.stack(mine["v"].to_numpy()).astype(np.int64)
-            ids, lists = mine["id"].to_numpy(), np.argsort(data, axis=0, kind="stable")
-            for own, query in zip(q["id"], q["v"]):
-                if len(query) == size:
-                    out += [(own, i, s) for s, i in top_in_block(np.asarray(query, np.int64), data, lists, ids, own, k)]
-        return pd.DataFrame(out, columns=["query_id", id_col, "score"])
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        asked_sizes, sizes = q["v"].map(len), v["v"].map(len)
+        for size in sorted(set(asked_sizes) & set(sizes)):
+            mine, theirs = q[asked_sizes == size], v[sizes == size]
+            scores, names = top_in_block(np.stack(mine["v"].to_numpy()), mine["id"].to_numpy(), np.stack(theirs["v"].to_numpy()), theirs["id"].to_numpy(), k)
+            row, place = np.nonzero(scores > -np.inf)
+            out.append((mine["id"].to_numpy()[row], names[row, place], scores[row, place].astype(np.int64)))
+        return pd.DataFrame(dict(zip(["query_id", id_col, "score"], map(np.concatenate, zip(*out)))))
 
     kind = vectors.schema[id_col].dataType.simpleString()
     found = asked.groupBy("part", "block").cogroup(rows.groupBy("part", "block")).applyInPandas(search, f"query_id {kind}, `{id_col}` {kind}, score long")
