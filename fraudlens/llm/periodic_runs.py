@@ -88,6 +88,8 @@ def fragments(texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
     sizes = np.array([len(texts[i]) for i in order], np.int64)
     begins = np.cumsum(sizes + 1) - sizes - 1
     block, blocks = 1, mix(words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1))
+    cover = np.zeros(len(words) + 1, np.int64)  # how far a run of a short period reaches from each place
+    runs = np.zeros((0, 3), np.int64)
     for first, top, gap, size in _octaves():
         long = int(np.searchsorted(-sizes, -max(SHORTEST, 2 * first), "right"))
         if not long:
@@ -98,11 +100,20 @@ def fragments(texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
             blocks = mix(blocks * np.uint64(0xD6E8FEB86659FD93) + np.append(blocks[block:], np.zeros(min(block, used), np.uint64)))
             block *= 2
         shifts = np.lib.stride_tricks.sliding_window_view(np.append(blocks, np.zeros(top, np.uint64)), top - first)
+        # A shift inside a run of period ``size`` or less can only be a multiple of that period.
+        short = runs[:, 0] <= size
+        np.maximum.at(cover, runs[short, 1], runs[short, 2])
+        np.maximum.accumulate(cover, out=cover)
+        runs = runs[~short]
         text, known = -1, np.zeros(0, np.int64)
         step = -(-max(TILE_WORDS, first) // gap) * gap
         for tile in range(0, used, step):
             until = min(tile + step, used)
             which, shift = np.nonzero(shifts[tile + first : until + first : gap] == blocks[tile:until:gap, None])
+            anchor = tile + which * gap
+            fresh = anchor + first + shift + size > cover[anchor]
+            which, shift = which[fresh], shift[fresh]
+            found: dict[int, list[list[int]]] = {}  # the tile's runs by period, in order
             for at, some in zip(*_grouped(which, shift)):
                 at = tile + int(at) * gap
                 mine = int(np.searchsorted(begins, at, "right")) - 1
@@ -119,7 +130,17 @@ def fragments(texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
                 for p, s, e, primitive in runs_at(tile_words, place - low, first + some, top):
                     known[p - first] = max(known[p - first], low + e)
                     if primitive and e - s >= max(SHORTEST, 2 * p):
-                        yield order[mine], p, low + s, low + e
+                        same = found.setdefault(p, [])
+                        s, e = begin + low + s, begin + low + e
+                        if same and s <= same[-1][1] - p:
+                            same[-1] = [min(s, same[-1][0]), max(e, same[-1][1])]
+                        else:
+                            same.append([s, e])
+            pieces = np.array([(p, s, e) for p, some in found.items() for s, e in some], np.int64).reshape(-1, 3)
+            runs = np.append(runs, pieces, axis=0)
+            for p, s, e in pieces.tolist():
+                mine = int(np.searchsorted(begins, s, "right")) - 1
+                yield order[mine], p, s - int(begins[mine]), e - int(begins[mine])
 
 
 def _grouped(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
