@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.training import PURCHASE_CATEGORICAL, PURCHASE_NUMERIC
+from fraudlens.session import stored
 
-# Fitted vocabularies larger than this are refused: the one-hot block is dense.
+# Most levels of a dense one-hot block. ``level_slots`` and ``with_slots`` take any number.
 MAX_LEVELS = 100_000
 
 
@@ -96,6 +97,32 @@ class ModeImputer:
         return df.withColumns(self.columns_out())
 
 
+def level_slots(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``position`` (of the column), ``level`` and ``slot`` of every non-null level, as a stored table.
+
+    Slots are consecutive, by column and then by the bytes of the level. Levels of all columns come
+    from one scan, and any number of them works: they are sorted and numbered by Spark.
+    """
+    found = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("level")) for i, c in enumerate(columns)])))
+    ordered = found.filter(F.col("level").isNotNull()).distinct().orderBy("position", "level").withColumn("_seq", F.monotonically_increasing_id())
+    # An id counts the rows of its partition in the lower 33 bits; partitions follow the order.
+    ordered = stored(ordered.withColumn("_part", F.shiftright("_seq", 33)), "levels")
+    parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")  # one row per partition
+    parts = parts.select("_part", (before - F.col("_first")).alias("_shift"))
+    return ordered.join(parts, "_part").select("position", "level", (F.col("_seq") + F.col("_shift")).cast("int").alias("slot"))
+
+
+def with_slots(df: DataFrame, slots: DataFrame, columns: list[str], out: str = "slots") -> DataFrame:
+    """Add the ascending slots of each row's values; an unseen or missing value has none."""
+    joined = df
+    for i, c in enumerate(columns):
+        mine = slots.filter(F.col("position") == i).select(F.col("level").alias(f"_level{i}"), F.col("slot").alias(f"_slot{i}"))
+        joined = joined.join(mine, F.col(c).cast("string") == F.col(f"_level{i}"), "left")
+    each = F.array(*[F.col(f"_slot{i}") for i in range(len(columns))])
+    return joined.select(*[df[c] for c in df.columns], F.array_sort(F.filter(each, lambda x: x.isNotNull())).alias(out))
+
+
 @dataclass
 class OneHotEncoder:
     """One slot per fitted level (sorted in byte order), consecutive across columns.
@@ -107,14 +134,8 @@ class OneHotEncoder:
     levels: dict[str, list[str]] = field(default_factory=dict)
 
     def fit(self, df: DataFrame) -> "OneHotEncoder":
-        parts = [
-            df.select(F.lit(i).alias("col"), F.col(c).cast("string").alias("level")).filter(F.col("level").isNotNull())
-            for i, c in enumerate(self.columns)
-        ]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        rows = union.distinct().limit(MAX_LEVELS + 1).collect()
+        each = [F.struct(F.lit(i).alias("col"), F.col(c).cast("string").alias("level")) for i, c in enumerate(self.columns)]
+        rows = df.select(F.inline(F.array(*each))).filter(F.col("level").isNotNull()).distinct().limit(MAX_LEVELS + 1).collect()
         if len(rows) > MAX_LEVELS:
             raise ValueError(f"more than {MAX_LEVELS} levels; too many for a dense one-hot block")
         by_col: dict[int, list[bytes]] = {}
@@ -217,8 +238,6 @@ class PurchaseFeatures:
 
 def balanced_class_weights(df: DataFrame, label_col: str) -> DataFrame:
     """rows = n_c and weight = n / (k * n_c) for each of the k labels present."""
-    from pyspark.sql import Window
-
     counts = df.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("rows"))
     every = Window.partitionBy()  # one row per label
     return counts.select(

@@ -515,8 +515,8 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     """Slots of the five categorical values over levels fitted on the training rows."""
     rows = _purchase_set(spark, root)
-    encoder = encoding.OneHotEncoder(list(training.PURCHASE_CATEGORICAL)).fit(rows)
-    return rows.select("purchase_id", encoder.slots().alias("slots"))
+    columns = list(training.PURCHASE_CATEGORICAL)
+    return encoding.with_slots(rows, encoding.level_slots(rows, columns), columns).select("purchase_id", "slots")
 
 
 def _fitted_features(rows: DataFrame) -> encoding.PurchaseFeatures:
@@ -531,8 +531,11 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_names(spark: SparkSession, root: str) -> DataFrame:
     """Name of every slot of the assembled purchase feature vector."""
-    names = _fitted_features(_purchase_set(spark, root)).names()
-    return spark.createDataFrame(list(enumerate(names)), "slot int, name string")
+    numeric, columns = training.PURCHASE_NUMERIC, list(training.PURCHASE_CATEGORICAL)
+    first = spark.createDataFrame([(i, f"numeric__{c}") for i, c in enumerate(numeric)], "slot int, name string")
+    levels = encoding.level_slots(purchase_training_set(spark, root), columns)
+    column = F.element_at(F.array(*[F.lit(f"categorical__{c}_") for c in columns]), F.col("position") + 1)
+    return first.unionByName(levels.select((F.col("slot") + len(numeric)).alias("slot"), F.concat(column, "level").alias("name")))
 
 
 def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
