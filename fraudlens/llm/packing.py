@@ -32,6 +32,8 @@ from fraudlens.llm.store import stored
 from fraudlens.llm.words import SpanTable, chunks, utf8, word_spans
 
 PIECES_PER_TASK = 100_000
+# Words whose ids a worker remembers, in about 150 MB.
+KNOWN_WORDS = 600_000
 
 _tables: dict[str, SpanTable] = {}
 
@@ -47,7 +49,7 @@ def _table(name: str) -> SpanTable:
             texts = [w.decode("utf-8", "replace") for w in words]
             return [e.ids for i in range(0, len(texts), 5000) for e in tokenizer.encode_batch(texts[i : i + 5000], add_special_tokens=False)]
 
-        _tables[name] = SpanTable(work)
+        _tables[name] = SpanTable(work, KNOWN_WORDS, 10 * KNOWN_WORDS)
     return _tables[name]
 
 

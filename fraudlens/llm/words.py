@@ -103,7 +103,7 @@ class SpanTable:
 
     ``work`` takes the byte strings of new spans and returns one sequence of ints for each.
     Spans are known by their bytes. The table starts afresh beyond ``most_spans`` spans or ``most``
-    numbers, which bounds its memory to about 50 MB whatever the texts hold.
+    numbers, which bounds its memory (about 250 bytes a span, for words) whatever the texts hold.
     """
 
     def __init__(self, work, most_spans: int = 200_000, most: int = 4_000_000):
