@@ -121,9 +121,15 @@ class SpanTable:
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
         if self.used > self.most or len(self.rows) > self.most_spans:
             self._clear()
-        data = raw.tobytes()
-        spans = [data[s:e] for s, e in zip(starts.tolist(), ends.tolist())]
-        new = list(dict.fromkeys(s for s in spans if s not in self.rows))
+        edges = np.zeros(len(raw) + 1, np.int8)
+        edges[starts] += 1
+        edges[ends] -= 1
+        inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+        bounds = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
+        # Arrow finds the distinct byte strings of the batch; only these are looked up.
+        spans = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(raw[inside])]).dictionary_encode()
+        distinct = spans.dictionary.to_pylist()
+        new = [s for s in distinct if s not in self.rows]
         if new:
             found = self.work(new)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
@@ -137,6 +143,6 @@ class SpanTable:
             self.length[n : n + len(new)] = lengths
             self.used += total
             self.rows.update(zip(new, range(n, n + len(new))))
-        rows = np.fromiter(map(self.rows.__getitem__, spans), np.int64, len(spans))
+        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[spans.indices.to_numpy()]
         length = self.length[rows]
         return self.flat[flatten(self.first[rows], length)], length
