@@ -34,6 +34,7 @@ from fraudlens.llm.words import SpanTable, chunks, utf8, word_spans
 PIECES_PER_TASK = 100_000
 # Words whose ids a worker remembers, in about 150 MB.
 KNOWN_WORDS = 600_000
+WORDS_AT_ONCE = 50_000
 
 _tables: dict[str, SpanTable] = {}
 
@@ -47,7 +48,7 @@ def _table(name: str) -> SpanTable:
 
         def work(words: list[bytes]) -> list[list[int]]:
             texts = [w.decode("utf-8", "replace") for w in words]
-            return [e.ids for i in range(0, len(texts), 5000) for e in tokenizer.encode_batch(texts[i : i + 5000], add_special_tokens=False)]
+            return [e.ids for i in range(0, len(texts), WORDS_AT_ONCE) for e in tokenizer.encode_batch_fast(texts[i : i + WORDS_AT_ONCE], add_special_tokens=False)]
 
         _tables[name] = SpanTable(work, KNOWN_WORDS, 10 * KNOWN_WORDS)
     return _tables[name]
