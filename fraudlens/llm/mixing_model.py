@@ -1,21 +1,23 @@
 """Score texts with a bit-level language model: logistic mixing of hashed contexts.
 
-A token is spelled as its bytes and an end mark. Each bit is predicted from several contexts
-(the last byte, the last three, the last five), each hashed to a slot
+``word_contexts`` predicts each word from the two words before it. Words that training texts hold
+less than twice, and in a large corpus all but the ``COMMON`` most common, are one symbol to it.
+This module spells those words as their bytes and an end mark. Each bit is predicted from several
+contexts (the last byte, the last three, the last five), each hashed to a slot
 that counts zeros and ones. The predictions are mixed in the logistic domain. Which weights
 mix them depends on the bit's place in its byte and on how often the longest context was
 seen. Weights are learned online, over the training tokens in turn, with an occurrence's own
 count left out so that unseen tokens are judged as they will be. A last table refines the
 mixed prediction by how often it came true.
 
-The model spells tokens it has never seen as readily as known ones. A known token also gets
-its share of the training tokens; the two are weighted by how often new tokens turn up. A
-token's probability does not depend on its neighbours, so every distinct token is scored
-once. Counts are summed over the whole corpus, and the slots have a fixed size. Tokens that
-make up at least 1 / ``COMMON`` of the corpus (so at most that many) are sent to all tasks;
-the others are joined, and none of them can be a hot key.
+A spelled token that training texts hold also gets its share of all such tokens; the two are
+weighted by how often new tokens turn up. Spelling does not depend on the neighbours, so every
+distinct token is spelled once. Its slots have a fixed size, as they hold letter patterns; the
+contexts of words grow with the corpus. Tokens that make up at least 1 / ``COMMON`` of the corpus
+(so at most that many) are sent to all tasks; the others are joined, and none can be a hot key.
 
-Null texts count as empty and hold only the end token.
+Null texts count as empty and hold only the end token. Every row gets a score, also rows with a
+null id and repeated rows. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.store import stored
+from fraudlens.llm.word_contexts import PACKED, SYMBOL_BITS, WORDS_PER_TASK, CodeTree, deal, grams, pack, score_grams
 from fraudlens.llm.words import chunks, mix, span_hashes, utf8, word_spans
 
 ORDERS = (1, 3, 5)
@@ -38,7 +41,7 @@ SLOT_BITS = 20
 SEEN = (0.5, 1.5, 4, 16, 64, 512, 8192)
 GATES = 8 * (len(SEEN) + 1)
 BINS = 32
-COMMON = 1 << 20
+COMMON = (1 << SYMBOL_BITS) - 1
 END_MARK = 0x20
 RATE = 0.3
 # Weights before learning, per step of SEEN.
@@ -119,7 +122,7 @@ class BitMixer:
 
 
 def _token_counts(b: pa.RecordBatch) -> Iterator[tuple]:
-    """Per slice of a batch with columns id, text, ...: the slice's first and last row, and for
+    """Per slice of a batch with columns key, text, ...: the slice's first and last row, and for
     each distinct token of a text its row, hash, count and bytes' place. The end token is empty."""
     raw, offsets = utf8(b.column(1))
     for i, j in chunks(offsets, 4 << 20):
@@ -131,7 +134,7 @@ def _token_counts(b: pa.RecordBatch) -> Iterator[tuple]:
 
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``token`` (hash), its ``bytes``, and its ``times`` in training texts and ``all`` texts, of
-    rows (id, text, training)."""
+    rows (key, text, training)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             training = b.column(2).to_numpy(zero_copy_only=False).astype(bool)
@@ -197,16 +200,15 @@ def train_mixer(words: DataFrame) -> BitMixer:
     return mixer
 
 
-def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per text: ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (log10
-    probability by smoothed token counts) and ``score`` (by the model)."""
-    docs = df.select(F.col(id_col).alias("id"), F.col(text).alias("text"), training.alias("training"))
-    words = stored(vocabulary(docs), "vocabulary")
-    sums = words.agg(F.sum("times").alias("n"), F.sum("all").alias("all"), F.count(F.when(F.col("times") > 0, 1)).alias("v"), F.count(F.when(F.col("times") == 1, 1)).alias("once")).first()
-    total, distinct = sums["n"] or 0, sums["v"]
+def spell_tokens(words: DataFrame, total: int, distinct: int) -> DataFrame:
+    """Add to a vocabulary each token's ``base`` (log10 of its smoothed share) and ``score``: the
+    log10 probability of its spelling among all tokens without a ``symbol``, 0 for those with one."""
+    rare = words.filter("not symbol")
+    sums = rare.agg(F.sum("times").alias("n"), F.count(F.when(F.col("times") == 1, 1)).alias("once")).first()
     # Tokens seen once are as common as new ones will be (Good and Turing).
-    new = (sums["once"] + 1) / (total + 2)
-    mixer = train_mixer(words)
+    n = sums["n"] or 0
+    new = (sums["once"] + 1) / (n + 2)
+    mixer = train_mixer(rare)
     shared, weights, came_true = mixer.shared, mixer.weights, mixer.came_true
     below = math.log10(total + 0.5 * (distinct + 1))
 
@@ -215,40 +217,80 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text: s
         for b in batches:
             for s in range(0, len(b), TOKENS_PER_BATCH):
                 part = b.iloc[s : s + TOKENS_PER_BATCH]
+                spelled, scores = ~part["symbol"].to_numpy(bool), np.zeros(len(part))
                 with np.errstate(divide="ignore"):
-                    known = np.log((1 - new) * part["times"].to_numpy() / max(total, 1))
+                    known = np.log((1 - new) * part["times"].to_numpy()[spelled] / max(n, 1))
                 # Added as logarithms: a long token's probability is too small for a float.
-                spelled = math.log(new) + model.log10(part["bytes"].tolist()) * math.log(10)
-                yield part[["token", "times", "all"]].assign(base=np.log10(part["times"] + 0.5) - below, score=np.logaddexp(known, spelled) / math.log(10))
+                unknown = math.log(new) + model.log10(part["bytes"][spelled].tolist()) * math.log(10)
+                scores[spelled] = np.logaddexp(known, unknown) / math.log(10)
+                yield part[["token", "times", "all", "symbol"]].assign(base=np.log10(part["times"] + 0.5) - below, score=scores)
 
-    scored = stored(words.mapInPandas(score, "token long, times long, all long, base double, score double"), "token-scores")
-    often = (sums["all"] or 0) / COMMON
-    table = scored.filter(F.col("all") >= often).orderBy("token").select("token", "times", "base", "score").toPandas()
-    common = df.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in table.columns])
+    return words.mapInPandas(score, "token long, times long, all long, symbol boolean, base double, score double")
+
+
+def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per text: ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (log10
+    probability by smoothed token counts) and ``score`` (by the model)."""
+    # Rows are known by a hash of id and text; what equal rows add up is shared among them.
+    rows = df.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    docs = rows.select("key", "text", "training")
+    words = stored(vocabulary(docs), "vocabulary")
+    sums = words.agg(F.sum("times").alias("n"), F.sum("all").alias("all"), F.count(F.when(F.col("times") > 0, 1)).alias("v")).first()
+    total, every = sums["n"] or 0, sums["all"] or 0
+    often = every / COMMON
+    scored = stored(spell_tokens(words.withColumn("symbol", (F.col("all") >= often) & (F.col("times") > 1)), total, sums["v"]), "token-scores")
+    table = scored.filter(F.col("all") >= often).orderBy("token").toPandas()
+    symbols = np.flatnonzero(table["symbol"])
+    rare, tasks = len(symbols), max(1, -(-every // WORDS_PER_TASK))
+    symbol = np.full(len(table) + 1, rare)
+    symbol[symbols] = np.arange(rare)
+    end = int(symbol[:-1][table["token"] == 0].min(initial=rare))
+    often_seen = np.append(table["all"].to_numpy()[symbols], 1)
+    learned = table["times"].to_numpy()[symbols]
+    send = df.sparkSession.sparkContext.broadcast
+    tree = send(CodeTree(np.append(learned, max(total - learned.sum(), 1)).astype(np.float64)))
+    common = send((*(table[c].to_numpy() for c in ("token", "times", "base", "score")), symbol, often_seen))
+
+    def find(h: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(tokens, h), max(len(tokens) - 1, 0))
+        return at, tokens[at] == h if len(tokens) else np.zeros(len(h), bool)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, times, base, scores = common.value
+        tokens, times, base, scores, _, _ = common.value
         for b in batches:
+            keys = b.column(0).to_numpy()
             for i, j, part, starts, ends, row, h in _token_counts(b):
                 row, h = np.append(row, np.arange(j - i)), np.append(h, np.zeros(j - i, np.int64))
-                at = np.minimum(np.searchsorted(tokens, h), max(len(tokens) - 1, 0))
-                hit = tokens[at] == h if len(tokens) else np.zeros(len(h), bool)
-                r, a = row[hit], at[hit]
-                sums = [np.bincount(r, w, j - i) for w in (np.ones(len(a)), times[a] > 0, base[a], scores[a])]
-                rare, other = row[~hit], h[~hit]
-                ids = pa.concat_arrays([b.column(0).slice(i, j - i), b.column(0).slice(i, j - i).take(pa.array(rare))])
-                none = pa.nulls(j - i, pa.int64())
-                fill = lambda x, kind: pa.concat_arrays([pa.array(x).cast(kind), pa.nulls(len(rare), kind)])
+                at, hit = find(h, tokens)
+                r, a, other = row[hit], at[hit], ~hit
+                n, known, by_base, by_model = (np.bincount(r, w, j - i) for w in (np.ones(len(a)), times[a] > 0, base[a], scores[a]))
+                fill = lambda x, kind: pa.concat_arrays([pa.array(x).cast(kind), pa.nulls(int(other.sum()), kind)])
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.concat_arrays([none, pa.array(other)]), fill(sums[0].astype(np.int64), pa.int64()), fill(sums[1].astype(np.int64), pa.int64()), fill(sums[2], pa.float64()), fill(sums[3], pa.float64())],
-                    ["id", "token", "n", "known", "base", "score"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    found = stored(docs.mapInArrow(look_up, f"id {kind}, token long, n long, known long, base double, score double"), "text-tokens")
-    rare = found.filter("token is not null").select("id", "token").join(scored.filter(F.col("all") < often), "token")
-    rare = rare.groupBy("id").agg(F.count(F.lit(1)).alias("rn"), F.count(F.when(F.col("times") > 0, 1)).alias("rknown"), F.sum("base").alias("rbase"), F.sum("score").alias("rscore"))
-    added = lambda c, zero: F.col(c) + F.coalesce(F.col(f"r{c}"), F.lit(zero))
-    held = docs.select("id", (~F.col("training")).alias("held_out"))
-    return found.filter("token is null").drop("token").join(rare, "id", "left").join(held, "id").select(
-        F.col("id").alias(id_col), "held_out", added("n", 0).alias("n_tokens"), added("known", 0).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        added("base", 0.0).alias("base_score"), added("score", 0.0).alias("score"))
+                    [pa.array(np.append(keys[i:j], keys[i:j][row[other]])), pa.concat_arrays([pa.nulls(j - i, pa.int64()), pa.array(h[other])]),
+                     fill(n, pa.int64()), fill(known, pa.int64()), fill(by_base, pa.float64()), fill(by_model, pa.float64())],
+                    ["key", "token", "n", "known", "base", "score"])
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, _, _, _, symbol, often_seen = common.value
+        for b in batches:
+            keys, trains = b.column(0).to_numpy(), b.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            for i, j, part, starts, ends, row, h in _token_counts(b):
+                # The end token, whose hash is 0, follows the words of each text.
+                ends_at = np.cumsum(np.bincount(row, minlength=j - i) + 1) - 1
+                sequence, text = np.zeros(len(h) + j - i, np.int64), np.repeat(np.arange(j - i), np.diff(np.append(-1, ends_at)))
+                sequence[np.arange(len(h)) + row] = h
+                firsts = np.append(True, text[1:] != text[:-1])
+                at, hit = find(sequence, tokens)
+                found = grams(np.where(hit, symbol[at], rare), sequence, rare, firsts, end)
+                salt = mix(keys[i:j].view(np.uint64))[text] + (np.arange(len(text)) >> 16).astype(np.uint64)
+                yield pack(keys[i:j], trains[i:j], text, found, deal(found, often_seen, salt, tasks))
+
+    found = stored(docs.mapInArrow(look_up, "key long, token long, n long, known long, base double, score double"), "text-tokens")
+    spelled = found.filter("token is not null").select("key", "token").join(scored.filter(F.col("all") < often), "token")
+    parts = found.filter("token is null").select("key", F.lit(1).alias("rows"), "n", "known", "base", "score").unionByName(
+        spelled.select("key", F.lit(0).alias("rows"), F.lit(1).cast("long").alias("n"), (F.col("times") > 0).cast("long").alias("known"), "base", "score")
+    ).unionByName(score_grams(docs.mapInArrow(follow, PACKED), tree, tasks).select("key", "score"), allowMissingColumns=True)
+    each = lambda c: F.sum(c) / F.sum("rows")
+    summed = parts.groupBy("key").agg(each("n").cast("long").alias("n_tokens"), each("known").cast("long").alias("n_known"), each("base").alias("base_score"), each("score").alias("score"))
+    return rows.select("id", "key", (~F.col("training")).alias("held_out")).join(summed, "key").select(
+        F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

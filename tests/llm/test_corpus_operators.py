@@ -24,6 +24,7 @@ from fraudlens.llm.piece_codec import decode_ids, encode_texts
 from fraudlens.llm.quality import judge
 from fraudlens.llm.sharding import best_fit_decreasing, shard_documents
 from fraudlens.llm.top_k import top_products
+from fraudlens.llm.word_contexts import CONTEXT_BITS, CodeTree, ContextMixer
 
 # Made-up texts: null, empty, white space, copies, near copies, one long text, marks and licences.
 WORDS = [f"w{i * 7919 % 1009}" for i in range(400)]
@@ -195,6 +196,29 @@ def test_a_longer_unknown_token_is_less_probable(spark):
     assert score[2] < 1.8 * score[1] < 0
 
 
+def test_words_in_their_usual_order_are_more_probable(spark):
+    # Made-up sentences; the held-out texts hold the same words in and out of order.
+    words, r = [WORDS[i : i + 8] for i in range(0, 160, 8)], np.random.default_rng(3)
+    said = lambda: [w for k in r.integers(0, 20, 40) for w in words[k]]
+    usual = said()
+    rows = [(0, " ".join(usual)), (1, " ".join(r.permutation(usual))), *((i, " ".join(said())) for i in range(2, 200)), (None, " ".join(usual)), (0, " ".join(usual)), (0, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = score_texts(df, F.col("doc_id") > 1).collect()
+    score = {r["doc_id"]: r for r in found if r["n_tokens"] > 1}
+    assert score[0]["score"] > 0.5 * score[0]["base_score"] and score[1]["score"] < 2 * score[0]["score"]
+    # Rows without an id and repeated rows keep their own, equal results.
+    assert len(found) == len(rows) and len({round(r["score"], 6) for r in found if r["doc_id"] in (0, None) and r["n_tokens"] > 1}) == 1
+
+
+def test_chances_of_all_next_words_sum_to_one():
+    r = np.random.default_rng(5)
+    tree = CodeTree(np.array([50.0, 20, 9, 9, 1, 1, 3]))
+    before = r.integers(0, 7, 3000) << 2 * CONTEXT_BITS | r.integers(0, 7, 3000) << CONTEXT_BITS
+    found, times = np.unique(before | r.integers(0, 7, 3000), return_counts=True)
+    mixer = ContextMixer(tree, found, times)
+    assert (10 ** mixer.log10(before[:50, None].repeat(7, 1).ravel() | np.tile(np.arange(7), 50))).reshape(50, 7).sum(1) == pytest.approx(1)
+
+
 def test_text_probability_counts_match(docs, none):
     training = {i for i in range(len(TEXTS)) if i % 3}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", lower(t)), ""] for i, t in enumerate(TEXTS)}
