@@ -80,7 +80,7 @@ class BitMixer:
 
     def _inputs(self, contexts: np.ndarray, raw: np.ndarray, bit: int, left_out: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         slot, ones = slots(contexts, raw, bit)
-        n = np.stack([self.counts[k][slot[k]] for k in range(len(ORDERS))]).astype(np.float64)
+        n = np.stack([self.counts[k][slot[k]] for k in range(len(ORDERS))])
         if left_out:
             n[:, np.arange(len(raw)), ones] = np.maximum(n[:, np.arange(len(raw)), ones] - left_out, 0)
         stretched = np.log((n[:, :, 1] + 0.02) / (n[:, :, 0] + 0.02))
@@ -92,7 +92,7 @@ class BitMixer:
         return np.clip(((np.log(p / (1 - p)) + 8) * (BINS / 16)).astype(int), 0, BINS - 1)
 
     def _mix(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(1 / (1 + np.exp(-np.clip((self.weights[gate].T * x).sum(0), -30, 30))), 1e-6, 1 - 1e-6)
+        return np.clip(1 / (1 + np.exp(-np.clip((self.weights.astype(np.float32)[gate].T * x).sum(0), -30, 30))), 1e-6, 1 - 1e-6)
 
     def learn(self, tokens: list[bytes], times: np.ndarray) -> None:
         """One online step per bit over tokens that occur so many times each."""
@@ -121,11 +121,11 @@ class BitMixer:
         return total
 
 
-def _token_counts(b: pa.RecordBatch) -> Iterator[tuple]:
+def _token_counts(b: pa.RecordBatch, most: int = 4 << 20) -> Iterator[tuple]:
     """Per slice of a batch with columns key, text, ...: the slice's first and last row, and for
     each distinct token of a text its row, hash, count and bytes' place. The end token is empty."""
     raw, offsets = utf8(b.column(1))
-    for i, j in chunks(offsets, 4 << 20):
+    for i, j in chunks(offsets, most):
         part, at = raw[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         starts, ends = word_spans(part, at)
         row = np.repeat(np.arange(j - i), np.diff(np.searchsorted(starts, at)))
@@ -274,7 +274,7 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text: s
         tokens, _, _, _, symbol, often_seen = common.value
         for b in batches:
             keys, trains = b.column(0).to_numpy(), b.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for i, j, part, starts, ends, row, h in _token_counts(b):
+            for i, j, part, starts, ends, row, h in _token_counts(b, 1 << 20):
                 # The end token, whose hash is 0, follows the words of each text.
                 ends_at = np.cumsum(np.bincount(row, minlength=j - i) + 1) - 1
                 sequence, text = np.zeros(len(h) + j - i, np.int64), np.repeat(np.arange(j - i), np.diff(np.append(-1, ends_at)))

@@ -33,14 +33,16 @@ WORDS_PER_TASK = 1 << 20
 # A word that occurs more often has its followers split.
 WORDS_PER_CONTEXT = 1 << 18
 # Occurrences that a longer context needs to weigh as much as the shorter one.
-TRUST = 2.0
+TRUST = 1.0
 # Steps of how often a context was seen; each pair of steps has its own weights.
 SEEN = (0.5, 1.5, 3.5, 12, 100)
+LEVELS = np.digitize(np.arange(128), SEEN)
 GATES = (len(SEEN) + 1) ** 2
 BINS = 32
-RATE = 0.02
+RATE = 0.2
 GRAMS_PER_STEP = 4096
-GRAMS_PER_BATCH = 1 << 16
+GRAMS_PER_BATCH = 1 << 15
+GRAMS_PER_PIECE = 1 << 17
 
 
 class CodeTree:
@@ -99,73 +101,98 @@ def deal(found: np.ndarray, often: np.ndarray, salt: np.ndarray, tasks: int) ->
 
 
 class ContextMixer:
-    """Counts of one task's contexts, the mixing weights and the refining table."""
+    """Counts of some contexts, the mixing weights and the refining table."""
 
-    def __init__(self, tree: CodeTree, found: np.ndarray, times: np.ndarray):
-        """Learn from distinct grams that occur so many times each in training texts."""
+    def __init__(self, tree: CodeTree):
         self.tree = tree
-        learned = found[times > 0]
-        times = times[times > 0].astype(np.float32)
-        self.slot_bits = max(10, math.ceil(math.log2(8 * len(learned) + 1)))
-        self.counts = np.zeros((2, 2 << self.slot_bits), np.float32)
-        self.weights = np.tile([0.0, 0.1, 0.9], (GATES, 1))
+        self.weights = np.tile(np.array([0.0, 0.1, 0.9]), (GATES, 1))
         self.came_true = np.zeros((GATES, BINS, 2))
-        for s in range(0, len(learned), GRAMS_PER_BATCH):
-            rows, _, slots = self._slots(learned[s : s + GRAMS_PER_BATCH])
+
+    def learn(self, found: np.ndarray, times: np.ndarray) -> None:
+        """Count the contexts of distinct grams that occur so many times each in training texts,
+        in place of those counted before, and go on learning how to mix them."""
+        times = times.astype(np.float32)
+        self.slot_bits = max(10, math.ceil(math.log2(8 * len(found) + 1)))
+        self.counts = np.zeros((2, 2 << self.slot_bits), np.float32)
+        for s in range(0, len(found), GRAMS_PER_BATCH):
+            rows, _, side, slots = self._slots(found[s : s + GRAMS_PER_BATCH])
             for k in (0, 1):
-                np.add.at(self.counts[k], slots[k], times[s : s + GRAMS_PER_BATCH][rows])
+                np.add.at(self.counts[k], slots[k] | side, times[s : s + GRAMS_PER_BATCH][rows])
         # In the order of a hash, so that every step sees all kinds of contexts.
-        order = np.argsort(mix(learned.astype(np.uint64)))
+        order = np.argsort(mix(found.astype(np.uint64)))
         for s in range(0, len(order), GRAMS_PER_STEP):
-            self._learn(learned[order[s : s + GRAMS_PER_STEP]], times[order[s : s + GRAMS_PER_STEP]])
+            self._step(found[order[s : s + GRAMS_PER_STEP]], times[order[s : s + GRAMS_PER_STEP]])
 
-    def _slots(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Per bit its gram's row, its node, and the place of its count in each context's table."""
+    def _slots(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Per bit its gram's row, its node, the side taken, and the place of side 0 in each context's counts."""
         rows, node, side = self.tree.bits(found & CONTEXT)
         at, shift = node.astype(np.uint64) << np.uint64(2 * CONTEXT_BITS), np.uint64(64 - self.slot_bits)
-        places = [((mix(c.astype(np.uint64)[rows] ^ at) >> shift).astype(np.int64) << 1) | side for c in ((found >> CONTEXT_BITS) & CONTEXT, found >> CONTEXT_BITS)]
-        return rows, node, places
-
-    def _inputs(self, found: np.ndarray, left_out: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per bit its gram's row, the stretched chance of each predictor that the bit comes as it
-        does, and the gate."""
-        rows, node, places = self._slots(found)
-        p = np.where(places[0] & 1, self.tree.ones[node], 1 - self.tree.ones[node])
-        p, gate, inputs = np.clip(p, 1e-7, 1 - 1e-7), 0, []
-        inputs.append(np.log(p / (1 - p)))
-        for k in (0, 1):
-            same, other = np.maximum(self.counts[k][places[k]] - left_out, 0), self.counts[k][places[k] ^ 1]
-            p = np.clip((same + TRUST * p) / (same + other + TRUST), 1e-7, 1 - 1e-7)
+        places = [(mix(c.astype(np.uint64)[rows] ^ at) >> shift).astype(np.int64) << 1 for c in ((found >> CONTEXT_BITS) & CONTEXT, found >> CONTEXT_BITS)]
+        return rows, node, side, places
+
+    def _inputs(self, found: np.ndarray, left_out: float) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+        """Per bit its gram's row, the side taken, each predictor's stretched chance of side 1, and the gate."""
+        rows, node, side, places = self._slots(found)
+        p = np.clip(self.tree.ones[node], 1e-6, 1 - 1e-6)
+        gate, inputs = 0, [np.log(p / (1 - p))]
+        for counts, at in zip(self.counts, places):
+            zeros, ones = counts[at], counts[at | 1]
+            if left_out:
+                zeros, ones = np.maximum(zeros - left_out * (1 - side), 0), np.maximum(ones - left_out * side, 0)
+            seen = (zeros + ones).astype(np.float32)
+            p = np.clip((ones.astype(np.float32) + TRUST * p) / (seen + TRUST), 1e-6, 1 - 1e-6)
             inputs.append(np.log(p / (1 - p)))
-            gate = gate * (len(SEEN) + 1) + np.digitize(same + other, SEEN)
-        # Seen from side 1, so that a prediction doesn't know the bit.
-        return rows, np.stack(inputs) * np.where(places[0] & 1, 1, -1), gate, places[0] & 1
+            gate = gate * (len(SEEN) + 1) + LEVELS[np.minimum(seen, len(LEVELS) - 1).astype(np.int16)]
+        return rows, side, inputs, gate
 
-    def _mix(self, x: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        z = np.clip((self.weights[gate].T * x).sum(0), -16, 16)
-        return 1 / (1 + np.exp(-z)), np.clip((z + 8) * (BINS / 16), 0, BINS - 1).astype(np.int64)
+    def _mix(self, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = self.weights.T.astype(np.float32)
+        z = np.clip(sum(w[gate] * x for w, x in zip(weights, inputs)), -14, 14)
+        return 1 / (1 + np.exp(-z.astype(np.float64))), np.clip((z + 8) * (BINS / 16), 0, BINS - 1).astype(np.int64)
 
-    def _learn(self, found: np.ndarray, times: np.ndarray) -> None:
-        rows, x, gate, ones = self._inputs(found, 1.0)
+    def _step(self, found: np.ndarray, times: np.ndarray) -> None:
+        rows, side, inputs, gate = self._inputs(found, 1.0)
         share = times[rows]
-        p, level = self._mix(x, gate)
-        np.add.at(self.came_true, (gate, level, ones), share)
-        error, total = (ones - p) * share, np.bincount(gate, share, GATES)
-        self.weights += RATE * np.stack([np.bincount(gate, error * v, GATES) for v in x], 1) / np.maximum(total, 100)[:, None]
+        p, level = self._mix(inputs, gate)
+        self.came_true += np.bincount((gate * BINS + level) * 2 + side, share, self.came_true.size).reshape(self.came_true.shape)
+        error, total = (side - p) * share, np.bincount(gate, share, GATES)
+        self.weights += RATE * np.stack([np.bincount(gate, error * x, GATES) for x in inputs], 1) / np.maximum(total, 100)[:, None]
 
     def log10(self, found: np.ndarray) -> np.ndarray:
         """The log10 probability of each gram's last word after the two before it."""
         out, seen = np.zeros(len(found)), self.came_true.sum(2)
-        true = (self.came_true[:, :, 1] + 0.02) / (seen + 0.04)
+        # What came true has a quarter of the say where enough was seen to tell.
+        trust = np.where(seen > 1000, 0.25, 0).ravel()
+        true = ((self.came_true[:, :, 1] + 0.02) / (seen + 0.04)).ravel() * trust
         for s in range(0, len(found), GRAMS_PER_BATCH):
             part = found[s : s + GRAMS_PER_BATCH]
-            rows, x, gate, ones = self._inputs(part, 0.0)
-            p, level = self._mix(x, gate)
-            p = np.where(seen[gate, level] > 1000, (3 * p + true[gate, level]) / 4, p)
-            out[s : s + len(part)] = np.bincount(rows, np.log10(np.where(ones == 1, p, 1 - p)), len(part))
+            rows, side, inputs, gate = self._inputs(part, 0.0)
+            p, level = self._mix(inputs, gate)
+            at = gate * BINS + level
+            p = (1 - trust[at]) * p + true[at]
+            out[s : s + len(part)] = np.bincount(rows, np.log10(np.where(side == 1, p, 1 - p)), len(part))
         return out
 
 
+def score_distinct(tree: CodeTree, found: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The log10 probability of each distinct gram, which occurs so many times in training texts.
+
+    Goes through the grams in pieces that hold whole contexts, so that the counts stay small."""
+    mixer, scores = ContextMixer(tree), np.zeros(len(found))
+    last = mix(((found >> CONTEXT_BITS) & CONTEXT).astype(np.uint64))
+    order = np.argsort(last, kind="stable")
+    last = last[order]
+    start = 0
+    while start < len(order):
+        stop = len(order) if start + GRAMS_PER_PIECE >= len(order) else int(np.searchsorted(last, last[start + GRAMS_PER_PIECE], "right"))
+        piece = order[start:stop]
+        learned = piece[times[piece] > 0]
+        mixer.learn(found[learned], times[learned])
+        scores[piece] = mixer.log10(found[piece])
+        start = stop
+    return scores
+
+
 def pack(key: np.ndarray, learned: np.ndarray, row: np.ndarray, found: np.ndarray, task: np.ndarray) -> pa.RecordBatch:
     """One row per task with its grams and, for each text among them, key, number and whether it trains."""
     order = np.argsort(task, kind="stable")
@@ -193,9 +220,9 @@ def score_grams(packed: DataFrame, tree: object, tasks: int) -> DataFrame:
         found, keys, sizes, learned = (np.concatenate(x) for x in zip(*parts))
         del parts
         found, at = np.unique(found, return_inverse=True)
-        mixer = ContextMixer(tree.value, found, np.bincount(at, np.repeat(learned, sizes), len(found)))
+        scores = score_distinct(tree.value, found, np.bincount(at, np.repeat(learned, sizes), len(found)))
         texts, text = np.unique(keys, return_inverse=True)
-        sums = np.bincount(np.repeat(text, sizes), mixer.log10(found)[at], len(texts))
+        sums = np.bincount(np.repeat(text, sizes), scores[at], len(texts))
         for s in range(0, len(texts), 1 << 16):
             yield pa.RecordBatch.from_arrays([pa.array(texts[s : s + (1 << 16)]), pa.array(sums[s : s + (1 << 16)])], ["key", "score"])
 

@@ -215,7 +215,8 @@ def test_chances_of_all_next_words_sum_to_one():
     tree = CodeTree(np.array([50.0, 20, 9, 9, 1, 1, 3]))
     before = r.integers(0, 7, 3000) << 2 * CONTEXT_BITS | r.integers(0, 7, 3000) << CONTEXT_BITS
     found, times = np.unique(before | r.integers(0, 7, 3000), return_counts=True)
-    mixer = ContextMixer(tree, found, times)
+    mixer = ContextMixer(tree)
+    mixer.learn(found, times)
     assert (10 ** mixer.log10(before[:50, None].repeat(7, 1).ravel() | np.tile(np.arange(7), 50))).reshape(50, 7).sum(1) == pytest.approx(1)
 
 
