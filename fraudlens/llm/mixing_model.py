@@ -289,7 +289,7 @@ def score_texts(df: DataFrame, training: Column, id_col: str = "doc_id", text: s
     spelled = found.filter("token is not null").select("key", "token").join(scored.filter(F.col("all") < often), "token")
     parts = found.filter("token is null").select("key", F.lit(1).alias("rows"), "n", "known", "base", "score").unionByName(
         spelled.select("key", F.lit(0).alias("rows"), F.lit(1).cast("long").alias("n"), (F.col("times") > 0).cast("long").alias("known"), "base", "score")
-    ).unionByName(score_grams(docs.mapInArrow(follow, PACKED), tree, tasks).select("key", "score"), allowMissingColumns=True)
+    ).unionByName(score_grams(docs.mapInArrow(follow, PACKED), tree, tasks).groupBy("key").agg(F.sum("score").alias("score")), allowMissingColumns=True)
     each = lambda c: F.sum(c) / F.sum("rows")
     summed = parts.groupBy("key").agg(each("n").cast("long").alias("n_tokens"), each("known").cast("long").alias("n_known"), each("base").alias("base_score"), each("score").alias("score"))
     return rows.select("id", "key", (~F.col("training")).alias("held_out")).join(summed, "key").select(
