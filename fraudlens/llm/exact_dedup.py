@@ -7,17 +7,23 @@ number per bucket of keys. A slot holds the full digest and the locator of the r
 stays. A row looks up its one slot and is a repeat only if all 32 bytes of the digest agree;
 every other row is in no history and forms a group of its own.
 
+The texts of an earlier corpus can be given as a history too: ``index_corpus`` places all its
+distinct digests once. New rows are looked up there first. Those found are repeats of the earlier
+corpus, and only the others are grouped.
+
 Rows are counted per digest before any shuffle of the groups, and the lookup is a join that
 Spark can split, so one text that makes up a third of all rows costs no single task more.
 
 Null texts count as empty; all texts without other characters are equal. Of equal texts the
-one with the most characters stays, then the smallest id.
+one with the most characters stays, then the smallest id. An empty table gives no rows, and an
+empty history finds none.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -108,13 +114,48 @@ def look_up(rows: DataFrame, index: DataFrame, blocks: int, id_col: str = "doc_i
     return joined.select(*rows.columns, F.when(same, hit["keep_id"]).alias("keep_id"), F.when(same, hit["group_size"]).alias("group_size"))
 
 
-def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-    rows = stored(text_digests(df, id_col, text), "digests")
-    best = F.struct(F.col("chars"), (-F.col(id_col)).alias("least"))
-    history = rows.groupBy("digest").agg(F.max_by(id_col, best).alias("keep_id"), F.count(F.lit(1)).alias("group_size")).filter("group_size > 1")
-    history = stored(history, "repeated-digests")
+@dataclass(frozen=True)
+class DigestIndex:
+    """A stored minimal perfect hash over the distinct texts of a corpus."""
+
+    table: DataFrame
+    blocks: int
+
+
+def _place(history: DataFrame) -> DigestIndex:
+    history = stored(history, "known-digests")
     blocks = max(1, math.ceil(history.count() / KEYS_PER_BLOCK))
-    found = look_up(rows, stored(build_index(history, blocks), "digest-index"), blocks, id_col)
+    return DigestIndex(stored(build_index(history, blocks), "digest-index"), blocks)
+
+
+def _winners(rows: DataFrame, id_col: str) -> DataFrame:
+    best = F.struct(F.col("chars"), (-F.col(id_col)).alias("least"))
+    return rows.groupBy("digest").agg(F.max_by(id_col, best).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+
+
+def index_corpus(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DigestIndex:
+    """Place every distinct text of a corpus, with the row that stays, for later corpora to be checked against."""
+    return _place(_winners(text_digests(df, id_col, text), id_col))
+
+
+def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text", earlier: DigestIndex | None = None) -> DataFrame:
+    """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+
+    With an ``earlier`` corpus there is also ``known``: the row repeats a text of that corpus. It is
+    then not kept, and ``keep_id`` and ``group_size`` are those of the earlier corpus.
+    """
+    rows = text_digests(df, id_col, text)
+    if earlier:
+        checked = stored(look_up(rows, earlier.table, earlier.blocks, id_col), "checked-digests")
+        digest = F.lower(F.hex("digest")).alias("text_sha256")
+        repeats = checked.filter("group_size is not null").select(id_col, "keep_id", "group_size", F.lit(False).alias("kept"), digest, F.lit(True).alias("known"))
+        rows = checked.filter("group_size is null").select(*rows.columns)
+        return _group(rows, id_col).withColumn("known", F.lit(False)).unionByName(repeats)
+    return _group(stored(rows, "digests"), id_col)
+
+
+def _group(rows: DataFrame, id_col: str) -> DataFrame:
+    index = _place(_winners(rows, id_col).filter("group_size > 1"))
+    found = look_up(rows, index.table, index.blocks, id_col)
     keep = F.coalesce("keep_id", id_col)
     return found.select(id_col, keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), (keep == F.col(id_col)).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.llm.exact_dedup import exact_duplicates, place_keys
+from fraudlens.llm.exact_dedup import exact_duplicates, index_corpus, place_keys
 from fraudlens.llm.licenses import FORMS, GENERAL, LICENSES, keyword_text, license_summary
 from fraudlens.llm.main_text import extract_main_text, leaf_blocks, trained_model
 from fraudlens.llm.mixing_model import score_texts
@@ -69,6 +69,18 @@ def test_equal_texts_keep_the_longest_then_the_first(docs, none):
     assert exact_duplicates(none).count() == 0
 
 
+def test_texts_of_an_earlier_corpus_are_repeats(spark, docs, none):
+    # Made-up second corpus: two texts of the first, spaced anew, and new ones of which two are equal.
+    later = spark.createDataFrame([(100, "o n e"), (101, "new"), (102, "n ew"), (103, None), (104, "other"), (105, "Onetwo")], "doc_id long, text string")
+    first = {r["text_sha256"]: (r["keep_id"], r["group_size"]) for r in exact_duplicates(docs).collect()}
+    found = {r["doc_id"]: r for r in exact_duplicates(later, earlier=index_corpus(docs)).collect()}
+    assert {i: (r["known"], r["kept"]) for i, r in found.items()} == {100: (True, False), 101: (False, False), 102: (False, True), 103: (True, False), 104: (False, True), 105: (True, False)}
+    assert all((found[i]["keep_id"], found[i]["group_size"]) == first[found[i]["text_sha256"]] for i in (100, 103, 105))
+    assert (found[101]["keep_id"], found[101]["group_size"], found[104]["group_size"]) == (102, 2, 1)
+    assert not any(r["known"] for r in exact_duplicates(later, earlier=index_corpus(none)).collect())
+    assert exact_duplicates(none, earlier=index_corpus(docs)).count() == 0
+
+
 def test_every_key_gets_a_slot_of_its_own():
     for n in range(1, 40):
         _, slots = place_keys([hashlib.sha256(f"{n} {i}".encode()).digest() for i in range(n)])
