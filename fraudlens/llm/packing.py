@@ -32,8 +32,8 @@ from fraudlens.llm.store import stored
 from fraudlens.llm.words import SpanTable, chunks, utf8, word_spans
 
 PIECES_PER_TASK = 100_000
-# Words whose ids a worker remembers, in about 150 MB.
-KNOWN_WORDS = 600_000
+# Words whose ids a worker remembers, in about 100 MB.
+KNOWN_WORDS = 400_000
 WORDS_AT_ONCE = 50_000
 
 _tables: dict[str, SpanTable] = {}
