@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
 import pytest
@@ -27,7 +28,6 @@ def arriving(spark, odd):
 
 def _drop(spark, folder, chunks, upto):
     """Write the first ``upto`` chunks as files of the watched folder (oldest first)."""
-    import os
     import time
 
     import pyarrow.parquet as pq
@@ -40,7 +40,7 @@ def _drop(spark, folder, chunks, upto):
 
 
 def _stream(spark, folder):
-    return sp.purchase_stream(spark, folder)
+    return sp.purchase_stream(spark, folder, files_per_trigger=1)
 
 
 def test_enrich_stream_with_restart_matches_batch(spark, odd, arriving):
@@ -56,6 +56,22 @@ def test_enrich_stream_with_restart_matches_batch(spark, odd, arriving):
     assert rows_of(spark.read.parquet(sink).collect()) == rows_of(expected.collect())
 
 
+def _batches(checkpoint):
+    return len([f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()])
+
+
+def test_country_rates_of_many_files_take_few_batches(spark, odd, arriving):
+    folder, chunks = arriving
+    _drop(spark, folder, chunks, 4)
+    ranges = read_table(spark, odd, "ip_ranges")
+    expected = rows_of(queries.fraud_rate_by_country(spark, odd).collect())
+    for options, batches in (({}, 1), ({"bytes_per_trigger": 1}, 4)):
+        sink, ckpt = tempfile.mkdtemp(prefix="sink-"), tempfile.mkdtemp(prefix="ckpt-")
+        sp.country_rate_stream(sp.purchase_stream(spark, folder, **options), ranges, sink, ckpt)
+        assert _batches(ckpt) == batches
+        assert rows_of(spark.read.parquet(sink).collect()) == expected
+
+
 def test_user_feature_stream_with_restart_matches_batch(spark, odd, arriving):
     folder, chunks = arriving
     table = tempfile.mkdtemp(prefix="table-")
