@@ -72,6 +72,17 @@ def test_country_rates_of_many_files_take_few_batches(spark, odd, arriving):
         assert rows_of(spark.read.parquet(sink).collect()) == expected
 
 
+def test_enrich_stream_keeps_its_rows_in_a_state_store_on_disk(spark, odd, arriving):
+    folder, chunks = arriving
+    _drop(spark, folder, chunks, 4)
+    sink, ckpt = tempfile.mkdtemp(prefix="sink-"), tempfile.mkdtemp(prefix="ckpt-")
+    before = spark.conf.get(sp.STATE_STORE, None)
+    sp.enrich_stream(sp.purchase_stream(spark, folder), read_table(spark, odd, "ip_ranges"), sink, ckpt)
+    assert spark.conf.get(sp.STATE_STORE, None) == before
+    assert "RocksDBStateStoreProvider" in read_text(spark, f"{ckpt}/offsets/0") and _batches(ckpt) == 1
+    assert rows_of(spark.read.parquet(sink).collect()) == rows_of(queries.enrich_with_country(spark, odd).collect())
+
+
 def test_user_feature_stream_with_restart_matches_batch(spark, odd, arriving):
     folder, chunks = arriving
     table = tempfile.mkdtemp(prefix="table-")
