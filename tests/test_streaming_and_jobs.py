@@ -107,6 +107,17 @@ def test_forest_score_stream_scores_each_purchase_once(spark, odd, arriving):
     assert rows_of(got.collect()) == rows_of(queries.forest_scores(spark, odd).collect())
 
 
+def test_forest_scores_of_many_files_are_written_once(spark, odd, arriving):
+    folder, chunks = arriving
+    _drop(spark, folder, chunks, 4)
+    sink, ckpt = tempfile.mkdtemp(prefix="sink-"), tempfile.mkdtemp(prefix="ckpt-")
+    model = forest.Forest.from_nodes(read_table(spark, odd, "forest_nodes"))
+    sp.forest_score_stream(sp.purchase_stream(spark, folder), model, sink, ckpt)
+    written = spark.read.parquet(sink)
+    assert _batches(ckpt) == 1 and written.count() == written.select("purchase_id").distinct().count()
+    assert rows_of(sp.current_forest_scores(spark, sink).collect()) == rows_of(queries.forest_scores(spark, odd).collect())
+
+
 def test_merge_twice_changes_nothing(spark, odd):
     raw = read_table(spark, odd, "purchases").select(*cleaning.PURCHASE_COLUMNS)
     first, second = raw.filter("purchase_id % 2 = 0"), raw.filter("purchase_id % 2 = 1")
