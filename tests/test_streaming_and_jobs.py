@@ -95,6 +95,16 @@ def test_user_feature_stream_with_restart_matches_batch(spark, odd, arriving):
     assert rows_of(got.collect()) == rows_of(queries.user_features(spark, odd).collect())
 
 
+def test_user_features_of_many_files_are_built_once(spark, odd, arriving):
+    folder, chunks = arriving
+    _drop(spark, folder, chunks, 4)
+    table, ckpt = tempfile.mkdtemp(prefix="table-"), tempfile.mkdtemp(prefix="ckpt-")
+    sp.user_feature_stream(sp.purchase_stream(spark, folder), table, ckpt)
+    built = spark.read.parquet(f"{table}/features")
+    assert _batches(ckpt) == 1 and built.count() == built.select("user_id").distinct().count()
+    assert rows_of(sp.latest_user_features(spark, table).collect()) == rows_of(queries.user_features(spark, odd).collect())
+
+
 def test_forest_score_stream_scores_each_purchase_once(spark, odd, arriving):
     folder, chunks = arriving
     _drop(spark, folder, chunks, 4)
