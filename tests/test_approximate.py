@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 
 from fraudlens import queries
+from fraudlens.operators import users
 
 
 def test_approx_distinct_counts(spark, odd):
@@ -18,6 +19,15 @@ def test_approx_distinct_counts(spark, odd):
         assert close >= 0.99 * len(rows)
 
 
+def test_distinct_sketches_start_small(spark):
+    rows = [(1, "a", ""), (1, "b", None), (1, "b", "x"), (2, None, None), *[(3, f"d{i}", "y") for i in range(300)]]
+    found = users.approx_user_distinct_counts(spark.createDataFrame(rows, "user_id long, device_id string, browser string"))
+    # A register table for every user would be shuffled as more than a thousand columns.
+    assert "more fields" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {r[0]: (r[1], r[2]) for r in found.collect()}
+    assert got[1] == (2, 2) and got[2] == (0, 0) and abs(got[3][0] - 300) <= 15 and got[3][1] == 1
+
+
 def _rank_ok(values: list[float], got: float, p: float) -> bool:
     n = len(values)
     lo, hi = bisect.bisect_left(values, got), bisect.bisect_right(values, got)
