@@ -138,3 +138,12 @@ def test_smote_needs_six_rows_and_accepts_empty_input(spark):
         resampling.smote(card_like(spark, n_minor=5), "Class", "card_tx_id")
     empty = card_like(spark).limit(0)
     assert resampling.smote(empty, "Class", "card_tx_id").count() == 0
+
+
+def test_large_training_sets_are_spread_over_more_partitions(spark):
+    rows, _, _ = made_up_rows(spark)
+    table = rows.coalesce(1)
+    spread = models.spread_for_forest(table, rows_per_partition=100)
+    assert max(spread.rdd.glom().map(len).collect()) <= 110
+    assert sorted(r["row_id"] for r in spread.collect()) == list(range(600))
+    assert models.spread_for_forest(table) is table
