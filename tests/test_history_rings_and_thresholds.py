@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import queries
 from fraudlens.functions import ip_to_int
-from fraudlens.operators import cleaning, rings, thresholds, users
+from fraudlens.operators import cleaning, history, rings, thresholds, users
 from fraudlens.sources import read_table
 from fraudlens.sql import oracle
 from tests.helpers import assert_same, duck
@@ -21,6 +21,56 @@ def test_queries_match_their_statement_on_regular_tables(spark, sf001, name):
     assert_same(getattr(queries, name)(spark, sf001), duck(sf001), oracle(name))
 
 
+def timed_purchases(spark):
+    """Users 1 to 4 share a device and an address; exact days, repeats and missing values among them."""
+    day, rows = 86_400, []
+    for i in range(120):
+        at = (i * 37 % 40) * day // 4 + (i % 3 == 0)
+        rows.append((i, None if i % 29 == 5 else i % 4 + 1, None if i % 17 == 3 else at, None if i % 7 == 2 else float(i), None if i % 11 == 4 else f"d{i % 2}", None if i % 13 == 6 else i % 3))
+    made = spark.createDataFrame(rows, "purchase_id long, user_id long, at long, purchase_value double, device_id string, ip_int long")
+    return made.withColumn("purchase_time", F.timestamp_seconds("at")), rows
+
+
+def brute_history(rows):
+    out = {}
+    for i, user, at, _, device, ip in rows:
+        def earlier(column, value, at=at):
+            return [r for r in rows if value is not None and r[column] == value and r[2] is not None and r[2] < at]
+        found = [None] * 7
+        if at is not None and user is not None:
+            mine = earlier(1, user)
+            values = [r[3] for r in mine if r[3] is not None]
+            found[:3] = len(mine), sum(values) / len(values) if values else None, sum(r[2] > at - 86_400 for r in mine)
+            for k, (column, value) in enumerate(((4, device), (5, ip))):
+                if value is not None:
+                    same = earlier(column, value)
+                    found[3 + 2 * k:5 + 2 * k] = len({r[1] for r in same} - {user}), sum(r[2] > at - 86_400 for r in same)
+        out[i] = found
+    return out
+
+
+@pytest.mark.parametrize("rows_in_order", [0, 45, 1000])
+def test_history_of_small_and_busy_keys(spark, rows_in_order):
+    made, rows = timed_purchases(spark)
+    found = history.with_history(made, rows_in_order=rows_in_order).collect()
+    expected = brute_history(rows)
+    assert len(found) == len(rows)
+    for r in found:
+        assert [r[c] for c in history.HISTORY_COLUMNS] == pytest.approx(expected[r["purchase_id"]]), r
+
+
+def test_history_moves_few_bytes(spark):
+    rows = spark.range(20_000).select(
+        F.col("id").alias("purchase_id"), (F.col("id") % 7_000).alias("user_id"), F.timestamp_seconds(F.col("id") * 997 % 10_000_000).alias("purchase_time"),
+        F.lit(5.0).alias("purchase_value"), F.concat(F.lit("device"), F.col("id") % 9_000).alias("device_id"), (F.col("id") % 8_000).alias("ip_int"))
+    found = history.with_history(rows)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The plan that ran: what has no rows was left out.
+    final = plan.split("== Initial Plan ==")[0]
+    assert 0 < final.count("Exchange hashpartitioning") <= 6
+
+
 def brute_rings(rows):
     parent = {}
 
