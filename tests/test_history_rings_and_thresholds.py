@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from fraudlens import queries
 from fraudlens.functions import ip_to_int
-from fraudlens.operators import cleaning, history, rings, thresholds, users
+from fraudlens.operators import cleaning, history, models, rings, thresholds, users
 from fraudlens.sources import read_table
 from fraudlens.sql import oracle
 from tests.helpers import assert_same, duck
@@ -71,6 +72,17 @@ def test_history_moves_few_bytes(spark):
     assert 0 < final.count("Exchange hashpartitioning") <= 6
 
 
+def test_both_feature_sets_are_scored_on_the_same_later_rows(spark, data_root, monkeypatch):
+    # Small forests; the rows and features are those of the query.
+    small = partial(models.score_later_rows, params=models.ForestParams(5, 5, 3))
+    monkeypatch.setattr(queries.models, "score_later_rows", small)
+    found = {r["feature_set"]: r for r in queries.history_feature_gain(spark, f"{data_root}/sf0.001").collect()}
+    assert set(found) == {"base", "history"}
+    months = queries.out_of_time_test(spark, f"{data_root}/sf0.001").collect()
+    for support in ("positive_support", "negative_support"):
+        assert found["base"][support] == found["history"][support] == sum(r[support] for r in months) > 0
+
+
 def brute_rings(rows):
     parent = {}
 
