@@ -157,3 +157,12 @@ def test_gaps_across_time_buckets_match_a_plain_ordering(spark):
     pdf["gap"] = pdf.groupby("user_id")["purchase_time"].diff().dt.total_seconds()
     for pid, gap in zip(pdf["purchase_id"], pdf["gap"]):
         assert (got[pid] is None and gap != gap) or got[pid] == pytest.approx(gap)
+
+
+def test_text_columns_match_few_patterns(spark):
+    # Patterns dominate the cost of cleaning. Dotted addresses match one and padding none; the others are for plain numbers.
+    rows = spark.createDataFrame([("1.2.3.4",), ("  Ads　\n",)], "t string")
+    found = rows.select(ip_to_int(F.col("t")).alias("ip"), strip_unicode(F.col("t")).alias("text"))
+    assert [tuple(r) for r in found.collect()] == [(16_909_060, "1.2.3.4"), (None, "Ads")]
+    plan = found._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("rlike") + plan.count("regexp_") <= 10
