@@ -77,13 +77,16 @@ class UserFeatureStore:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch of raw purchases and upsert the features of the users it touches."""
         parsed = cleaning.parse_purchase_times(batch.select(*cleaning.PURCHASE_COLUMNS)).dropDuplicates()
-        prior = self.history(batch_id - 1)
-        same = reduce(lambda a, b: a & b, [parsed[c].eqNullSafe(prior[c]) for c in cleaning.PURCHASE_COLUMNS])
-        fresh = parsed.join(prior, same, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.path}/history/batch={batch_id}")
-
-        touched = parsed.select("user_id").distinct()
-        rows = self.history(batch_id).join(touched, "user_id", "left_semi")
+        first = not any(b < batch_id for b in self.batches("history"))
+        if not first:
+            prior = self.history(batch_id - 1)
+            same = reduce(lambda a, b: a & b, [parsed[c].eqNullSafe(prior[c]) for c in cleaning.PURCHASE_COLUMNS])
+            parsed = parsed.join(prior, same, "left_anti")
+        parsed.write.mode("overwrite").parquet(f"{self.path}/history/batch={batch_id}")
+
+        rows = self.history(batch_id)
+        if not first:  # the first batch touches every user in the store
+            rows = rows.join(batch.select("user_id").distinct(), "user_id", "left_semi")
         users.user_features(self._clean(rows)).write.mode("overwrite").parquet(
             f"{self.path}/features/batch={batch_id}"
         )
