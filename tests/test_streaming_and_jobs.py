@@ -10,6 +10,7 @@ import pytest
 
 from fraudlens import queries
 from fraudlens.operators import cleaning, forest, geo, users
+from fraudlens.operators.feature_store import UserFeatureStore
 from fraudlens.plans import prepare
 from fraudlens.sources import load_raw_inputs, read_table
 from fraudlens.sources.sinks import read_text
@@ -178,3 +179,24 @@ def test_feature_store_reapplied_batch_changes_nothing(spark, odd):
     assert rows_of(store.features().collect()) == once
     store.apply(raw.filter("purchase_id % 3 <> 0"), 1)
     assert rows_of(store.features().collect()) == once == rows_of(queries.user_features(spark, odd).collect())
+
+
+def test_streams_start_without_counting_the_rows_of_their_state(spark):
+    class Writer:
+        def start(self):
+            return spark.conf.get(sp.STATE_STORE), spark.conf.get(sp.COUNTED_ROWS)
+
+    assert sp._started(spark, Writer()) == (sp.ROCKSDB, "false")
+    assert spark.conf.get(sp.STATE_STORE, None) is None and spark.conf.get(sp.COUNTED_ROWS, None) is None
+
+
+def test_the_first_batch_of_users_is_not_compared_with_an_empty_history(spark, odd, monkeypatch):
+    read = []
+    history = UserFeatureStore.history
+    monkeypatch.setattr(UserFeatureStore, "history", lambda self, upto=None: read.append(upto) or history(self, upto))
+    store = UserFeatureStore(spark, tempfile.mkdtemp(prefix="table-"))
+    rows = read_table(spark, odd, "purchases")
+    for batch in (0, 0, 1):  # the first one is replayed
+        store.apply(rows, batch)
+    assert read == [0, 0, 0, 1]
+    assert rows_of(store.features().collect()) == rows_of(queries.user_features(spark, odd).collect())
