@@ -322,3 +322,27 @@ def test_word_table_starts_afresh_and_stays_right():
         raw = np.frombuffer(text, np.uint8)
         flat, length = table(raw, *word_spans(raw, np.array([0, len(raw)])))
         assert flat.tolist() == [x for w in text.split() for x in (len(w), w[0])] and set(length.tolist()) <= {2}
+
+
+def test_words_encoded_together_have_the_ids_of_each_word_alone():
+    from tokenizers import Tokenizer
+
+    from fraudlens.llm.packing import WORDS_A_LINE, word_ids
+    from fraudlens.llm.queries import tokenizer_file
+
+    tokenizer, calls = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+
+    class Counting:
+        encode = tokenizer.encode
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    # Made-up words: contractions, combining marks, Unicode spaces, special tokens and control characters.
+    words = ["it's", "\u0301a", "\u00a0", "<|endoftext|>", "\u03a3\u03a3", "12&&", "\u1100", "\u1161", *(f"w{i}" for i in range(3 * WORDS_A_LINE))]
+    for more, texts in (([], 4), (["a\x01", "\x01"], len(words) + 2)):
+        ids, lengths = word_ids(Counting(), [w.encode() for w in words + more])
+        alone = [tokenizer.encode(w, add_special_tokens=False).ids for w in words + more]
+        assert ids.tolist() == [i for a in alone for i in a] and lengths.tolist() == [len(a) for a in alone]
+        assert calls.pop() == texts
