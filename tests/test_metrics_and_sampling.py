@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators import forest, metrics, sampling
@@ -70,6 +71,16 @@ def test_capped_sample_is_exact_and_independent_of_partitioning(spark):
     assert sampling.capped_sample(df, 50_000, "id").count() == 20_000
 
 
+def test_rows_without_ids_are_ranked_in_many_buckets_and_in_the_same_order(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 4 == 0, F.col("id")).alias("id"), F.col("id").alias("v"), F.lit(0).alias("label"))
+    buckets = sampling._hashed(df, ["id"], "s", sampling.BUCKET_BITS).groupBy("_b").count()
+    assert buckets.agg(F.max("count")).first()[0] < 50
+    h = F.xxhash64(F.lit("s"), "id")
+    order = Window.orderBy(F.shiftrightunsigned(h, 1), h, "id", F.xxhash64("id", "v", "label"))
+    expected = {r.v: r.n - 1 for r in df.withColumn("n", F.row_number().over(order)).collect()}
+    assert {r.v: r._rank for r in sampling.hash_rank(df, ["label"], ["id"], "s").collect()} == expected
+
+
 def test_split_and_folds_are_exact_and_complete(spark):
     df = spark.range(10_001).select(F.col("id"), (F.col("id") % 10 == 0).cast("int").alias("label"))
     split = sampling.stratified_split(df, "label", "id")
