@@ -324,6 +324,18 @@ def test_word_table_starts_afresh_and_stays_right():
         assert flat.tolist() == [x for w in text.split() for x in (len(w), w[0])] and set(length.tolist()) <= {2}
 
 
+def test_full_word_table_keeps_the_words_that_came_again():
+    from fraudlens.llm.words import SpanTable, word_spans
+
+    learned = []
+    table = SpanTable(lambda words: learned.extend(words) or [[len(w), w[0]] for w in words], most_spans=5)
+    for text in (b"a bb ccc", b"a bb dddd eeeee ffffff g", b"bb a hhhhh", b"ccc bb a g"):
+        raw = np.frombuffer(text, np.uint8)
+        flat, _ = table(raw, *word_spans(raw, np.array([0, len(raw)])))
+        assert flat.tolist() == [x for w in text.split() for x in (len(w), w[0])]
+    assert learned.count(b"a") == learned.count(b"bb") == 1 and learned.count(b"ccc") == 2
+
+
 def test_words_encoded_together_have_the_ids_of_each_word_alone():
     from tokenizers import Tokenizer
 
